@@ -103,7 +103,7 @@ def histogram(values: DataFrame, value: str, by: Sequence[str] = (), bins: int =
     """
     spark: SparkSession = values.sparkSession
     v = F.col(value).cast("double")
-    finite = values.filter(v.isNotNull() & ~F.isnan(v) & ~F.isinf(v)).select(*by, v.alias("_v"))
+    finite = values.filter(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))).select(*by, v.alias("_v"))
     bounds = finite.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()

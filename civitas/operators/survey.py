@@ -136,7 +136,7 @@ def finish_ratio_replicate(n_replicates: int, scale: float) -> Column:
     finite = F.lit(True)
     total = F.lit(0.0)
     for rk in [r] + reps:
-        finite = finite & F.coalesce(~F.isinf(rk), F.lit(False))
+        finite = finite & F.coalesce(F.abs(rk) != F.lit(float("inf")), F.lit(False))
     for rk in reps:
         total = total + F.pow(rk - r, 2)
     ok = (F.col("m_valid") == F.col("m_rows")) & finite
