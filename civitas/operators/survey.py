@@ -60,7 +60,7 @@ def moments(df: DataFrame, by: Sequence[str], weight: str, y: Column, x: Column
         aggs += [F.sum(wx).alias("m_x"), F.sum(wx * wx).alias("m_xx"),
                  F.sum(wx * wy).alias("m_xy")]
     for r in range(1, n_replicates + 1):
-        rw = F.col(replicates)[r - 1]
+        rw = F.try_element_at(F.col(replicates), F.lit(r))
         aggs.append(F.sum(rw * y).alias(f"m_y_{r}"))
         if x is not None:
             aggs.append(F.sum(rw * x).alias(f"m_x_{r}"))

@@ -27,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
