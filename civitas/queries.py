@@ -332,3 +332,20 @@ def district_broadband_absence(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return broadband.district_broadband_absence(t.district_areas, t.broadband_coverage,
                                                 t.absenteeism)
+
+
+# -- incremental builds (need spark.checkpoint.dir) -------------------------------------
+
+def absenteeism_panel_stream(spark: SparkSession, root: str) -> DataFrame:
+    from civitas.streaming import panels
+    return panels.absenteeism_panel_from_table(spark, root)
+
+
+def enrollment_panel_stream(spark: SparkSession, root: str) -> DataFrame:
+    from civitas.streaming import panels
+    return panels.enrollment_totals_from_table(spark, root)
+
+
+def report_pages_stream(spark: SparkSession, root: str) -> DataFrame:
+    from civitas.streaming import panels
+    return panels.latest_pages_from_table(spark, root)
