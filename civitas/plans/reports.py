@@ -82,21 +82,29 @@ def _place_name(county_codes: DataFrame) -> Column:
     return F.when(F.col("cds") == STATE_CDS, _state_name(county_codes)).otherwise(F.col("place"))
 
 
-def homeless_counts_from_pages(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
-    """One wide row of homeless student counts by race per place (state and counties) and
-    year, from the latest usable page of each (cds, year)."""
-    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))))
+def homeless_counts_with_source(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Wide homeless student counts per (cds, year) with the page_id and fetched_at of the
+    page they were read from."""
+    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))),
+                           keys=("cds", "year"))
     cells = F.col("race_cells")
     counts = {col: parse_count(cell_text(cells, row_with_label(cells, label), 3))
               for label, col in RACE_LABELS}
     return chosen.select("cds", "year", _place_name(county_codes).alias("county"),
-                         *[counts[c].alias(c) for c in RACE_COLUMNS])
+                         *[counts[c].alias(c) for c in RACE_COLUMNS], "page_id", "fetched_at")
+
+
+def homeless_counts_from_pages(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """One wide row of homeless student counts by race per place (state and counties) and
+    year, from the latest usable page of each (cds, year)."""
+    return homeless_counts_with_source(pages, county_codes).drop("page_id", "fetched_at")
 
 
 def dwelling_counts_from_pages(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
     """The dwelling-type cells of each race row of the latest state and county pages,
     as published text."""
-    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))))
+    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))),
+                           keys=("cds", "year"))
     rows = chosen.select("cds", "year", _place_name(county_codes).alias("county"),
                          "race_cells", F.explode(data_rows(F.col("race_cells"))).alias("_row"))
     cells, r = F.col("race_cells"), F.col("_row")
