@@ -34,6 +34,12 @@ PANEL_COLUMNS = ["academic_year", "cds_code", "county_code", "district_code", "s
                  "reporting_category", "eligible", "chronic"]
 
 
+def _read_landing(spark: SparkSession, schema, landing: str) -> DataFrame:
+    """Stream of the Parquet files under ``landing``, sub-folders included (yearly drops
+    often land in folders of their own)."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -50,7 +56,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> Stre
 def absenteeism_panel_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Append distinct school-level absenteeism rows to the panel at ``output``."""
-    src = spark.readStream.schema(ABSENTEEISM).parquet(landing)
+    src = _read_landing(spark, ABSENTEEISM, landing)
     rows = src.filter(F.col("aggregate_level") == "S").dropDuplicates(schools.ABSENTEEISM_KEYS)
     cat = F.col("reporting_category")
     panel = rows.select(
@@ -77,7 +83,7 @@ def enrollment_panel_stream(spark: SparkSession, landing: str, output: str, chec
     """Append distinct enrollment rows to ``output/panel`` and each batch's totals by
     (year, ethnic label) to ``output/totals``; the running totals are the sums of the
     batch totals."""
-    src = spark.readStream.schema(ENROLLMENT).parquet(landing)
+    src = _read_landing(spark, ENROLLMENT, landing)
     rows = src.dropDuplicates(schools.ENROLLMENT_KEYS).withColumns({
         "year": F.substring("academic_year", 1, 4),
         "ethnic_label": schools.code_label("ethnic", schools.PANEL_ETHNIC_LABELS)})
@@ -110,7 +116,7 @@ def report_pages_stream(spark: SparkSession, landing: str, output: str, checkpoi
     A streaming aggregation holds the best page of every key in its state; each micro-batch
     emits only the keys it changed, written to ``output/batch=<id>``.
     """
-    src = spark.readStream.schema(REPORT_PAGES).parquet(landing)
+    src = _read_landing(spark, REPORT_PAGES, landing)
     parsed = reports.parsed_pages(src).filter(F.col("reason").isNull())
     cells = F.col("race_cells")
     rows = F.transform(data_rows(cells), lambda r: F.struct(
