@@ -133,9 +133,10 @@ def estimate_inputs(persons: DataFrame, census_population: DataFrame, county_cod
                     sample_year: int = housing.SAMPLE_YEAR):
     """Population, multipliers and doubled-up totals in join form."""
     population = population_long(census_population, county_codes)
-    mult = housing.student_multipliers(persons).filter(F.col("year") == sample_year).select(
+    totals, multipliers = housing.totals_and_multipliers(persons, county_codes)
+    mult = multipliers.filter(F.col("year") == sample_year).select(
         F.col("race_comb").alias("race"), "mult", "mult_se")
-    du = housing.doubled_up_totals(persons, county_codes).filter(
+    du = totals.filter(
         F.col("year") == sample_year).select(
         clean_name("county").alias("county"), F.col("race_comb").alias("race"),
         "count", "count_se")

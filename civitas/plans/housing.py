@@ -270,6 +270,25 @@ def _finest_moments(classified: DataFrame, y: Column, x: Column | None = None,
                           n_replicates=N_REPLICATES if replicates else 0)
 
 
+def totals_and_multipliers(persons: DataFrame, county_codes: DataFrame,
+                           national_rent: float = NATIONAL_RENT
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Doubled-up totals (county and state rows) and statewide multipliers from one
+    aggregation of the classified persons: the ratio moments of
+    (doubledup, doubledup·student_aged) contain the total moments of doubledup."""
+    cl = classify(persons, national_rent)
+    m = _multiplier_moments(cl, ["year", "statefip", "countyfip", "race_comb"])
+
+    def finish(df):
+        return survey.finish_total(df, F.col("n"))
+
+    totals = _county_and_state_rows(m, county_codes, "count", "count_se", finish)
+    mm = survey.with_design_size(survey.rollup(m, ["year", "race_comb"]))
+    mult, se = survey.finish_ratio(mm, F.col("n"))
+    multipliers = mm.select("year", "race_comb", mult.alias("mult"), se.alias("mult_se"))
+    return totals, multipliers
+
+
 def doubled_up_totals(persons: DataFrame, county_codes: DataFrame,
                       national_rent: float = NATIONAL_RENT) -> DataFrame:
     """Weighted doubled-up people by county and race group, plus statewide rows."""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from civitas.functions.expressions import padded, ratio, row_sum, sum_or_zero
 from civitas.functions.text import parse_count
 from civitas.operators.html_tables import (cell_text, data_rows, first_data_cell,
-                                           html_tables, row_with_label, table_cells)
+                                           html_tables, row_with_label, spread_over_cores,
+                                           table_cells)
 
 RACE_TABLE = "grdEnrByDwelling"
 PLACE_TABLE = "grdEnrByDwellingTotals"
@@ -46,7 +47,8 @@ N_COUNTIES = 58
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parse: ``cells``, ``race_cells`` and ``place``, plus ``reason``
     (null for a usable page, else why it cannot be used)."""
-    p = pages.withColumn("_t", F.when(F.col("html").isNotNull(), html_tables(F.col("html"))))
+    p = spread_over_cores(pages).withColumn(
+        "_t", F.when(F.col("html").isNotNull(), html_tables(F.col("html"))))
     cells = F.col("_t.cells")
     has_race = F.coalesce(F.array_contains(F.col("_t.table_ids"), RACE_TABLE), F.lit(False))
     place = first_data_cell(cells, PLACE_TABLE)
@@ -170,7 +172,7 @@ def report_manifest(pages: DataFrame) -> DataFrame:
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """Every cell of every identified HTML table in the pages, as positioned text."""
-    parsed = pages.filter(F.col("html").isNotNull()).select(
+    parsed = spread_over_cores(pages.filter(F.col("html").isNotNull())).select(
         "page_id", html_tables(F.col("html")).alias("_t"))
     return parsed.select("page_id", F.inline("_t.cells"))
 
