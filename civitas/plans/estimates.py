@@ -11,10 +11,10 @@ the single classification pass over persons and the single parse of the pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.functions.expressions import product, ratio
+from civitas.functions.expressions import product
 from civitas.functions.text import clean_name, parse_count, strip_suffix, trim_space
 from civitas.operators.stats import share_of_group
 from civitas.plans import housing, reports

@@ -10,10 +10,10 @@ gathers its fetches in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitas.functions.expressions import padded, ratio, row_sum, sum_or_zero
+from civitas.functions.expressions import ratio, row_sum, sum_or_zero
 from civitas.functions.text import parse_count
 from civitas.operators.html_tables import (cell_text, data_rows, first_data_cell,
                                            html_tables, row_with_label, spread_over_cores,
@@ -123,7 +123,6 @@ def dwelling_type_shares(pages: DataFrame, county_codes: DataFrame) -> DataFrame
     agg = long.groupBy("cds", "year", "county", "dwelling").agg(
         sum_or_zero(parse_count(F.col("cell"))).alias("students"),
         F.count(F.when(F.trim(F.col("cell")) == "*", 1)).cast("int").alias("n_suppressed"))
-    from pyspark.sql import Window
     page_total = F.sum("students").over(Window.partitionBy("cds", "year"))
     return agg.select("cds", "year", "county", "dwelling", "students",
                       F.when(page_total != 0, ratio(F.col("students"), page_total)).alias("share"),
@@ -204,7 +203,6 @@ def homeless_share_by_year(pages: DataFrame, county_codes: DataFrame) -> DataFra
 
 
 def homeless_count_index(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
     c = _county_rows(homeless_counts_from_pages(pages, county_codes)).withColumn(
         "total", _race_total())
     w = Window.partitionBy("cds")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import html
-import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from civitas.plans import reports
 from civitas.sources.tables import REPORT_PAGES, read_table
