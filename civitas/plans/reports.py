@@ -102,27 +102,37 @@ def homeless_counts_from_pages(pages: DataFrame, county_codes: DataFrame) -> Dat
     return homeless_counts_with_source(pages, county_codes).drop("page_id", "fetched_at")
 
 
+def _chosen_place_pages(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Latest usable state and county page per (cds, year), with its place name."""
+    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))),
+                           keys=("cds", "year"))
+    return chosen.select("cds", "year", _place_name(county_codes).alias("county"), "race_cells")
+
+
 def dwelling_counts_from_pages(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
     """The dwelling-type cells of each race row of the latest state and county pages,
     as published text."""
-    chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))),
-                           keys=("cds", "year"))
-    rows = chosen.select("cds", "year", _place_name(county_codes).alias("county"),
-                         "race_cells", F.explode(data_rows(F.col("race_cells"))).alias("_row"))
+    rows = _chosen_place_pages(pages, county_codes).select(
+        "cds", "year", "county", "race_cells",
+        F.explode(data_rows(F.col("race_cells"))).alias("_row"))
     cells, r = F.col("race_cells"), F.col("_row")
     return rows.select("cds", "year", "county", cell_text(cells, r, 1).alias("label"),
                        *[cell_text(cells, r, i).alias(name) for i, name in DWELLING_COLUMNS])
 
 
 def dwelling_type_shares(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
-    """Homeless students by dwelling type per place and year, with each type's share."""
-    d = dwelling_counts_from_pages(pages, county_codes)
-    long = d.select("cds", "year", "county", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dwelling"), F.col(name).alias("cell"))
-        for _, name in DWELLING_COLUMNS])).alias("_d")).select("cds", "year", "county", "_d.*")
+    """Homeless students by dwelling type per place and year, with each type's share; five
+    rows per chosen page, even when its race table has no data rows."""
+    rows = _chosen_place_pages(pages, county_codes).select(
+        "cds", "year", "county", "race_cells",
+        F.explode_outer(data_rows(F.col("race_cells"))).alias("_row"))
+    cells, r = F.col("race_cells"), F.col("_row")
+    long = rows.select("cds", "year", "county", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dwelling"), cell_text(cells, r, i).alias("cell"))
+        for i, name in DWELLING_COLUMNS])).alias("_d")).select("cds", "year", "county", "_d.*")
     agg = long.groupBy("cds", "year", "county", "dwelling").agg(
         sum_or_zero(parse_count(F.col("cell"))).alias("students"),
-        F.count(F.when(F.trim(F.col("cell")) == "*", 1)).cast("int").alias("n_suppressed"))
+        F.count(F.when(F.col("cell") == "*", 1)).cast("int").alias("n_suppressed"))
     page_total = F.sum("students").over(Window.partitionBy("cds", "year"))
     return agg.select("cds", "year", "county", "dwelling", "students",
                       F.when(page_total != 0, ratio(F.col("students"), page_total)).alias("share"),
@@ -134,14 +144,15 @@ def school_homeless_rate(pages: DataFrame) -> DataFrame:
     chosen = latest_usable(parsed_pages(pages.filter(F.col("level") == "school")),
                            keys=("cds", "year"))
     rows = chosen.select("cds", "year", "race_cells",
-                         F.explode(data_rows(F.col("race_cells"))).alias("_row"))
+                         F.explode_outer(data_rows(F.col("race_cells"))).alias("_row"))
     cells, r = F.col("race_cells"), F.col("_row")
     c3 = cell_text(cells, r, 3)
     per_row = rows.select("cds", "year", parse_count(cell_text(cells, r, 2)).alias("enr"),
                           parse_count(c3).alias("hl"), (c3 == "*").alias("supp"))
     agg = per_row.groupBy("cds", "year").agg(
         sum_or_zero("enr").alias("enrollment"), sum_or_zero("hl").alias("homeless"),
-        F.count(F.when(F.col("supp"), 1)).cast("int").alias("n_suppressed"))
+        F.count(F.when(F.coalesce(F.col("supp"), F.lit(False)), 1)).cast("int").alias(
+            "n_suppressed"))
     return agg.select("cds", "year", "enrollment", "homeless", "n_suppressed",
                       F.when(F.col("enrollment") != 0,
                              ratio("homeless", "enrollment")).alias("rate"))

@@ -99,3 +99,20 @@ def test_manifest_statuses(pages):
     assert got[("07", "2021-22")] == ("failed", 1, None)
     assert got[("09", "2022-23")] == ("missing", 0, None)
     assert got[("00", "2021-22")] == ("missing", 0, None)
+
+
+def test_page_without_data_rows_still_reports(spark):
+    # Made-up page whose race table holds only its header row.
+    empty = ('<table id="grdEnrByDwellingTotals"><tr><td>Somewhere</td></tr></table>'
+             '<table id="grdEnrByDwelling"><tr><th>Race</th><th>Enr</th></tr></table>')
+    pages = spark.createDataFrame([_page(9, "11", "county", "2022-23", 1, 200, empty),
+                                   _page(10, "1100000000001", "school", "2022-23", 1, 200, empty)],
+                                  REPORT_PAGES)
+    codes = spark.createDataFrame([(1, 11, "x", 6, "Westmarch")],
+                                  "countyfip int, county_number int, county_name string, "
+                                  "statefip int, state_name string")
+    shares = reports.dwelling_type_shares(pages, codes).collect()
+    assert len(shares) == 5
+    assert all(r.students == 0 and r.share is None and r.n_suppressed == 0 for r in shares)
+    rate = reports.school_homeless_rate(pages).collect()
+    assert [(r.enrollment, r.homeless, r.n_suppressed, r.rate) for r in rate] == [(0, 0, 0, None)]
