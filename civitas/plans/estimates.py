@@ -203,3 +203,23 @@ def county_name_reconciliation(census_population: DataFrame, pages: DataFrame,
         F.max(F.col("src") == 1).alias("in_population"),
         F.max(F.col("src") == 2).alias("in_pages"),
         F.max(F.col("src") == 3).alias("in_codes"))
+
+
+# Normal quantile for a two-sided 90 % interval, as census tables publish margins of error.
+Z90 = 1.645
+
+
+def homeless_estimates_moe(estimates: DataFrame) -> DataFrame:
+    """Estimated homeless people and doubled-up counts with 90 % margins of error and
+    bounds (lower bounds stop at zero)."""
+    def moe(se: str) -> Column:
+        return F.lit(Z90) * F.col(se)
+
+    est, du = F.col("estimated_total"), F.col("doubledup")
+    return estimates.select(
+        "county", "race", "estimated_total", moe("estimated_total_se").alias("estimated_moe"),
+        F.greatest(est - moe("estimated_total_se"), F.lit(0.0)).alias("estimated_lower"),
+        (est + moe("estimated_total_se")).alias("estimated_upper"),
+        "doubledup", moe("doubledup_se").alias("doubledup_moe"),
+        F.greatest(du - moe("doubledup_se"), F.lit(0.0)).alias("doubledup_lower"),
+        (du + moe("doubledup_se")).alias("doubledup_upper"))

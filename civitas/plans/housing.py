@@ -408,15 +408,16 @@ def adjusted_poverty_rate_by_county(persons: DataFrame, national_rent: float = N
     return _rate_by_county(p, F.col("poor"), F.col("poor").isNotNull())
 
 
-def _rate_by_county(p: DataFrame, y: Column, in_domain: Column) -> DataFrame:
-    """Person-weighted rate of a 0/1 flag per (year, countyfip): a ratio estimate with
-    ``x = 1`` over the domain persons, ``n`` counting every distinct person.  Counties with
-    no domain person keep a row with null rate."""
+def _rate_by_county(p: DataFrame, y: Column, in_domain: Column,
+                    keys: tuple[str, ...] = ("year", "countyfip")) -> DataFrame:
+    """Person-weighted rate of a 0/1 flag per ``keys``: a ratio estimate with ``x = 1`` over
+    the domain persons, ``n`` counting every distinct person.  Groups with no domain person
+    keep a row with null rate."""
     p = p.withColumn("_in", in_domain)
     dom_y = F.when(F.col("_in"), y).otherwise(F.lit(0))
     dom_x = F.when(F.col("_in"), F.lit(1)).otherwise(F.lit(0))
     w = F.col("perwt")
-    m = p.groupBy("year", "countyfip").agg(
+    m = p.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m_rows"),
         F.count(F.when(F.col("_in"), 1)).alias("n_persons"),
         F.sum(w * dom_y).alias("m_y"), F.sum(w * dom_x).alias("m_x"),
@@ -426,11 +427,21 @@ def _rate_by_county(p: DataFrame, y: Column, in_domain: Column) -> DataFrame:
     m = survey.with_design_size(m.withColumn("m_valid", F.col("m_rows")))
     rate, se = survey.finish_ratio(m, F.col("n"))
     empty = F.col("n_persons") == 0
-    return m.select("year", "countyfip",
+    return m.select(*keys,
                     F.when(~empty, rate).alias("rate"), F.when(~empty, se).alias("rate_se"),
                     F.col("n_persons").cast("long").alias("n_persons"))
 
 
+def doubled_up_rate_by_county(persons: DataFrame, national_rent: float = NATIONAL_RENT
+                              ) -> DataFrame:
+    """Person-weighted share of people doubled up per identified county and race group,
+    with a linearization SE; persons whose flag is unknown are outside the domain."""
+    cl = classify(persons, national_rent)
+    out = _rate_by_county(cl, F.col("doubledup"), F.col("doubledup").isNotNull(),
+                          keys=("year", "countyfip", "race_comb"))
+    return out.filter(F.col("countyfip") != 0)
+
+
 def overcrowding_rate_by_county(persons: DataFrame) -> DataFrame:
     """Share of people with more than two persons per bedroom, per county, with SE."""
     p = distinct_persons(persons).withColumns(

@@ -86,6 +86,10 @@ def overcrowding_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
     return housing.overcrowding_rate_by_county(Tables(spark, root).persons)
 
 
+def doubled_up_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
+    return housing.doubled_up_rate_by_county(Tables(spark, root).persons)
+
+
 def survey_design_summary(spark: SparkSession, root: str) -> DataFrame:
     return checks.survey_design_summary(Tables(spark, root).persons)
 
@@ -176,6 +180,10 @@ def homeless_estimates_published(spark: SparkSession, root: str) -> DataFrame:
     return estimates.homeless_estimates_published(homeless_estimates(spark, root))
 
 
+def homeless_estimates_moe(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.homeless_estimates_moe(homeless_estimates(spark, root))
+
+
 def estimate_state_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return estimates.estimate_state_reconciliation(homeless_estimates(spark, root),

@@ -75,3 +75,14 @@ def test_lone_kept_cell_takes_whole_estimate(result):
 
 def test_county_without_large_cell_or_doubled_up_rows_vanishes(result):
     assert not [k for k in result if k[0] == "Alpine"]
+
+
+def test_margins_of_error(spark):
+    from civitas.plans.estimates import homeless_estimates_moe
+    df = spark.createDataFrame([("A", "White", 100.0, 10.0, 5.0, 10.0)],
+                               "county string, race string, estimated_total double, "
+                               "estimated_total_se double, doubledup double, doubledup_se double")
+    r = homeless_estimates_moe(df).first()
+    assert r.estimated_moe == pytest.approx(16.45)
+    assert (r.estimated_lower, r.estimated_upper) == pytest.approx((83.55, 116.45))
+    assert r.doubledup_lower == 0.0 and r.doubledup_upper == pytest.approx(21.45)
