@@ -116,15 +116,16 @@ def html_tables(html: pd.Series) -> pd.DataFrame:
     })
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
+def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster's cores before a CPU-bound Python stage when the input
     has fewer partitions than cores (a small table stored as one row group reads as one
-    task).  Large inputs already arrive in many splits and are left as they are."""
+    task).  Rows are hashed on ``keys`` (deterministic, so a lost task recomputes the same
+    split).  Large inputs already arrive in many splits and are left as they are."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
@@ -162,6 +163,6 @@ def data_rows(cells: Column) -> Column:
 def cells_frame(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per cell of every identified table: page id, table_id, row_index, col_index,
     is_header, text."""
-    parsed = spread_over_cores(pages.filter(F.col(html_col).isNotNull())).select(
+    parsed = spread_over_cores(pages.filter(F.col(html_col).isNotNull()), id_col).select(
         id_col, html_tables(F.col(html_col)).alias("_t"))
     return parsed.select(id_col, F.inline("_t.cells"))

@@ -289,7 +289,8 @@ def overlay_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str
     also breaks up the pairs of a crowded grid cell.
     """
     spark = left.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    n_tasks = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     pairs = candidate_pairs(left, left_id, right, right_id, cell_size).repartition(
         n_tasks, left_id, right_id)
     lx, ly = coordinate_arrays("geometry")

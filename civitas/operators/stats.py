@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.expressions import ratio
@@ -100,25 +100,28 @@ def histogram(values: DataFrame, value: str, by: Sequence[str] = (), bins: int =
     covers ``(lo + (k − ½)w, lo + (k + ½)w]``, so ``lo`` falls in bin 0 and ``hi`` in the last
     bin.  Non-finite values are dropped.  Every (group, bin) appears, empty ones with ``n = 0``;
     when ``lo = hi`` each group has the single bin 0.  Output: ``*by, bin, lower, upper, n``.
+
+    The bounds are one global aggregate: a single row, broadcast to the binning step (a join
+    on a constant key, which Catalyst plans as a nested loop against that one row), so the
+    values are never gathered anywhere.
     """
-    spark: SparkSession = values.sparkSession
     v = F.col(value).cast("double")
-    finite = values.filter(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))).select(*by, v.alias("_v"))
-    bounds = finite.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(bins - 1)
+    finite = values.filter(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+                           ).select(*by, v.alias("_v"), F.lit(0).alias("_k"))
+    bounds = finite.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).select(
+        F.lit(0).alias("_k"), "_lo", "_hi", ((F.col("_hi") - F.col("_lo")) / F.lit(bins - 1)
+                                              ).alias("_w"))
+    lo, hi, width = F.col("_lo"), F.col("_hi"), F.col("_w")
+    binned = finite.join(F.broadcast(bounds), "_k")
     k = F.when(hi == lo, F.lit(0)).otherwise(
         F.least(F.greatest(F.ceil((F.col("_v") - lo) / width - 0.5), F.lit(0)), F.lit(bins - 1)))
-    counts = finite.groupBy(*by, k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy(*by, k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     # Bin numbers as a literal array, exploded per group: no join against a bin table.
-    all_bins = F.when(lo == hi, F.array(F.lit(0))).otherwise(
+    all_bins = F.when(hi == lo, F.array(F.lit(0))).otherwise(
         F.array(*[F.lit(b) for b in range(bins)]))
-    if by:
-        groups = finite.select(*by).distinct()
-    else:
-        groups = spark.range(1).select()
-    grid = groups.select(*by, F.explode(all_bins).alias("bin"))
+    groups = (finite.select(*by, "_k").distinct() if by else bounds.select("_k"))
+    grid = groups.join(F.broadcast(bounds), "_k").select(
+        *by, F.explode(all_bins).alias("bin"), "_lo", "_hi", "_w")
     edges = grid.select(
         *by, "bin",
         F.when(lo == hi, lo).otherwise(lo + (F.col("bin") - 0.5) * width).alias("lower"),

@@ -47,7 +47,7 @@ N_COUNTIES = 58
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parse: ``cells``, ``race_cells`` and ``place``, plus ``reason``
     (null for a usable page, else why it cannot be used)."""
-    p = spread_over_cores(pages).withColumn(
+    p = spread_over_cores(pages, "page_id").withColumn(
         "_t", F.when(F.col("html").isNotNull(), html_tables(F.col("html"))))
     cells = F.col("_t.cells")
     has_race = F.coalesce(F.array_contains(F.col("_t.table_ids"), RACE_TABLE), F.lit(False))
@@ -182,7 +182,7 @@ def report_manifest(pages: DataFrame) -> DataFrame:
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """Every cell of every identified HTML table in the pages, as positioned text."""
-    parsed = spread_over_cores(pages.filter(F.col("html").isNotNull())).select(
+    parsed = spread_over_cores(pages.filter(F.col("html").isNotNull()), "page_id").select(
         "page_id", html_tables(F.col("html")).alias("_t"))
     return parsed.select("page_id", F.inline("_t.cells"))
 
