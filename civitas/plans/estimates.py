@@ -91,7 +91,8 @@ def multiplier_expansion(pages: DataFrame, persons: DataFrame, county_codes: Dat
 
 def combine_estimates(students: DataFrame, population: DataFrame, multipliers: DataFrame,
                       doubled_up: DataFrame, by: tuple[str, ...] = (),
-                      min_population: int = MIN_POPULATION) -> DataFrame:
+                      min_population: int = MIN_POPULATION,
+                      key_values: DataFrame | None = None) -> DataFrame:
     """The final county by race table from its four inputs.
 
     ``students`` (county, race, students), ``population`` (county, race, total),
@@ -108,9 +109,10 @@ def combine_estimates(students: DataFrame, population: DataFrame, multipliers: D
         # every value of the keys that occurs in the student counts.
         # The few key values travel as one array from a scalar subquery and are exploded,
         # so this needs no join.
-        key_values = students.select(F.array_sort(F.collect_set(F.struct(*by)))).scalar()
-        population = population.withColumn("_k", F.explode(key_values)).select("_k.*", "*")
-        doubled_up = doubled_up.withColumn("_k", F.explode(key_values)).select("_k.*", "*")
+        source = students if key_values is None else key_values
+        keys_array = source.select(F.array_sort(F.collect_set(F.struct(*by)))).scalar()
+        population = population.withColumn("_k", F.explode(keys_array)).select("_k.*", "*")
+        doubled_up = doubled_up.withColumn("_k", F.explode(keys_array)).select("_k.*", "*")
         population, doubled_up = population.drop("_k"), doubled_up.drop("_k")
     sp = students.join(population, [*keys, "race"], "full")
     sp = sp.withColumn("total_prop", share_of_group("total", keys))
@@ -164,7 +166,8 @@ def homeless_estimates_by_year(persons: DataFrame, pages: DataFrame,
     wide = reports.homeless_counts_from_pages(pages, county_codes)
     s = students_long_from_counts(wide, ["year", "county"]).select(
         "year", clean_name("county").alias("county"), "race", "students")
-    return combine_estimates(s, population, mult, du, by=("year",))
+    years = pages.filter(F.col("level").isin("county", "state")).select("year")
+    return combine_estimates(s, population, mult, du, by=("year",), key_values=years)
 
 
 def homeless_estimates_published(estimates: DataFrame) -> DataFrame:

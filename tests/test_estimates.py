@@ -86,3 +86,22 @@ def test_margins_of_error(spark):
     assert r.estimated_moe == pytest.approx(16.45)
     assert (r.estimated_lower, r.estimated_upper) == pytest.approx((83.55, 116.45))
     assert r.doubledup_lower == 0.0 and r.doubledup_upper == pytest.approx(21.45)
+
+
+def test_by_year_table_contains_the_flagship(spark):
+    from civitas import queries
+    from tests.conftest import scale_dir
+    root = scale_dir("odd")
+    flagship = queries.homeless_estimates(spark, root)
+    by_year = queries.homeless_estimates_by_year(spark, root).filter("year = '2022-23'").drop("year")
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()),
+                      key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    got, expected = rows(by_year), rows(flagship)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:2] == e[:2]
+        for a, b in zip(g[2:], e[2:]):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12)
