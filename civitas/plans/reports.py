@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions.expressions import ratio, row_sum, sum_or_zero
 from civitas.functions.text import parse_count
-from civitas.operators.html_tables import (cell_text, data_rows, first_data_cell,
+from civitas.operators.html_tables import (cell_text, cells_frame, data_rows, first_data_cell,
                                            html_tables, row_with_label, spread_over_cores,
                                            table_cells)
 
@@ -182,9 +182,7 @@ def report_manifest(pages: DataFrame) -> DataFrame:
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """Every cell of every identified HTML table in the pages, as positioned text."""
-    parsed = spread_over_cores(pages.filter(F.col("html").isNotNull()), "page_id").select(
-        "page_id", html_tables(F.col("html")).alias("_t"))
-    return parsed.select("page_id", F.inline("_t.cells"))
+    return cells_frame(pages)
 
 
 def _county_rows(counts: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ def test_trim_and_parse(spark):
 
 def test_names_are_trimmed_and_composed(spark):
     # "Peña" written with a combining tilde and padded with no-break spaces.
-    df = spark.createDataFrame([(" Peña County, Westmarch ",)], "label string")
+    df = spark.createDataFrame([("\u00a0Pen\u0303a County, Westmarch ",)], "label string")
     label = trim_space("label")
     got = df.select(clean_name(strip_suffix(label, F.lit(" County, Westmarch")))).first()[0]
-    assert got == "Peña"
+    assert got == "Pe\u00f1a"
 
 
 def test_ratio_and_strict_sums(spark):
