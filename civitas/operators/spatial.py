@@ -79,11 +79,20 @@ def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a[..., 0] * b[..., 1] - a[..., 1] * b[..., 0]
 
 
+# Largest point-by-edge (or edge-by-edge) block evaluated at once; bounds the kernel's memory
+# whatever the vertex counts of the two polygons.
+BLOCK = 1 << 20
+
+
 def _classify(pts: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point: (state, nearest edge) with state 1 inside, 0 on the boundary,
     -1 outside the region bounded by edges p->q (even-odd rule)."""
     if len(p) == 0:
         return -np.ones(len(pts), dtype=int), np.zeros(len(pts), dtype=int)
+    step = max(1, BLOCK // max(len(p), 1))
+    if len(pts) > step:
+        parts = [_classify(pts[i:i + step], p, q) for i in range(0, len(pts), step)]
+        return np.concatenate([a for a, _ in parts]), np.concatenate([b for _, b in parts])
     px, py = pts[:, 0:1], pts[:, 1:2]
     x1, y1, x2, y2 = p[:, 0], p[:, 1], q[:, 0], q[:, 1]
     dx, dy = x2 - x1, y2 - y1
@@ -106,8 +115,17 @@ def _pieces(a_p, a_q, b_p, b_q) -> tuple[np.ndarray, np.ndarray, np.ndarray, boo
     """Split the edges of A where they meet the boundary of B.
 
     Returns (owner edge, start parameter, end parameter) of every piece and whether any edge
-    of A meets any edge of B (touching and collinear overlaps included).
+    of A meets any edge of B (touching and collinear overlaps included).  Edges of A are
+    taken in blocks so that no edge-by-edge matrix exceeds ``BLOCK`` entries.
     """
+    step = max(1, BLOCK // max(len(b_p), 1))
+    if len(a_p) > step:
+        parts = [_pieces(a_p[i:i + step], a_q[i:i + step], b_p, b_q)
+                 for i in range(0, len(a_p), step)]
+        offsets = np.cumsum([0] + [min(step, len(a_p) - i) for i in range(0, len(a_p), step)])
+        owner = np.concatenate([o + off for (o, _, _, _), off in zip(parts, offsets)])
+        return (owner, np.concatenate([t for _, t, _, _ in parts]),
+                np.concatenate([t for _, _, t, _ in parts]), any(m for *_, m in parts))
     n, m = len(a_p), len(b_p)
     r = a_q - a_p
     s = b_q - b_p

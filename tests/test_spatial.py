@@ -157,3 +157,18 @@ def test_reprojection_of_known_point(spark):
     assert p[0]["x"] == pytest.approx(20037508.342789244)
     assert p[0]["y"] == pytest.approx(0.0, abs=1e-6)
     assert p[1]["y"] == pytest.approx(5621521.486192066)
+
+
+def test_blocked_kernel_matches_unblocked(monkeypatch):
+    from civitas.operators import spatial
+    rng = random.Random(13)
+    pairs = []
+    for _ in range(40):
+        a = _convex(rng, 0, 0, rng.uniform(1, 5), 60)
+        b = _convex(rng, rng.uniform(-3, 3), rng.uniform(-3, 3), rng.uniform(1, 5), 45)
+        pairs.append((_g([a]), _g([b])))
+    whole = [pair_overlap(*a, *b) for a, b in pairs]
+    monkeypatch.setattr(spatial, "BLOCK", 97)
+    blocked = [pair_overlap(*a, *b) for a, b in pairs]
+    for (i1, a1), (i2, a2) in zip(whole, blocked):
+        assert i1 == i2 and a1 == pytest.approx(a2, rel=1e-12, abs=1e-12)
