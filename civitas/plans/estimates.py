@@ -19,6 +19,8 @@ from civitas.functions.text import clean_name, parse_count, strip_suffix, trim_s
 from civitas.operators.stats import share_of_group
 from civitas.plans import housing, reports
 
+# Report year of the student counts behind the published estimate, and the population a
+# county by race cell needs (strictly more) to be estimated.
 REPORT_YEAR = "2022-23"
 MIN_POPULATION = 1000
 

@@ -26,11 +26,15 @@ ENROLLMENT_KEYS = ["academic_year", "cds_code", "ethnic", "gender"]
 ABSENTEEISM_KEYS = ["academic_year", "aggregate_level", "county_code", "district_code",
                     "reporting_category", "school_code"]
 
+# Absenteeism reporting categories: the nine race and ethnicity groups, the five grade bands
+# (kindergarten coded GRKN after recoding GRK) and the all-students total.
 RACE_CATEGORIES = ["RB", "RI", "RA", "RF", "RH", "RD", "RP", "RT", "RW"]
 GRADE_BANDS = ["GRKN", "GR13", "GR46", "GR78", "GR912"]
 ALL_STUDENTS = "TA"
+# Label of a school where no ethnic group holds more than half of the enrollment.
 MIXED = "Mixed"
 
+# Default school years of the one-year analyses, and the county size shown in the trend index.
 MAJORITY_YEAR = "2021-22"
 ABSENCE_HISTOGRAM_YEAR = "2018-19"
 ABSENCE_LABEL_YEAR = "2020-21"

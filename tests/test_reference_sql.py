@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from civitas import queries
-from civitas.plans.oracle import reference_sql
+from civitas.plans.reference import reference_sql
 from tests.compare import compare, duckdb_views
 from tests.conftest import scale_dir
 
