@@ -39,14 +39,13 @@ def _is_integral(df: DataFrame, expr: Column) -> bool:
     return isinstance(dtype, _INTEGRAL)
 
 
-def moments(df: DataFrame, by: Sequence[str], weight: str, y: Column, x: Column | None = None,
-            replicates: str | None = None, n_replicates: int = 0) -> DataFrame:
+def moments(df: DataFrame, by: Sequence[str], weight: str, y: Column, x: Column | None = None
+            ) -> DataFrame:
     """Additive moments per ``by`` group.
 
     Columns: ``m_rows`` (rows in the group), ``m_valid`` (rows whose ``y`` and ``x`` are
     known), ``m_y = Σwy``, ``m_yy = Σ(wy)²``; with ``x`` also ``m_x``, ``m_xx``, ``m_xy``
-    (as ``Σw²x²``, ``Σw²xy``); with ``replicates`` (an array column of replicate weights)
-    ``m_y_r`` and, with ``x``, ``m_x_r`` for ``r = 1..n_replicates``.
+    (as ``Σw²x²``, ``Σw²xy``).  Replicate sums come from ``replicate_moments``.
     """
     w = F.col(weight)
     valid = y.isNotNull() if x is None else (y.isNotNull() & x.isNotNull())
@@ -59,14 +58,28 @@ def moments(df: DataFrame, by: Sequence[str], weight: str, y: Column, x: Column
         wx = w * x
         aggs += [F.sum(wx).alias("m_x"), F.sum(wx * wx).alias("m_xx"),
                  F.sum(wx * wy).alias("m_xy")]
-    for r in range(1, n_replicates + 1):
-        rw = F.try_element_at(F.col(replicates), F.lit(r))
-        aggs.append(F.sum(rw * y).alias(f"m_y_{r}"))
-        if x is not None:
-            aggs.append(F.sum(rw * x).alias(f"m_x_{r}"))
     return df.groupBy(*by).agg(*aggs)
 
 
+def replicate_moments(df: DataFrame, by: Sequence[str], replicates: str, y: Column,
+                      x: Column | None = None) -> DataFrame:
+    """Replicate sums in long form: one row per (``by``, ``rep``) with ``r_y = Σ w_rep·y``
+    (and ``r_x = Σ w_rep·x``), ``rep`` numbering the entries of the ``replicates`` array
+    from 1.
+
+    Each row is exploded into its replicate weights and summed by a hash aggregate keyed on
+    (domain, replicate): the work per row is one update per replicate, as with one sum column
+    per replicate, but the stage stays narrow enough for whole-stage code generation and the
+    number of replicates is not baked into the plan.
+    """
+    cols = [*by, y.alias("_y")] + ([x.alias("_x")] if x is not None else [])
+    long = df.select(*cols, F.posexplode(replicates).alias("_pos", "_rw"))
+    aggs = [F.sum(F.col("_rw") * F.col("_y")).alias("r_y")]
+    if x is not None:
+        aggs.append(F.sum(F.col("_rw") * F.col("_x")).alias("r_x"))
+    return long.groupBy(*by, (F.col("_pos") + 1).alias("rep")).agg(*aggs)
+
+
 def rollup(m: DataFrame, by: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Re-add moments at a coarser key; ``carry`` columns are constant and kept as they are."""
     cols = [c for c in m.columns if c.startswith("m_")]
@@ -119,28 +132,38 @@ def finish_ratio(m: DataFrame, n: Column) -> tuple[Column, Column]:
     return F.when(ok, r), F.when(ok, se)
 
 
-def finish_total_replicate(n_replicates: int, scale: float) -> Column:
-    """Replicate SE of a total: ``sqrt(scale · Σ_r (T_r − T)²)``, strict in nulls."""
-    t = F.col("m_y").cast("double")
-    dev = [F.pow(F.col(f"m_y_{r}").cast("double") - t, 2) for r in range(1, n_replicates + 1)]
-    total = dev[0]
-    for d in dev[1:]:
-        total = total + d
-    return F.when(F.col("m_valid") == F.col("m_rows"), F.sqrt(F.lit(scale) * total))
-
+def total_replicate_se(m: DataFrame, reps: DataFrame, by: Sequence[str], scale: float
+                       ) -> DataFrame:
+    """(by..., se_rep) with ``se_rep = sqrt(scale · Σ_rep (T_rep − T)²)``, strict in nulls.
 
-def finish_ratio_replicate(n_replicates: int, scale: float) -> Column:
-    """Replicate SE of a ratio; null when the ratio or any replicate ratio is null or infinite."""
+    ``m`` holds the moments and ``reps`` the replicate moments of the same domains; both are
+    small (one row per domain, or per domain and replicate).
+    """
+    j = reps.join(m.select(*by, "m_y", "m_valid", "m_rows"), list(by))
+    t = F.col("m_y").cast("double")
+    dev = j.groupBy(*by).agg(
+        F.sum((F.col("r_y") - t) * (F.col("r_y") - t)).alias("_dev"),
+        F.max(F.col("m_valid") == F.col("m_rows")).alias("_ok"))
+    return dev.select(*by, F.when(F.col("_ok"), F.sqrt(F.lit(scale) * F.col("_dev")))
+                      .alias("se_rep"))
+
+
+def ratio_replicate_se(m: DataFrame, reps: DataFrame, by: Sequence[str], scale: float
+                       ) -> DataFrame:
+    """(by..., se_rep) for a ratio; null when the ratio or any replicate ratio is null or
+    infinite, or the domain holds a null value."""
+    inf = F.lit(float("inf"))
     r = ratio("m_y", "m_x")
-    reps = [ratio(f"m_y_{k}", f"m_x_{k}") for k in range(1, n_replicates + 1)]
-    finite = F.lit(True)
-    total = F.lit(0.0)
-    for rk in [r] + reps:
-        finite = finite & F.coalesce(F.abs(rk) != F.lit(float("inf")), F.lit(False))
-    for rk in reps:
-        total = total + F.pow(rk - r, 2)
-    ok = (F.col("m_valid") == F.col("m_rows")) & finite
-    return F.when(ok, F.sqrt(F.lit(scale) * total))
+    j = reps.join(m.select(*by, "m_y", "m_x", "m_valid", "m_rows"), list(by)).select(
+        *by, r.alias("_r"), ratio("r_y", "r_x").alias("_rr"),
+        (F.col("m_valid") == F.col("m_rows")).alias("_valid"))
+    bad = F.col("_rr").isNull() | (F.abs(F.col("_rr")) == inf)
+    dev = j.groupBy(*by).agg(
+        F.sum((F.col("_rr") - F.col("_r")) * (F.col("_rr") - F.col("_r"))).alias("_dev"),
+        F.max(bad).alias("_bad"), F.max("_r").alias("_r"), F.max("_valid").alias("_valid"))
+    ok = (F.col("_valid") & ~F.col("_bad") & F.col("_r").isNotNull()
+          & (F.abs(F.col("_r")) != inf))
+    return dev.select(*by, F.when(ok, F.sqrt(F.lit(scale) * F.col("_dev"))).alias("se_rep"))
 
 
 class SurveyDesign:

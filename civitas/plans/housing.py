@@ -43,13 +43,20 @@ RULES = [("du1", "middle_gen"), ("du2", "relative_rule"), ("du3", "grandchild"),
 
 # Sample year of the microdata behind the published multipliers and doubled-up totals.
 SAMPLE_YEAR = 2021
-# Replicate weights: 80 replicates with variance scale 4/80.
-N_REPLICATES = 80
+# Variance scale of the 80 replicate weights (successive-difference replication).
 REPLICATE_SCALE = 4 / 80
 
 
-def distinct_persons(persons: DataFrame) -> DataFrame:
-    """One row per (serial, pernum); repeated rows are identical copies."""
+def distinct_persons(persons: DataFrame, whole_rows: bool = False) -> DataFrame:
+    """One row per (serial, pernum); repeated rows are identical copies.
+
+    By key, the columns a query does not use are pruned before the shuffle.  With
+    ``whole_rows`` the rows are made distinct as a whole instead, which keeps the aggregate
+    hash-based when they carry an array (the replicate weights): keeping an array through a
+    per-key ``first`` would force a sort-based aggregate.
+    """
+    if whole_rows:
+        return persons.distinct()
     return persons.dropDuplicates(["serial", "pernum"])
 
 
@@ -181,14 +188,17 @@ def student_aged() -> Column:
     return F.col("age").between(5, 17).cast("int")
 
 
-def classify(persons: DataFrame, national_rent: float = NATIONAL_RENT) -> DataFrame:
+def classify(persons: DataFrame, national_rent: float = NATIONAL_RENT,
+             with_replicates: bool = False) -> DataFrame:
     """Distinct persons with every derived column of the classification.
 
     Keeps the input columns and adds geoid, amgr, adjustment, adj_poverty, adj_poverty_head,
-    poor, the rule flags, du1-du7, doubledup, race_comb and student_aged.
+    poor, the rule flags, du1-du7, doubledup, race_comb and student_aged.  Pass
+    ``with_replicates`` when the replicate weights will be used.
     """
     rents = area_median_rent(persons)
-    p = with_adjustment(distinct_persons(persons), rents, national_rent)
+    p = with_adjustment(distinct_persons(persons, whole_rows=with_replicates), rents,
+                        national_rent)
     p = p.withColumns(poverty_columns())
     p = p.withColumn("poor", poor_flag())
     p = p.withColumns(relationship_flags())
@@ -243,7 +253,7 @@ def _state_names(county_codes: DataFrame) -> DataFrame:
 
 
 def _county_and_state_rows(m: DataFrame, county_codes: DataFrame, value: str, se: str,
-                           finish) -> DataFrame:
+                           finish, state_extra: DataFrame | None = None) -> DataFrame:
     """County rows (identified counties found in the lookup, zero or null values dropped)
     stacked on state rows (all persons, never dropped), from finest moments keyed by
     (year, statefip, countyfip, race_comb)."""
@@ -255,6 +265,8 @@ def _county_and_state_rows(m: DataFrame, county_codes: DataFrame, value: str, se
         "year", F.col("county_name").alias("county"), "race_comb",
         c_val.alias(value), c_se.alias(se)).filter(F.col(value) != 0)
     state = survey.rollup(m, ["year", "statefip", "race_comb"], carry=("n",))
+    if state_extra is not None:
+        state = state.join(state_extra, ["year", "statefip", "race_comb"])
     state = state.join(_state_names(county_codes), "statefip")
     s_val, s_se = finish(state)
     state_rows = state.select("year", F.col("state_name").alias("county"), "race_comb",
@@ -262,12 +274,11 @@ def _county_and_state_rows(m: DataFrame, county_codes: DataFrame, value: str, se
     return county_rows.unionByName(state_rows)
 
 
-def _finest_moments(classified: DataFrame, y: Column, x: Column | None = None,
-                    replicates: bool = False, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    keys = ["year", "statefip", "countyfip", *extra_keys, "race_comb"]
-    return survey.moments(classified, keys, "perwt", y, x,
-                          replicates="repwtp" if replicates else None,
-                          n_replicates=N_REPLICATES if replicates else 0)
+FINEST = ["year", "statefip", "countyfip", "race_comb"]
+
+
+def _finest_moments(classified: DataFrame, y: Column, x: Column | None = None) -> DataFrame:
+    return survey.moments(classified, FINEST, "perwt", y, x)
 
 
 def totals_and_multipliers(persons: DataFrame, county_codes: DataFrame,
@@ -316,22 +327,31 @@ def doubled_up_students_by_county(persons: DataFrame, county_codes: DataFrame,
 def doubled_up_totals_replicate_se(persons: DataFrame, county_codes: DataFrame,
                                    national_rent: float = NATIONAL_RENT) -> DataFrame:
     """Doubled-up totals with replicate-weight standard errors."""
-    cl = classify(persons, national_rent)
-    m = _finest_moments(cl, F.col("doubledup"), replicates=True)
+    cl = classify(persons, national_rent, with_replicates=True)
+    y = F.col("doubledup")
+    m = _finest_moments(cl, y)
+    reps = survey.replicate_moments(cl, FINEST, "repwtp", y)
+    state_keys = ["year", "statefip", "race_comb"]
+    county_se = survey.total_replicate_se(m, reps, FINEST, REPLICATE_SCALE)
+    state_se = survey.total_replicate_se(
+        survey.rollup(m, state_keys),
+        reps.groupBy(*state_keys, "rep").agg(F.sum("r_y").alias("r_y")), state_keys,
+        REPLICATE_SCALE)
+    m = m.join(county_se, FINEST)
 
     def finish(df):
         total, _ = survey.finish_total(df, F.col("n"))
-        return total, survey.finish_total_replicate(N_REPLICATES, REPLICATE_SCALE)
+        return total, F.col("se_rep")
 
-    return _county_and_state_rows(m, county_codes, "count", "count_se_rep", finish)
+    out = _county_and_state_rows(m, county_codes, "count", "count_se_rep", finish,
+                                 state_extra=state_se)
+    return out
 
 
-def _multiplier_moments(cl: DataFrame, keys: list[str], replicates: bool = False) -> DataFrame:
+def _multiplier_moments(cl: DataFrame, keys: list[str]) -> DataFrame:
     y = F.col("doubledup")
     x = F.col("doubledup") * F.col("student_aged")
-    return survey.moments(cl, keys, "perwt", y, x,
-                          replicates="repwtp" if replicates else None,
-                          n_replicates=N_REPLICATES if replicates else 0)
+    return survey.moments(cl, keys, "perwt", y, x)
 
 
 def student_multipliers(persons: DataFrame, national_rent: float = NATIONAL_RENT) -> DataFrame:
@@ -344,12 +364,16 @@ def student_multipliers(persons: DataFrame, national_rent: float = NATIONAL_RENT
 
 def student_multipliers_replicate_se(persons: DataFrame, national_rent: float = NATIONAL_RENT
                                      ) -> DataFrame:
-    cl = classify(persons, national_rent)
-    m = _multiplier_moments(cl, ["year", "race_comb"], replicates=True)
+    """Statewide multipliers with replicate-weight standard errors."""
+    cl = classify(persons, national_rent, with_replicates=True)
+    keys = ["year", "race_comb"]
+    m = _multiplier_moments(cl, keys)
+    reps = survey.replicate_moments(cl, keys, "repwtp", F.col("doubledup"),
+                                    F.col("doubledup") * F.col("student_aged"))
+    se = survey.ratio_replicate_se(m, reps, keys, REPLICATE_SCALE)
     mult = F.when(F.col("m_valid") == F.col("m_rows"), ratio("m_y", "m_x"))
-    return m.select("year", "race_comb", mult.alias("mult"),
-                    survey.finish_ratio_replicate(N_REPLICATES, REPLICATE_SCALE)
-                    .alias("mult_se_rep"))
+    return m.join(se, keys).select("year", "race_comb", mult.alias("mult"),
+                                   F.col("se_rep").alias("mult_se_rep"))
 
 
 def county_multiplier_check(persons: DataFrame, national_rent: float = NATIONAL_RENT

@@ -88,7 +88,16 @@ def test_rollup_equals_direct_moments(spark):
 def test_replicate_total_se(spark):
     df = spark.createDataFrame([("a", 10, 1, [11, 9, 10]), ("a", 5, 1, [5, 6, 4])],
                                "d string, w long, y int, rep array<int>")
-    m = survey.moments(df, ["d"], "w", F.col("y"), replicates="rep", n_replicates=3)
-    got = m.select(survey.finish_total_replicate(3, 4 / 80).alias("se")).first().se
+    m = survey.moments(df, ["d"], "w", F.col("y"))
+    reps = survey.replicate_moments(df, ["d"], "rep", F.col("y"))
+    got = survey.total_replicate_se(m, reps, ["d"], 4 / 80).first().se_rep
     # replicate totals 16, 15, 14 against 15
     assert got == pytest.approx(math.sqrt(4 / 80 * (1 + 0 + 1)))
+
+
+def test_replicate_ratio_se_is_null_with_an_infinite_replicate(spark):
+    df = spark.createDataFrame([("a", 10, 1, 1, [11, 0]), ("a", 5, 1, 0, [5, 6])],
+                               "d string, w long, y int, x int, rep array<int>")
+    m = survey.moments(df, ["d"], "w", F.col("y"), F.col("x"))
+    reps = survey.replicate_moments(df, ["d"], "rep", F.col("y"), F.col("x"))
+    assert survey.ratio_replicate_se(m, reps, ["d"], 4 / 80).first().se_rep is None
