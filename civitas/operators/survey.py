@@ -3,9 +3,9 @@
 Estimates are built in two steps so that one scan of the microdata serves every domain:
 
 1. ``moments`` aggregates additive sufficient statistics per finest domain (row counts,
-   weighted sums and weighted sums of squares, optionally one sum per replicate weight).
-   Spark computes them with partial (map-side) aggregation, so a hot domain never gathers
-   its rows in one task.
+   weighted sums and weighted sums of squares), and ``replicate_moments`` one weighted sum
+   per domain and replicate weight.  Spark computes them with partial (map-side)
+   aggregation, so a hot domain never gathers its rows in one task.
 2. ``rollup`` re-adds moments at any coarser key (a county total, a state total) and the
    ``finish_*`` functions turn moments into estimates.
 
@@ -170,28 +170,49 @@ class SurveyDesign:
     """A table of sampled rows with their weights, for domain estimates.
 
     ``n`` is fixed when the design is declared: restricting the design to a subpopulation
-    keeps the full design's size, as linearisation requires.
+    keeps the full design's size, as linearisation requires.  ``replicates`` names an array
+    column of replicate weights and ``scale`` their variance scale.
     """
 
     def __init__(self, data: DataFrame, weight: str, replicates: str | None = None,
-                 n_replicates: int = 80, scale: float = 4 / 80):
+                 scale: float = 4 / 80):
         self.data = data
         self.weight = weight
         self.replicates = replicates
-        self.n_replicates = n_replicates
         self.scale = scale
         self.n = data.select(F.count(F.lit(1))).scalar()
 
+    def _domain(self, where: Column | None) -> DataFrame:
+        return self.data if where is None else self.data.filter(where)
+
     def total(self, y: Column, by: Sequence[str], where: Column | None = None) -> DataFrame:
-        df = self.data if where is None else self.data.filter(where)
-        m = moments(df, by, self.weight, y)
+        m = moments(self._domain(where), by, self.weight, y)
         exact = _is_integral(self.data, F.col(self.weight) * y)
         total, se = finish_total(m, self.n, exact)
         return m.select(*by, total.alias("total"), se.alias("se"))
 
     def ratio(self, y: Column, x: Column, by: Sequence[str], where: Column | None = None
               ) -> DataFrame:
-        df = self.data if where is None else self.data.filter(where)
-        m = moments(df, by, self.weight, y, x)
+        m = moments(self._domain(where), by, self.weight, y, x)
         r, se = finish_ratio(m, self.n)
         return m.select(*by, r.alias("ratio"), se.alias("se"))
+
+    def total_replicate(self, y: Column, by: Sequence[str], where: Column | None = None
+                        ) -> DataFrame:
+        """Totals with replicate-weight standard errors."""
+        df = self._domain(where)
+        m = moments(df, by, self.weight, y)
+        se = total_replicate_se(m, replicate_moments(df, by, self.replicates, y), by,
+                                self.scale)
+        total = _strict(F.col("m_valid"), F.col("m_rows"), F.col("m_y").cast("double"))
+        return m.join(se, list(by)).select(*by, total.alias("total"), "se_rep")
+
+    def ratio_replicate(self, y: Column, x: Column, by: Sequence[str],
+                        where: Column | None = None) -> DataFrame:
+        """Ratios with replicate-weight standard errors."""
+        df = self._domain(where)
+        m = moments(df, by, self.weight, y, x)
+        se = ratio_replicate_se(m, replicate_moments(df, by, self.replicates, y, x), by,
+                                self.scale)
+        r = F.when(F.col("m_valid") == F.col("m_rows"), ratio("m_y", "m_x"))
+        return m.join(se, list(by)).select(*by, r.alias("ratio"), "se_rep")

@@ -101,3 +101,18 @@ def test_replicate_ratio_se_is_null_with_an_infinite_replicate(spark):
     m = survey.moments(df, ["d"], "w", F.col("y"), F.col("x"))
     reps = survey.replicate_moments(df, ["d"], "rep", F.col("y"), F.col("x"))
     assert survey.ratio_replicate_se(m, reps, ["d"], 4 / 80).first().se_rep is None
+
+
+def test_design_object(spark):
+    df = spark.createDataFrame([("a", 10, 1, 1, [11, 9]), ("a", 5, 1, 0, [5, 6]),
+                                ("b", 7, 0, 0, [7, 7])],
+                               "d string, w long, y int, x int, rep array<int>")
+    design = survey.SurveyDesign(df, "w", replicates="rep", scale=0.5)
+    t = {r.d: r for r in design.total(F.col("y"), ["d"]).collect()}
+    assert t["a"].total == 15 and t["b"].total == 0
+    tr = {r.d: r for r in design.total_replicate(F.col("y"), ["d"]).collect()}
+    assert tr["a"].se_rep == pytest.approx(math.sqrt(0.5 * (1 + 0)))
+    rr = {r.d: r for r in design.ratio_replicate(F.col("y"), F.col("x"), ["d"]).collect()}
+    assert rr["a"].ratio == 1.5
+    sub = design.total(F.col("y"), ["d"], where=F.col("d") == "a").collect()
+    assert len(sub) == 1 and sub[0].total == 15
