@@ -248,15 +248,19 @@ def doubled_up_flags(persons: DataFrame, national_rent: float = NATIONAL_RENT) -
 # Survey estimates
 # ---------------------------------------------------------------------------------------
 
-def _state_names(county_codes: DataFrame) -> DataFrame:
-    return county_codes.select("statefip", "state_name").dropDuplicates(["statefip"])
+STATE_KEYS = ["year", "race_comb"]
+
+
+def _state_name(county_codes: DataFrame) -> Column:
+    """The state's name from the county lookup (one state per lookup)."""
+    return county_codes.select(F.max("state_name")).scalar()
 
 
 def _county_and_state_rows(m: DataFrame, county_codes: DataFrame, value: str, se: str,
                            finish, state_extra: DataFrame | None = None) -> DataFrame:
     """County rows (identified counties found in the lookup, zero or null values dropped)
-    stacked on state rows (all persons, never dropped), from finest moments keyed by
-    (year, statefip, countyfip, race_comb)."""
+    stacked on state rows (all persons, whatever their county code; never dropped), from
+    finest moments keyed by (year, statefip, countyfip, race_comb)."""
     m = survey.with_design_size(m)
     counties = m.filter(F.col("countyfip") != 0).join(
         county_codes.select("statefip", "countyfip", "county_name"), ["statefip", "countyfip"])
@@ -264,12 +268,11 @@ def _county_and_state_rows(m: DataFrame, county_codes: DataFrame, value: str, se
     county_rows = counties.select(
         "year", F.col("county_name").alias("county"), "race_comb",
         c_val.alias(value), c_se.alias(se)).filter(F.col(value) != 0)
-    state = survey.rollup(m, ["year", "statefip", "race_comb"], carry=("n",))
+    state = survey.rollup(m, STATE_KEYS, carry=("n",))
     if state_extra is not None:
-        state = state.join(state_extra, ["year", "statefip", "race_comb"])
-    state = state.join(_state_names(county_codes), "statefip")
+        state = state.join(state_extra, STATE_KEYS)
     s_val, s_se = finish(state)
-    state_rows = state.select("year", F.col("state_name").alias("county"), "race_comb",
+    state_rows = state.select("year", _state_name(county_codes).alias("county"), "race_comb",
                               s_val.alias(value), s_se.alias(se))
     return county_rows.unionByName(state_rows)
 
@@ -331,11 +334,10 @@ def doubled_up_totals_replicate_se(persons: DataFrame, county_codes: DataFrame,
     y = F.col("doubledup")
     m = _finest_moments(cl, y)
     reps = survey.replicate_moments(cl, FINEST, "repwtp", y)
-    state_keys = ["year", "statefip", "race_comb"]
     county_se = survey.total_replicate_se(m, reps, FINEST, REPLICATE_SCALE)
     state_se = survey.total_replicate_se(
-        survey.rollup(m, state_keys),
-        reps.groupBy(*state_keys, "rep").agg(F.sum("r_y").alias("r_y")), state_keys,
+        survey.rollup(m, STATE_KEYS),
+        reps.groupBy(*STATE_KEYS, "rep").agg(F.sum("r_y").alias("r_y")), STATE_KEYS,
         REPLICATE_SCALE)
     m = m.join(county_se, FINEST)
 
