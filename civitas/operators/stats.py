@@ -93,6 +93,17 @@ def share_of_group(value: Column | str, by: Sequence[str], skip_nulls: bool = Fa
     return ratio(v, total)
 
 
+def concat_values(c: Column | str, sep: str = ", ") -> Column:
+    """Aggregate: the group's non-null values, sorted and joined by ``sep``; ``""`` when
+    there are none.
+
+    For small groups by construction (the labels of one school, the races of one county):
+    the values of a group are gathered in one task.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.array_join(F.array_sort(F.collect_list(c)), sep)
+
+
 def histogram(values: DataFrame, value: str, by: Sequence[str] = (), bins: int = 30) -> DataFrame:
     """Equal-width histogram with edges shared by all groups.
 

@@ -90,3 +90,11 @@ def test_histogram_by_group_shares_edges_and_fills_empty_bins(spark):
     assert sum(r.n for r in rows if r.g == "b") == 1
     lows = {(r.bin, r.lower) for r in rows if r.g == "a"}
     assert lows == {(r.bin, r.lower) for r in rows if r.g == "b"}
+
+
+def test_concat_values_skips_nulls(spark):
+    from civitas.operators.stats import concat_values
+    df = spark.createDataFrame([("a", "Latino"), ("a", None), ("a", "Asian"), ("b", None)],
+                               "g string, v string")
+    got = {r.g: r.s for r in df.groupBy("g").agg(concat_values("v").alias("s")).collect()}
+    assert got == {"a": "Asian, Latino", "b": ""}
