@@ -291,7 +291,7 @@ def totals_and_multipliers(persons: DataFrame, county_codes: DataFrame,
     aggregation of the classified persons: the ratio moments of
     (doubledup, doubledup·student_aged) contain the total moments of doubledup."""
     cl = classify(persons, national_rent)
-    m = _multiplier_moments(cl, ["year", "statefip", "countyfip", "race_comb"])
+    m = _multiplier_moments(cl, FINEST)
 
     def finish(df):
         return survey.finish_total(df, F.col("n"))
