@@ -56,10 +56,12 @@ def geometry_area(geometry: Column | str) -> Column:
 
 
 def n_polygons(geometry: Column | str) -> Column:
+    """Number of polygons of a geometry."""
     return F.size(_col(geometry))
 
 
 def n_holes(geometry: Column | str) -> Column:
+    """Number of hole rings of a geometry."""
     g = _col(geometry)
     return F.aggregate(F.transform(g, lambda poly: F.greatest(F.size(poly) - 1, F.lit(0))),
                        F.lit(0), lambda acc, k: acc + k)
@@ -128,23 +130,28 @@ def rings(geometry: Column | str) -> Column:
 
 
 def shells(geometry: Column | str) -> Column:
+    """The shell ring of every polygon."""
     return F.transform(_col(geometry), lambda poly: poly[0])
 
 
 def any_ring_open(geometry: Column | str) -> Column:
+    """True when a ring's last point differs from its first."""
     return F.exists(rings(geometry), lambda r: (F.size(r) > 0) & ~(
         (r[0]["x"] == F.element_at(r, -1)["x"]) & (r[0]["y"] == F.element_at(r, -1)["y"])))
 
 
 def any_ring_degenerate(geometry: Column | str) -> Column:
+    """True when a ring has fewer than three distinct points or no area."""
     return F.exists(rings(geometry), lambda r: (F.size(F.array_distinct(r)) < 3)
                     | (ring_signed_area(r) == 0))
 
 
 def any_shell_clockwise(geometry: Column | str) -> Column:
+    """True when a shell has negative signed area."""
     return F.exists(shells(geometry), lambda r: ring_signed_area(r) < 0)
 
 
 def any_point_outside(geometry: Column | str, max_abs_x: float, max_abs_y: float) -> Column:
+    """True when a vertex lies outside the given coordinate range."""
     return F.exists(points(geometry), lambda p: (F.abs(p["x"]) > max_abs_x)
                     | (F.abs(p["y"]) > max_abs_y))

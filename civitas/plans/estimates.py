@@ -70,6 +70,7 @@ def student_counts_long(pages: DataFrame, county_codes: DataFrame,
 
 
 def students_long_from_counts(wide: DataFrame, ids: list[str]) -> DataFrame:
+    """Wide student counts to long form over the seven race groups (AAPI from three columns)."""
     aapi_sum = F.aggregate(F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in STUDENT_AAPI]),
                            F.lit(0).cast("long"), lambda acc, v: acc + v)
     aapi = F.when(aapi_sum != 0, aapi_sum)

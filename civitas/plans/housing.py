@@ -133,6 +133,7 @@ def poverty_columns() -> dict[str, Column]:
 
 
 def poor_flag() -> Column:
+    """1 when both adjusted poverty ratios are at most 125 %, 0 when either exceeds it."""
     a, h = F.col("adj_poverty"), F.col("adj_poverty_head")
     return (F.when((a > POOR_LINE) | (h > POOR_LINE), F.lit(0))
             .when((a <= POOR_LINE) & (h <= POOR_LINE), F.lit(1)))
@@ -185,6 +186,7 @@ def race_group() -> Column:
 
 
 def student_aged() -> Column:
+    """1 for ages 5 to 17."""
     return F.col("age").between(5, 17).cast("int")
 
 
@@ -213,12 +215,14 @@ def classify(persons: DataFrame, national_rent: float = NATIONAL_RENT,
 
 def housing_cost_adjustment(persons: DataFrame, national_rent: float = NATIONAL_RENT
                             ) -> DataFrame:
+    """Area rent and housing cost factor per distinct person."""
     rents = area_median_rent(persons)
     p = with_adjustment(distinct_persons(persons), rents, national_rent)
     return p.select("serial", "pernum", "geoid", "amgr", "adjustment")
 
 
 def adjusted_poverty(persons: DataFrame, national_rent: float = NATIONAL_RENT) -> DataFrame:
+    """Adjusted poverty ratios and the low-income flag per distinct person."""
     rents = area_median_rent(persons)
     p = with_adjustment(distinct_persons(persons), rents, national_rent)
     p = p.withColumns(poverty_columns()).withColumn("poor", poor_flag())
@@ -226,6 +230,7 @@ def adjusted_poverty(persons: DataFrame, national_rent: float = NATIONAL_RENT) -
 
 
 def household_relationship_flags(persons: DataFrame) -> DataFrame:
+    """Overcrowding and the seven rule flags per distinct person."""
     p = distinct_persons(persons).withColumns(relationship_flags())
     return p.select("serial", "pernum", "overcrowded", "middle_gen", "relative_rule",
                     "grandchild", "married_child", "non_relative", "single_adult",
@@ -233,6 +238,7 @@ def household_relationship_flags(persons: DataFrame) -> DataFrame:
 
 
 def demographic_recode(persons: DataFrame) -> DataFrame:
+    """Race group and school-age flag per distinct person."""
     return distinct_persons(persons).select(
         "serial", "pernum", race_group().alias("race_comb"), student_aged().alias("student_aged"))
 

@@ -194,6 +194,7 @@ def _race_total() -> Column:
 
 
 def homeless_share_by_county(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Latino share of homeless students per county page and year."""
     c = _county_rows(homeless_counts_from_pages(pages, county_codes))
     total = _race_total()
     share = F.when(total != 0, ratio(F.col("hispanic_or_latino"), total))
@@ -203,6 +204,7 @@ def homeless_share_by_county(pages: DataFrame, county_codes: DataFrame) -> DataF
 
 
 def homeless_share_by_year(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Statewide Latino percentage of homeless students, pooled over county rows."""
     c = _county_rows(homeless_counts_from_pages(pages, county_codes))
     agg = c.groupBy("year").agg(sum_or_zero("hispanic_or_latino").alias("latino"),
                                 sum_or_zero(_race_total()).alias("total"))
@@ -212,6 +214,7 @@ def homeless_share_by_year(pages: DataFrame, county_codes: DataFrame) -> DataFra
 
 
 def homeless_count_index(pages: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Homeless students per county relative to the county's earliest year."""
     c = _county_rows(homeless_counts_from_pages(pages, county_codes)).withColumn(
         "total", _race_total())
     w = Window.partitionBy("cds")

@@ -53,6 +53,7 @@ def code_label(code: Column | str, labels: dict[int, str]) -> Column:
 # ---------------------------------------------------------------------------------------
 
 def distinct_enrollment(enrollment: DataFrame) -> DataFrame:
+    """One row per (year, school, ethnic code, gender); repeats are identical copies."""
     return enrollment.dropDuplicates(ENROLLMENT_KEYS)
 
 
@@ -86,6 +87,7 @@ def enrollment_panel(enrollment: DataFrame, county_codes: DataFrame) -> DataFram
 
 
 def enrollment_panel_with_number(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Distinct enrollment rows with the resolved county number and ethnic label."""
     e = distinct_enrollment(enrollment)
     names = county_resolution(enrollment, county_codes)
     e = e.join(names, e["county"].eqNullSafe(names["raw_county"]), "left")
@@ -127,11 +129,13 @@ def _label_frequency(labels: DataFrame, by: list[str]) -> DataFrame:
 
 def school_majority_frequency(enrollment: DataFrame, academic_year: str = MAJORITY_YEAR
                               ) -> DataFrame:
+    """Share of schools carrying each majority label in one year."""
     return _label_frequency(school_majority_label(enrollment, academic_year), []).select(
         "major", "n_schools", "share")
 
 
 def school_majority_by_year(enrollment: DataFrame) -> DataFrame:
+    """Share of schools carrying each majority label, per year."""
     labels = _majority(school_ethnic_shares(enrollment, None))
     return _label_frequency(labels, ["academic_year"]).select(
         "academic_year", "major", "n_schools", "share")
@@ -154,6 +158,7 @@ def school_share_histogram(enrollment: DataFrame, academic_year: str = MAJORITY_
 
 
 def enrollment_by_grade(enrollment: DataFrame) -> DataFrame:
+    """Enrollment per year and grade column, without the ungraded counts."""
     e = distinct_enrollment(enrollment)
     grades = [g for g in GRADE_COLUMNS if not g.startswith("ungr")]
     sums = e.groupBy(F.substring("academic_year", 1, 4).alias("year")).agg(
@@ -164,6 +169,7 @@ def enrollment_by_grade(enrollment: DataFrame) -> DataFrame:
 
 
 def enrollment_by_race(enrollment: DataFrame) -> DataFrame:
+    """Enrollment per year and ethnic label (unlabelled codes form one group)."""
     e = distinct_enrollment(enrollment)
     return e.groupBy(F.substring("academic_year", 1, 4).alias("year"),
                      code_label("ethnic", PANEL_ETHNIC_LABELS).alias("ethnic_label")).agg(
@@ -211,10 +217,12 @@ def _county_latino_share(enrollment: DataFrame, county_codes: DataFrame) -> Data
 
 
 def county_group_share(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Latino share of enrollment per resolved county and year."""
     return _county_latino_share(enrollment, county_codes)
 
 
 def county_index_with_share(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Unfiltered county enrollment index joined with the Latino share."""
     idx = _county_index(enrollment, county_codes).filter(F.col("county").isNotNull())
     share = _county_latino_share(enrollment, county_codes)
     return idx.join(share, ["year", "county"]).select("year", "county", "count", "prop",
@@ -268,12 +276,14 @@ def _pooled_rate(df: DataFrame, by: list[str], extra: list[Column] = ()) -> Data
 
 
 def absenteeism_by_race(absenteeism: DataFrame) -> DataFrame:
+    """Pooled chronic absenteeism rate per year and race category."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category").isin(RACE_CATEGORIES))
     return _pooled_rate(p, ["academic_year", "reporting_category"]).select(
         "academic_year", "reporting_category", "chronic", "eligible", "rate")
 
 
 def absenteeism_by_grade(absenteeism: DataFrame) -> DataFrame:
+    """Pooled chronic absenteeism rate per year and grade band, with a date."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category").isin(GRADE_BANDS))
     r = _pooled_rate(p, ["academic_year", "reporting_category"])
     return r.select("academic_year", year_start_date("academic_year").alias("year_date"),
@@ -281,12 +291,14 @@ def absenteeism_by_grade(absenteeism: DataFrame) -> DataFrame:
 
 
 def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
+    """Pooled all-students chronic absenteeism rate per county name and year."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category") == ALL_STUDENTS)
     return _pooled_rate(p, ["academic_year", "county_name"]).select(
         "academic_year", "county_name", "chronic", "eligible", "rate")
 
 
 def absenteeism_by_district(absenteeism: DataFrame) -> DataFrame:
+    """Pooled all-students chronic absenteeism rate per district and year."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category") == ALL_STUDENTS)
     p = p.withColumn("cd_code", F.concat(padded("county_code", 2), padded("district_code", 5)))
     r = _pooled_rate(p, ["academic_year", "cd_code"],
@@ -297,6 +309,7 @@ def absenteeism_by_district(absenteeism: DataFrame) -> DataFrame:
 
 def school_absence_rate_histogram(absenteeism: DataFrame,
                                   academic_year: str = ABSENCE_HISTOGRAM_YEAR) -> DataFrame:
+    """30-bin histogram of school chronic absenteeism rates in one year."""
     p = absenteeism_panel(absenteeism.filter(F.col("academic_year") == academic_year))
     p = p.filter((F.col("reporting_category") == ALL_STUDENTS) & F.col("chronic").isNotNull()
                  & (F.col("eligible") > 0))
@@ -305,6 +318,7 @@ def school_absence_rate_histogram(absenteeism: DataFrame,
 
 def school_absence_by_majority_label(enrollment: DataFrame, absenteeism: DataFrame,
                                      academic_year: str = ABSENCE_LABEL_YEAR) -> DataFrame:
+    """Pooled absenteeism of schools grouped by majority label, one year."""
     labels = school_majority_label(enrollment, academic_year)
     p = absenteeism_panel(absenteeism.filter(F.col("academic_year") == academic_year)).filter(
         F.col("reporting_category") == ALL_STUDENTS)
@@ -316,6 +330,7 @@ def school_absence_by_majority_label(enrollment: DataFrame, absenteeism: DataFra
 
 
 def absenteeism_quality_check(absenteeism: DataFrame) -> DataFrame:
+    """Stored and repeated rows, suppressed, impossible and GRK rows per year."""
     stored = absenteeism.groupBy("academic_year").agg(F.count(F.lit(1)).alias("n_rows"))
     d = absenteeism.dropDuplicates(ABSENTEEISM_KEYS)
     c, e = F.col("chronic_absenteeism_count"), F.col("eligible_cumulative_enrollment")

@@ -45,4 +45,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")

@@ -78,6 +78,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Parquet path of an input table under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

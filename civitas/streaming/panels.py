@@ -71,6 +71,7 @@ def absenteeism_panel_stream(spark: SparkSession, landing: str, output: str, che
 
 
 def read_absenteeism_panel(spark: SparkSession, output: str) -> DataFrame:
+    """The panel rows written by the absenteeism stream."""
     return spark.read.parquet(output).select(*PANEL_COLUMNS)
 
 
@@ -165,6 +166,7 @@ def _table_glob(root: str, name: str) -> str:
 
 
 def absenteeism_panel_from_table(spark: SparkSession, root: str) -> DataFrame:
+    """Run the absenteeism stream over a stored table in a fresh run folder."""
     run = run_folder(spark, "absenteeism_panel")
     run_available(absenteeism_panel_stream, spark, _table_glob(root, "absenteeism"),
                   f"{run}/out", f"{run}/checkpoint")
@@ -172,6 +174,7 @@ def absenteeism_panel_from_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrollment_totals_from_table(spark: SparkSession, root: str) -> DataFrame:
+    """Run the enrollment stream over a stored table in a fresh run folder."""
     run = run_folder(spark, "enrollment_panel")
     run_available(enrollment_panel_stream, spark, _table_glob(root, "enrollment"),
                   f"{run}/out", f"{run}/checkpoint")
@@ -179,6 +182,7 @@ def enrollment_totals_from_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_pages_from_table(spark: SparkSession, root: str) -> DataFrame:
+    """Run the page stream over a stored table in a fresh run folder."""
     run = run_folder(spark, "report_pages")
     run_available(report_pages_stream, spark, _table_glob(root, "report_pages"),
                   f"{run}/out", f"{run}/checkpoint")
