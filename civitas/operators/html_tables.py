@@ -147,11 +147,25 @@ def cell_text(cells: Column, row_index: Column, col_index: int) -> Column:
     return F.try_element_at(hit, F.lit(1))["text"]
 
 
-def row_with_label(cells: Column, label: str, label_col: int = 1) -> Column:
-    """Row index of the first row whose cell in ``label_col`` has text ``label``."""
-    hit = F.filter(cells, lambda c: (c["col_index"] == F.lit(label_col))
-                   & (c["text"] == F.lit(label)))
-    return F.try_element_at(hit, F.lit(1))["row_index"]
+def column_cells(cells: Column, col_index: int) -> Column:
+    """Cells of one column (1-based), in document order."""
+    return F.filter(cells, lambda c: c["col_index"] == F.lit(col_index))
+
+
+def column_by_row(cells: Column, col_index: int) -> Column:
+    """Map from row index to the text of that row's cell in one column (a table has one
+    cell per row and column)."""
+    return F.map_from_entries(F.transform(column_cells(cells, col_index),
+                                          lambda c: F.struct(c["row_index"], c["text"])))
+
+
+def lookup_by_label(labels: Column, rows: Column, values: Column, label: str) -> Column:
+    """Value of the first row whose label is ``label``: ``labels`` and ``rows`` are the
+    label texts and their row indexes (parallel arrays), ``values`` a map from row index to
+    text.  Each lookup is one pass over the labels, not a nested scan of the cells."""
+    pos = F.array_position(labels, F.lit(label))
+    row = F.when(pos > 0, F.element_at(rows, pos.cast("int")))
+    return F.try_element_at(values, row)
 
 
 def data_rows(cells: Column) -> Column:

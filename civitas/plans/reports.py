@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from civitas.functions.expressions import ratio, row_sum, sum_or_zero
 from civitas.functions.text import parse_count
-from civitas.operators.html_tables import (cell_text, cells_frame, data_rows, first_data_cell,
-                                           html_tables, row_with_label, spread_over_cores,
+from civitas.operators.html_tables import (cell_text, cells_frame, column_by_row,
+                                           column_cells, data_rows, first_data_cell,
+                                           html_tables, lookup_by_label, spread_over_cores,
                                            table_cells)
 
 RACE_TABLE = "grdEnrByDwelling"
@@ -90,9 +91,16 @@ def homeless_counts_with_source(pages: DataFrame, county_codes: DataFrame) -> Da
     chosen = latest_usable(parsed_pages(pages.filter(F.col("level").isin("county", "state"))),
                            keys=("cds", "year"))
     cells = F.col("race_cells")
-    counts = {col: parse_count(cell_text(cells, row_with_label(cells, label), 3))
+    # Label texts, their rows and the column-3 text by row, computed once per page.
+    staged = chosen.select(
+        "cds", "year", _place_name(county_codes).alias("county"), "page_id", "fetched_at",
+        F.transform(column_cells(cells, 1), lambda c: c["text"]).alias("_labels"),
+        F.transform(column_cells(cells, 1), lambda c: c["row_index"]).alias("_rows"),
+        column_by_row(cells, 3).alias("_counts"))
+    counts = {col: parse_count(lookup_by_label(F.col("_labels"), F.col("_rows"),
+                                               F.col("_counts"), label))
               for label, col in RACE_LABELS}
-    return chosen.select("cds", "year", _place_name(county_codes).alias("county"),
+    return staged.select("cds", "year", "county",
                          *[counts[c].alias(c) for c in RACE_COLUMNS], "page_id", "fetched_at")
 
 

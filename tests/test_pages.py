@@ -116,3 +116,36 @@ def test_page_without_data_rows_still_reports(spark):
     assert all(r.students == 0 and r.share is None and r.n_suppressed == 0 for r in shares)
     rate = reports.school_homeless_rate(pages).collect()
     assert [(r.enrollment, r.homeless, r.n_suppressed, r.rate) for r in rate] == [(0, 0, 0, None)]
+
+
+def test_counts_match_brute_force_on_odd_tables(spark):
+    root = scale_dir("odd")
+    pages = read_table(spark, root, "report_pages")
+    codes = read_table(spark, root, "county_codes")
+    state = codes.agg({"state_name": "max"}).first()[0]
+    best = {}
+    for r in pages.collect():
+        if r.level not in ("county", "state") or r.http_status != 200 or r.html is None:
+            continue
+        cells = _regex_cells(r.html)
+        race = [c for c in cells if c[0] == "grdEnrByDwelling"]
+        place = [c for c in cells if c[0] == "grdEnrByDwellingTotals" and not c[3]]
+        if not any(c[0] == "grdEnrByDwelling" for c in cells) and 'id="grdEnrByDwelling"' not in r.html:
+            continue
+        if not place:
+            continue
+        key = (r.cds, r.year)
+        if key not in best or (r.fetched_at, r.page_id) > best[key][0]:
+            best[key] = ((r.fetched_at, r.page_id), race, place[0][4])
+    expected = {}
+    for (cds, year), (_, race, place) in best.items():
+        row = []
+        for label, _ in reports.RACE_LABELS:
+            rows = [c[1] for c in race if c[2] == 1 and c[4] == label]
+            text = next((c[4] for c in race if rows and c[1] == rows[0] and c[2] == 3), None)
+            t = None if text is None else text.replace(",", "").strip()
+            row.append(int(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+", t) else None)
+        expected[(cds, year)] = (state if cds == "00" else place, *row)
+    got = {(r.cds, r.year): tuple(r)[2:]
+           for r in reports.homeless_counts_from_pages(pages, codes).collect()}
+    assert got == expected
