@@ -37,16 +37,18 @@ def strip_suffix(c: Column | str, suffix: Column) -> Column:
                   c.substr(F.lit(1), F.length(c) - F.length(suffix))).otherwise(c)
 
 
-@F.pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form (composed characters), null-preserving.
-
-    Spark has no built-in Unicode normalisation, so this runs in Python; callers apply it to
-    the distinct values of a column, never to every row of a large table.
-    """
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
+# Column function: Unicode NFC form (composed characters), null-preserving.  Spark has no
+# built-in Unicode normalisation, so this runs in Python; callers apply it to the distinct
+# values of a column, never to every row of a large table.  Declared non-deterministic (the
+# function is pure) so the optimizer evaluates it once instead of copying it into inferred
+# join-key filters.
+nfc = F.pandas_udf(_nfc_batch, T.StringType()).asNondeterministic()
+
+
 def clean_name(c: Column | str) -> Column:
     """The join form of a place name: outer white space trimmed, then NFC (case kept)."""
     return nfc(trim_space(c))

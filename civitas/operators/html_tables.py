@@ -106,9 +106,7 @@ def parse_html_tables(html: str | None) -> dict | None:
     return parser.finish()
 
 
-@F.pandas_udf(PARSED)
-def html_tables(html: pd.Series) -> pd.DataFrame:
-    """Column function: the parsed tables of each page (``table_ids`` and ``cells``)."""
+def _parse_batch(html: pd.Series) -> pd.DataFrame:
     parsed = [parse_html_tables(h) if isinstance(h, str) else None for h in html]
     return pd.DataFrame({
         "table_ids": [p["table_ids"] if p else None for p in parsed],
@@ -116,6 +114,13 @@ def html_tables(html: pd.Series) -> pd.DataFrame:
     })
 
 
+# Column function: the parsed tables of each page (``table_ids`` and ``cells``).  The parse
+# is pure; it is declared non-deterministic so that the optimizer evaluates it exactly once
+# per page instead of copying it below a repartition to evaluate a filter inferred from its
+# output, which would parse every page twice.
+html_tables = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+
+
 def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster's cores before a CPU-bound Python stage when the input
     has fewer partitions than cores (a small table stored as one row group reads as one
