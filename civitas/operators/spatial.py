@@ -217,11 +217,11 @@ def pair_overlap(axs, ays, bxs, bys) -> tuple[bool, float]:
 
     Regions are closed: touching counts as intersecting, with zero overlap area.
     """
-    all_x = [v for poly in axs for ring in poly for v in ring]
-    all_y = [v for poly in ays for ring in poly for v in ring]
-    if not all_x:
+    mins_x = [np.min(ring) for poly in axs for ring in poly if len(ring)]
+    mins_y = [np.min(ring) for poly in ays for ring in poly if len(ring)]
+    if not mins_x:
         return False, 0.0
-    ox, oy = float(min(all_x)), float(min(all_y))
+    ox, oy = float(min(mins_x)), float(min(mins_y))
     ra, rb = _rings(axs, ays, ox, oy), _rings(bxs, bys, ox, oy)
     a_p, a_q = _edges(ra)
     b_p, b_q = _edges(rb)
