@@ -149,3 +149,12 @@ def test_counts_match_brute_force_on_odd_tables(spark):
     got = {(r.cds, r.year): tuple(r)[2:]
            for r in reports.homeless_counts_from_pages(pages, codes).collect()}
     assert got == expected
+
+
+def test_spreading_only_applies_to_inputs_with_few_partitions(spark):
+    from civitas.operators.html_tables import spread_over_cores
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_over_cores(one, "id").rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_over_cores(many, "id").rdd.getNumPartitions() == cores * 2
