@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts from
 # runtime sizes, UTC keeps timestamps stable, and Arrow carries pandas UDF batches.
@@ -33,17 +35,35 @@ def build_session(master: str | None = None, app_name: str = "civitas",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, streaming state and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder); jobs
-    that cut lineage or keep streaming state need it and fail loudly when it is missing.
+    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder).
+    Where neither is set, a folder below the warehouse is used: every executor of a cluster
+    can write there, unless the warehouse is a local path, which only a local session accepts.
     """
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set and the warehouse is a local path; point "
+                "spark.checkpoint.dir at a folder shared by the cluster")
+        folder = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new, not yet created folder for ``name`` that all executors can read and write."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: cuts the lineage, and a lost
+    executor costs a reread instead of a recomputation."""
+    spark = df.sparkSession
+    path = shared_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
