@@ -63,7 +63,7 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    min_similarity: float = 0.8, max_distance: int = 5,
+                    min_similarity: float = 0.8, max_distance: int = 7,
                     min_words: int = 5) -> DataFrame:
     """The lines to drop: document id, ``line`` number from 0, and the occurrence that stays
     (``kept_doc``, ``kept_line``), the first of its group by document id and line.
