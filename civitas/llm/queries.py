@@ -66,7 +66,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The training mix of all sources: one row per drawn copy of a document."""
-    return source_mixing.mix_sources(read(spark, root, "documents")).select(
+    words = F.coalesce(source_mixing.word_count(F.col("text")), F.lit(1)).alias("words")
+    docs = read(spark, root, "documents").select("doc_id", "source", words)
+    return source_mixing.mix_sources(docs, tokens=F.col("words")).select(
         "doc_id", "source", "pass", "place")
 
 

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitas.session import stored
+
 BLOCK_DOCS = 1000
 # Exponents tried per cut and cuts made: the interval shrinks by CUTS each time.
 CUTS, ROUNDS = 32, 5
@@ -89,7 +91,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     measure = F.coalesce(word_count(F.col(text_col)), F.lit(1)) if tokens is None else tokens
     rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"),
                        measure.cast("long").alias("n"), F.col(id_col).alias("id"))
-    totals = source_totals(docs, source_col, measure)
+    totals = stored(source_totals(docs, source_col, measure), "source-totals")
     exponent = fit_exponent(totals, max_repeats, target_entropy)
     # Tokens a source gets per unit of weight; the largest need of any source covers all of them.
     power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
