@@ -39,8 +39,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its repeated 400-byte strings, as counts and hash."""
-    return repeated_passages.remove_repeats(read(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return repeated_passages.remove_repeats(
+        read(spark, root, "documents"), output=lambda data: F.sha2(data, 256)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.col("kept").alias("kept_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

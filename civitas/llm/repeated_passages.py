@@ -11,11 +11,11 @@ it worked out anew.  The match lengths stream out column by column and mark the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.text import mix, text_slices
@@ -26,7 +26,7 @@ SEED = 128
 # Characters of passages indexed at once.
 BLOCK_BYTES = 4_000_000
 # Seeds with more occurrences are spread over tasks by the strings around them.
-FREQUENT = 2_000
+FREQUENT = 50_000
 _BASE = 0x9E3779B97F4A7C15
 _PAD = 256
 
@@ -124,20 +124,20 @@ def runs(flags: np.ndarray, start: int) -> list[dict]:
 
 def aligned(passages: list[bytes], before: np.ndarray, lead: int, width: int) -> np.ndarray:
     """Passages as rows of symbols whose seeds start at column ``lead``."""
-    rows = np.full((len(passages), width), _PAD, np.int64)
+    rows = np.full((len(passages), width), _PAD, np.int16)
     for row, passage, b in zip(rows, passages, before):
         row[lead - b:lead - b + len(passage)] = np.frombuffer(passage, np.uint8)
     return rows
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      length: int = LENGTH, seed: int = SEED,
-                      frequent: int = FREQUENT) -> DataFrame:
-    """Where strings that occur more than once start: per document (``row`` key) an array ``found``
-    of ``first`` and ``last`` start bytes.
+def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       length: int = LENGTH, seed: int = SEED,
+                       frequent: int = FREQUENT) -> DataFrame:
+    """The texts in which a string starts that occurs more than once: their ``row`` key, ``data``
+    bytes, and an array ``found`` of ``first`` and ``last`` start bytes.
 
     ``length`` is in UTF-8 bytes.  Strings may overlap and may repeat within one document, and never
-    cross documents.  Documents without a repeated string have no row.
+    cross documents.
     """
     lead = length - seed
     width, columns = lead + length, lead + 1
@@ -167,9 +167,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     "frequent": [s["frequent"] for s in found], "before": before,
                     "passage": [data[s - b:s + length] for s, b in zip(starts, before)]})
 
-    passages = stored(rows.join(chosen, "row").mapInPandas(
+    # The passages are cut from these texts twice, for the index and for the way back from it.
+    texts = stored(rows.join(chosen.hint("merge"), "row"), "texts-with-seeds")
+    passages = texts.mapInPandas(
         cut, "row long, start long, seed long, frequent boolean, before int, passage binary"
-    ).withColumn("content", F.xxhash64("before", "passage")), "passages")
+    ).withColumn("content", F.xxhash64("before", "passage"))
     merged = passages.groupBy("seed", "frequent", "before", "passage", "content").agg(
         F.count(F.lit(1)).alias("copies"))
 
@@ -207,11 +209,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     marks = merged.filter("not frequent").repartition("seed").sortWithinPartitions(
         "seed").mapInPandas(index, _MARKS)
     places = marks.union(_frequent_marks(merged.filter("frequent"), length, lead))
-    return passages.select("row", "start", "seed", "content").join(
+    places = stored(places, "repeated-strings")
+    found = passages.select("row", "start", "seed", "content").join(
         places, ["seed", "content"]).select("row", F.explode(F.transform("found", lambda r: F.struct(
             (r["first"] + F.col("start")).alias("first"),
             (r["last"] + F.col("start")).alias("last")))).alias("r")).groupBy("row").agg(
         F.collect_set("r").alias("found"))
+    return texts.select("row", "data").join(found, "row")
 
 
 _MARKS = "seed long, content long, found array<struct<first int, last int>>"
@@ -251,7 +255,7 @@ def _frequent_marks(merged: DataFrame, length: int, lead: int) -> DataFrame:
             "found"))
 
 
-def _row_key(id_col: str, text_col: str):
+def _row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.coalesce(text_col, F.lit("")))
 
 
@@ -266,31 +270,41 @@ def covered(found: list, size: int, length: int) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH, **options) -> DataFrame:
+                   length: int = LENGTH, output: Callable[[Column], Column] = lambda data: data,
+                   **options) -> DataFrame:
     """One row per document with what is left when every repeated string of ``length`` bytes is
     removed: ``n_bytes`` of the text, ``n_removed``, ``n_spans`` (maximal removed runs), their
     ``spans`` and ``kept``, the remaining bytes.
 
-    Every occurrence goes, the first too.  A null text counts as empty.  Rows that repeat both id
-    and text are one document: each is reported, and they don't make each other's text repeated.
-    An empty table gives an empty result; other columns are ignored.
+    Every occurrence goes, the first too.  ``output`` is applied to the remaining bytes where they
+    are made; a hash, for instance, then moves instead of the text.
+
+    A null text counts as empty.  Rows that repeat both id and text are one document: each is
+    reported, and they don't make each other's text repeated.  An empty table gives an empty
+    result; other columns are ignored.
     """
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for data, found in zip(pdf["data"], pdf["found"]):
-                spans = covered(found if found is not None else [], len(data), length)
+            for row, data, found in zip(pdf["row"], pdf["data"], pdf["found"]):
+                spans = covered(found, len(data), length)
                 edges = [0, *spans.ravel().tolist(), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((len(data), len(data) - len(kept), len(spans),
-                            [{"start": int(a), "end": int(b)} for a, b in spans], kept))
-            yield pd.concat([pdf[["id"]].reset_index(drop=True), pd.DataFrame(
-                out, columns=["n_bytes", "n_removed", "n_spans", "spans", "kept"])], axis=1)
-
-    found = repeated_passages(docs, id_col, text_col, length, **options)
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row"), F.encode(
-        F.coalesce(text_col, F.lit("")), "UTF-8").alias("data")).join(found, "row", "left").drop(
-        "row").mapInPandas(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, "
-                                   "spans array<struct<start long, end long>>, kept binary"
-                           ).withColumnRenamed("id", id_col)
+                left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((row, len(data) - len(left), len(spans),
+                            [{"start": int(a), "end": int(b)} for a, b in spans], left))
+            yield pd.DataFrame(out, columns=["row", "n_removed", "n_spans", "spans", "left"])
+
+    spans = "array<struct<start long, end long>>"
+    # Rows that repeat a document find the same result.
+    changed = texts_with_repeats(docs, id_col, text_col, length, **options).mapInPandas(
+        remove, f"row long, n_removed long, n_spans long, spans {spans}, left binary").select(
+        "row", "n_removed", "n_spans", "spans", output(F.col("left")).alias("left")
+    ).dropDuplicates(["row"])
+    data = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
+    return docs.select(F.col(id_col), _row_key(id_col, text_col).alias("row"), F.octet_length(
+        data).cast("long").alias("n_bytes"), output(data).alias("whole")).join(
+        changed, "row", "left").select(
+        id_col, "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("spans", F.array().cast(spans)).alias("spans"),
+        F.when(F.col("n_removed").isNull(), F.col("whole")).otherwise(F.col("left")).alias("kept"))
