@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from civitas.session import stored
 
+# Nodes of a bucket that are compared one by one.
+SMALL = 20
+
 
 def components(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every node of the links (``a``, ``b``); the root is the smallest
@@ -46,24 +49,40 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
 
     ``members`` holds (``bucket``, ``node``) rows; ``verify`` gets pairs (``a``, ``b``) and returns
     the true ones.  First every node is compared with the smallest node of its buckets, which joins
-    nearly all of a large group by one pair per node.  Then only nodes of a bucket
-    that are still in different components are compared, so no link is lost and no large group is
-    expanded into its pairs.
+    nearly all of a group by few pairs per node.  After that only nodes in different
+    components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones each
+    node with further leaders, a new one per round, until a round finds no link.
     """
-    firsts = members.groupBy("bucket").agg(
-        F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    shared = stored(members.join(firsts.select("bucket", "first"), "bucket"), "buckets")
-    found = stored(verify(shared.filter("node <> first").select(
-        F.col("node").alias("a"), F.col("first").alias("b")).distinct()), "pairs")
+    sizes = members.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = stored(members.join(sizes, "bucket"), "buckets")
+    found = stored(verify(shared.filter("node <> leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs")
     groups = components(found)
-    grouped = shared.join(groups, "node", "left").select(
-        "bucket", "node", "first", F.coalesce("root", "node").alias("root"))
-    of_first = groups.select(F.col("node").alias("first"), F.col("root").alias("first_root"))
-    grouped = stored(grouped.join(of_first, "first", "left").withColumn(
-        "apart", F.col("root") != F.coalesce("first_root", "first")).drop("first_root"), "buckets")
-    apart = grouped.filter("apart").select(
-        "bucket", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    rest = grouped.filter("node <> first").join(apart, "bucket").filter(
-        (F.col("root") != F.col("a_root")) & (~F.col("apart") | (F.col("node") < F.col("a"))))
-    more = verify(rest.select("a", F.col("node").alias("b")).distinct())
-    return components(found.union(stored(more, "pairs")))
+
+    def rooted(rows: DataFrame, node: str, root: str) -> DataFrame:
+        known = groups.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+        return rows.join(known, F.col(node) == F.col("_node"), "left").withColumn(
+            root, F.coalesce("_root", node)).drop("_node", "_root")
+
+    few = rooted(shared.filter(F.col("n").between(3, SMALL)), "node", "root")
+    pairs = few.select("bucket", F.col("node").alias("a"), F.col("root").alias("a_root")).join(
+        few.filter("node <> leader"), "bucket").filter(
+        (F.col("a") > F.col("node")) & (F.col("a_root") != F.col("root")))
+    found = found.union(stored(verify(pairs.select("a", F.col("node").alias("b")).distinct()),
+                               "pairs"))
+    groups = components(found)
+    many = shared.filter(F.col("n") > SMALL).select("bucket", "node")
+    turn = 0
+    while True:
+        turn += 1
+        leaders = many.groupBy("bucket").agg(F.min(F.struct(
+            F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("leader"))
+        apart = rooted(rooted(many.join(leaders, "bucket").select("node", "leader").distinct(),
+                              "node", "root"), "leader", "leader_root").filter("root <> leader_root")
+        more = stored(verify(apart.select(F.col("node").alias("a"), F.col("leader").alias("b"))),
+                      "pairs")
+        if more.isEmpty():
+            return groups
+        found = found.union(more)
+        groups = components(found)

@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = stored(pairs, "document-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         texts = stored(docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias(
-            "text")).join(wanted, "node").dropDuplicates(["node"]), "document-texts")
+            "text")).join(wanted.hint("merge"), "node").dropDuplicates(["node"]), "document-texts")
         return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
             similar("x", "y") >= min_similarity).select("a", "b")
 
