@@ -21,6 +21,8 @@ CELL = T.StructType([
     T.StructField("col_index", T.IntegerType()),
     T.StructField("is_header", T.BooleanType()),
     T.StructField("text", T.StringType()),
+    # True in tables whose id an earlier table of the page has.
+    T.StructField("id_repeated", T.BooleanType()),
 ])
 
 PARSED = T.StructType([
@@ -51,14 +53,21 @@ class _TableCells(HTMLParser):
                 self.cells.append({
                     "table_id": table["id"], "row_index": cell["row"],
                     "col_index": cell["col"], "is_header": cell["header"],
-                    "text": "".join(cell["parts"]).strip()})
+                    "text": "".join(cell["parts"]).strip(),
+                    "id_repeated": table["id_repeated"]})
+
+    def parse_marked_section(self, i, report=1):
+        """Skip any ``<![...]>`` section to its closing bracket, as browsers do."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
             tid = dict(attrs).get("id")
+            repeated = tid in self.table_ids
             if tid is not None:
                 self.table_ids.append(tid)
-            self.tables.append({"id": tid, "row": -1, "col": 0})
+            self.tables.append({"id": tid, "id_repeated": repeated, "row": -1, "col": 0})
         elif not self.tables:
             return
         elif tag == "tr":
@@ -121,27 +130,14 @@ def _parse_batch(html: pd.Series) -> pd.DataFrame:
 html_tables = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
 
 
-def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster's cores before a CPU-bound Python stage when the input
-    has fewer partitions than cores (a small table stored as one row group reads as one
-    task).  Rows are hashed on ``keys`` (deterministic, so a lost task recomputes the same
-    split).  Large inputs already arrive in many splits and are left as they are."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def table_cells(cells: Column, table_id: str) -> Column:
-    """Cells of one table."""
-    return F.filter(cells, lambda c: c["table_id"] == F.lit(table_id))
+    """Cells of one table, the first of the page with this id."""
+    return F.filter(cells, lambda c: (c["table_id"] == F.lit(table_id)) & ~c["id_repeated"])
 
 
 def first_data_cell(cells: Column, table_id: str) -> Column:
     """Text of the first non-header cell of a table in document order, or null."""
-    data = F.filter(cells, lambda c: (c["table_id"] == F.lit(table_id)) & ~c["is_header"])
+    data = F.filter(table_cells(cells, table_id), lambda c: ~c["is_header"])
     return F.try_element_at(data, F.lit(1))["text"]
 
 
@@ -182,6 +178,6 @@ def data_rows(cells: Column) -> Column:
 def cells_frame(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per cell of every identified table: page id, table_id, row_index, col_index,
     is_header, text."""
-    parsed = spread_over_cores(pages.filter(F.col(html_col).isNotNull()), id_col).select(
+    parsed = pages.filter(F.col(html_col).isNotNull()).select(
         id_col, html_tables(F.col(html_col)).alias("_t"))
-    return parsed.select(id_col, F.inline("_t.cells"))
+    return parsed.select(id_col, F.inline("_t.cells")).drop("id_repeated")

@@ -137,5 +137,11 @@ def histogram(values: DataFrame, value: str, by: Sequence[str] = (), bins: int =
         *by, "bin",
         F.when(lo == hi, lo).otherwise(lo + (F.col("bin") - 0.5) * width).alias("lower"),
         F.when(lo == hi, hi).otherwise(lo + (F.col("bin") + 0.5) * width).alias("upper"))
-    out = edges.join(counts, [*by, "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    # Null-safe on the groups: a null group keeps its counts.
+    same = F.col("bin") == F.col("_bin")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    counted = counts.select(*[F.col(c).alias(f"_of_{c}") for c in by],
+                            F.col("bin").alias("_bin"), "n")
+    out = edges.join(counted, same, "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return out.select(*by, "bin", "lower", "upper", F.col("n").cast("long").alias("n"))

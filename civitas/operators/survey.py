@@ -99,6 +99,12 @@ def _strict(m_valid: Column, m_rows: Column, value: Column) -> Column:
     return F.when(m_valid == m_rows, value)
 
 
+def _root(variance: Column) -> Column:
+    """Standard error of a variance, rounding noise below zero taken as zero; null stays null, as
+    for a design of one person."""
+    return F.when(variance.isNotNull(), F.sqrt(F.greatest(variance, F.lit(0.0))))
+
+
 def finish_total(m: DataFrame, n: Column, exact: bool = True) -> tuple[Column, Column]:
     """Columns (total, se) from total moments and the design size ``n``.
 
@@ -111,9 +117,9 @@ def finish_total(m: DataFrame, n: Column, exact: bool = True) -> tuple[Column, C
         num = (n.cast(dec) * tt.cast(dec) - t.cast(dec) * t.cast(dec)).cast("double")
     else:
         num = n.cast("double") * tt.cast("double") - t.cast("double") * t.cast("double")
-    var = num / (n.cast("double") - 1)
+    var = num / F.nullif(n.cast("double") - 1, F.lit(0.0))
     total = _strict(F.col("m_valid"), F.col("m_rows"), t.cast("double"))
-    se = _strict(F.col("m_valid"), F.col("m_rows"), F.sqrt(F.greatest(var, F.lit(0.0))))
+    se = _strict(F.col("m_valid"), F.col("m_rows"), _root(var))
     return total, se
 
 
@@ -126,8 +132,8 @@ def finish_ratio(m: DataFrame, n: Column) -> tuple[Column, Column]:
     r = ratio(y, x)
     a, b, c = (F.col(k).cast("double") for k in ("m_yy", "m_xy", "m_xx"))
     nd = n.cast("double")
-    var = nd / (nd - 1) * (a - 2 * r * b + r * r * c) / (x * x)
-    se = F.when(x != 0, F.sqrt(F.greatest(no_nan(var), F.lit(0.0))))
+    var = nd / F.nullif(nd - 1, F.lit(0.0)) * (a - 2 * r * b + r * r * c) / (x * x)
+    se = F.when(x != 0, _root(no_nan(var)))
     ok = F.col("m_valid") == F.col("m_rows")
     return F.when(ok, r), F.when(ok, se)
 

@@ -217,15 +217,19 @@ Z90 = 1.645
 
 def homeless_estimates_moe(estimates: DataFrame) -> DataFrame:
     """Estimated homeless people and doubled-up counts with 90 % margins of error and
-    bounds (lower bounds stop at zero)."""
+    bounds (lower bounds stop at zero; null where the value or its error is missing)."""
     def moe(se: str) -> Column:
         return F.lit(Z90) * F.col(se)
 
+    def lower(value: Column, se: str) -> Column:
+        bound = value - moe(se)
+        return F.when(bound.isNotNull(), F.greatest(bound, F.lit(0.0)))
+
     est, du = F.col("estimated_total"), F.col("doubledup")
     return estimates.select(
         "county", "race", "estimated_total", moe("estimated_total_se").alias("estimated_moe"),
-        F.greatest(est - moe("estimated_total_se"), F.lit(0.0)).alias("estimated_lower"),
+        lower(est, "estimated_total_se").alias("estimated_lower"),
         (est + moe("estimated_total_se")).alias("estimated_upper"),
         "doubledup", moe("doubledup_se").alias("doubledup_moe"),
-        F.greatest(du - moe("doubledup_se"), F.lit(0.0)).alias("doubledup_lower"),
+        lower(du, "doubledup_se").alias("doubledup_lower"),
         (du + moe("doubledup_se")).alias("doubledup_upper"))

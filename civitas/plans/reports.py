@@ -17,8 +17,7 @@ from civitas.functions.expressions import ratio, row_sum, sum_or_zero
 from civitas.functions.text import parse_count
 from civitas.operators.html_tables import (cell_text, cells_frame, column_by_row,
                                            column_cells, data_rows, first_data_cell,
-                                           html_tables, lookup_by_label, spread_over_cores,
-                                           table_cells)
+                                           html_tables, lookup_by_label, table_cells)
 
 RACE_TABLE = "grdEnrByDwelling"
 PLACE_TABLE = "grdEnrByDwellingTotals"
@@ -48,7 +47,7 @@ N_COUNTIES = 58
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parse: ``cells``, ``race_cells`` and ``place``, plus ``reason``
     (null for a usable page, else why it cannot be used)."""
-    p = spread_over_cores(pages, "page_id").withColumn(
+    p = pages.withColumn(
         "_t", F.when(F.col("html").isNotNull(), html_tables(F.col("html"))))
     cells = F.col("_t.cells")
     has_race = F.coalesce(F.array_contains(F.col("_t.table_ids"), RACE_TABLE), F.lit(False))

@@ -297,6 +297,13 @@ def absenteeism_by_county(absenteeism: DataFrame) -> DataFrame:
         "academic_year", "county_name", "chronic", "eligible", "rate")
 
 
+def absenteeism_by_charter(absenteeism: DataFrame) -> DataFrame:
+    """Pooled all-students chronic absenteeism rate per year of charter and other schools."""
+    p = absenteeism_panel(absenteeism).filter(F.col("reporting_category") == ALL_STUDENTS)
+    return _pooled_rate(p, ["academic_year", "charter_school"]).select(
+        "academic_year", "charter_school", "chronic", "eligible", "rate")
+
+
 def absenteeism_by_district(absenteeism: DataFrame) -> DataFrame:
     """Pooled all-students chronic absenteeism rate per district and year."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category") == ALL_STUDENTS)

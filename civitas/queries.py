@@ -333,6 +333,11 @@ def absenteeism_by_district(spark: SparkSession, root: str) -> DataFrame:
     return schools.absenteeism_by_district(Tables(spark, root).absenteeism)
 
 
+def absenteeism_by_charter(spark: SparkSession, root: str) -> DataFrame:
+    """Chronic absenteeism rate per year for charter and non-charter schools."""
+    return schools.absenteeism_by_charter(Tables(spark, root).absenteeism)
+
+
 def school_absence_rate_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of school chronic absenteeism rates in one year."""
     return schools.school_absence_rate_histogram(Tables(spark, root).absenteeism)

@@ -151,10 +151,12 @@ def test_counts_match_brute_force_on_odd_tables(spark):
     assert got == expected
 
 
-def test_spreading_only_applies_to_inputs_with_few_partitions(spark):
-    from civitas.operators.html_tables import spread_over_cores
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_over_cores(one, "id").rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_over_cores(many, "id").rdd.getNumPartitions() == cores * 2
+def test_odd_markup_leaves_every_table_readable(spark):
+    from civitas.operators.html_tables import html_tables, table_cells
+    # Made-up pages: an unknown marked section, and an id that two tables share.
+    pages = spark.createDataFrame([
+        (1, "<![foo[x]]><table id=t><tr><td>a</table>"),
+        (2, "<table id=t><tr><td>b</table><table id=t><tr><td>c</table>"),
+        (3, "<table id=t><tr><td>d</table>")], "page_id long, html string")
+    cells = pages.select("page_id", table_cells(html_tables("html")["cells"], "t")["text"].alias("x"))
+    assert {r.page_id: r.x for r in cells.collect()} == {1: ["a"], 2: ["b"], 3: ["d"]}
