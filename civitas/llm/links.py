@@ -11,6 +11,8 @@ from civitas.session import stored
 
 # Nodes of a bucket that are compared one by one.
 SMALL = 20
+# Further leaders per round and larger bucket.
+LEADERS = 16
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -50,8 +52,9 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     ``members`` holds (``bucket``, ``node``) rows; ``verify`` gets pairs (``a``, ``b``) and returns
     the true ones.  First every node is compared with the smallest node of its buckets, which joins
     nearly all of a group by few pairs per node.  After that only nodes in different
-    components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones each
-    node with further leaders, a new one per round, until a round finds no link.
+    components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones the
+    nodes outside the bucket's main component with further leaders, new ones each round, until a
+    round finds no link.
     """
     sizes = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -76,10 +79,14 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     turn = 0
     while True:
         turn += 1
-        leaders = many.groupBy("bucket").agg(F.min(F.struct(
-            F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("leader"))
-        apart = rooted(rooted(many.join(leaders, "bucket").select("node", "leader").distinct(),
-                              "node", "root"), "leader", "leader_root").filter("root <> leader_root")
+        # The leaders follow from the nodes alone, so buckets with the same nodes share them.
+        rank = F.xxhash64("node", F.lit(turn))
+        leaders = rooted(many.groupBy("bucket", F.pmod(rank, F.lit(LEADERS)).alias("slot")).agg(
+            F.min(F.struct(rank, "node"))["node"].alias("leader")), "leader", "leader_root")
+        main = leaders.groupBy("bucket").agg(F.mode("leader_root").alias("main_root"))
+        strays = rooted(many, "node", "root").join(main, "bucket").filter("root <> main_root")
+        apart = strays.join(leaders, "bucket").filter("root <> leader_root").select(
+            "node", "leader").distinct()
         more = stored(verify(apart.select(F.col("node").alias("a"), F.col("leader").alias("b"))),
                       "pairs")
         if more.isEmpty():
