@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.links import link_groups
+from civitas.llm.links import link_groups, shared_buckets
 from civitas.session import stored
 
-BITS = 64
 # Bit counters share a long, three at a time: sums up to two million words stay apart.
 LANES, LANE_BITS = 3, 21
+BITS = LANES * LANE_BITS
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -34,28 +34,21 @@ def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> D
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """SimHash of each different line (``node``) and its longest word (``anchor``).
-
-    The words of all occurrences are summed together: a repeated line only scales its sums,
-    which leaves their majority as it is.
-    """
+    """SimHash of each line (``node``, ``norm``) and its longest word (``anchor``)."""
     words = lines.select("node", F.explode(F.split("norm", " ")).alias("word")).select(
         "node", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
-
-    def lane(k: int) -> Column:
-        bits = [F.shiftleft(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(1).cast("long")),
-                            LANE_BITS * (i - k)) for i in range(k, min(k + LANES, BITS))]
-        return F.try_sum(reduce(Column.bitwiseOR, bits)).alias(f"lane{k}")
-
+    # Every 21st bit of a hash, each at the foot of its own counter.
+    feet = F.lit(sum(1 << LANE_BITS * i for i in range(LANES)))
     sums = words.groupBy("node").agg(
         F.count(F.lit(1)).alias("words"),
         F.max(F.shiftleft(F.least("n", F.lit(1 << 14)).cast("long"), 48).bitwiseOR(
             F.shiftrightunsigned("h", 16))).alias("anchor"),
-        *[lane(k) for k in range(0, BITS, LANES)])
+        *[F.try_sum(F.shiftrightunsigned("h", k).bitwiseAND(feet)).alias(f"lane{k}")
+          for k in range(LANE_BITS)])
 
     def bit(i: int) -> Column:
-        count = F.shiftrightunsigned(F.col(f"lane{i - i % LANES}"), LANE_BITS * (i % LANES)
-                                     ).bitwiseAND(F.lit((1 << LANE_BITS) - 1).cast("long"))
+        count = F.shiftrightunsigned(F.col(f"lane{i % LANE_BITS}"), i - i % LANE_BITS).bitwiseAND(
+            F.lit((1 << LANE_BITS) - 1).cast("long"))
         return F.shiftleft((count * 2 > F.col("words")).cast("long"), i)
 
     return sums.select("node", "anchor", reduce(Column.bitwiseOR, map(bit, range(BITS))).alias(
@@ -77,27 +70,26 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing.  Repeated rows of one document count as one occurrence of each line.
     An empty table gives an empty result; other columns are ignored.
     """
-    lines = line_table(docs, id_col, text_col, min_words)
-    marks = stored(fingerprints(lines), "line-fingerprints")
+    lines = stored(line_table(docs, id_col, text_col, min_words), "lines")
+    texts = stored(lines.select("node", "norm").distinct(), "line-texts")
+    marks = stored(fingerprints(texts), "line-fingerprints")
     blocks = max_distance + 1
     edges = [BITS * k // blocks for k in range(blocks + 1)]
     keys = [F.xxhash64("anchor", F.lit(k), F.shiftrightunsigned("simhash", a).bitwiseAND(
         F.lit((1 << (b - a)) - 1).cast("long"))) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = stored(lines.select("node", "norm").join(wanted, "node").groupBy("node").agg(
-            F.first("norm").alias("norm")), "line-texts")
         # Edits allowed; the distance is only worked out that far.
         allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - min_similarity) + 1e-9
                           ).cast("int")
-        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").withColumn("allowed", allowed).filter(
+        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").withColumn(
+            "allowed", allowed).filter(
             (F.abs(F.length("x") - F.length("y")) <= F.col("allowed"))
             & (F.call_function("levenshtein", "x", "y", "allowed") >= 0)).select("a", "b")
 
-    groups = link_groups(marks.select(F.explode(F.array(*keys)).alias("bucket"), "node"), verify)
-    places = stored(lines.select("doc", "line", "node"), "line-places").join(
+    groups = link_groups(shared_buckets(marks.select(
+        F.explode(F.array(*keys)).alias("bucket"), "node")), verify)
+    places = lines.select("doc", "line", "node").join(
         groups, "node", "left").select("doc", "line", F.coalesce("root", "node").alias("root"))
     firsts = places.groupBy("root").agg(F.min(F.struct("doc", "line")).alias("kept"),
                                         F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -46,35 +46,50 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
-def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (``node``, ``root``) after further links (``a``, ``b``) between them.
+
+    Only the roots of linked groups take part in the search, so a few links cost little.
+    """
+    ends = rooted(rooted(links, groups, "a", "a_root"), groups, "b", "b_root")
+    joined = components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    moved = joined.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return stored(groups.join(moved, "root", "left").select(
+        "node", F.coalesce("new_root", "root").alias("root")).union(joined).distinct(), "groups")
+
+
+def rooted(rows: DataFrame, groups: DataFrame, node: str, root: str) -> DataFrame:
+    """The rows with the ``root`` of their ``node``; a node without a group is its own."""
+    known = groups.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    return rows.join(known, F.col(node) == F.col("_node"), "left").withColumn(
+        root, F.coalesce("_root", node)).drop("_node", "_root")
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The (``bucket``, ``node``) rows of buckets with several nodes, with the bucket's smallest
+    node as ``leader`` and its size ``n``."""
+    sizes = members.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return stored(members.join(sizes, "bucket"), "buckets")
+
+
+def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components (``node``, ``root``) of the nodes that share a bucket and pass ``verify``.
 
-    ``members`` holds (``bucket``, ``node``) rows; ``verify`` gets pairs (``a``, ``b``) and returns
+    ``shared`` comes from :func:`shared_buckets`; ``verify`` gets pairs (``a``, ``b``) and returns
     the true ones.  First every node is compared with the smallest node of its buckets, which joins
     nearly all of a group by few pairs per node.  After that only nodes in different
     components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones the
     nodes outside the bucket's main component with further leaders, new ones each round, until a
     round finds no link.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(members.join(sizes, "bucket"), "buckets")
-    found = stored(verify(shared.filter("node <> leader").select(
-        F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs")
-    groups = components(found)
-
-    def rooted(rows: DataFrame, node: str, root: str) -> DataFrame:
-        known = groups.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-        return rows.join(known, F.col(node) == F.col("_node"), "left").withColumn(
-            root, F.coalesce("_root", node)).drop("_node", "_root")
-
-    few = rooted(shared.filter(F.col("n").between(3, SMALL)), "node", "root")
+    groups = components(stored(verify(shared.filter("node <> leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs"))
+    few = rooted(shared.filter(F.col("n").between(3, SMALL)), groups, "node", "root")
     pairs = few.select("bucket", F.col("node").alias("a"), F.col("root").alias("a_root")).join(
         few.filter("node <> leader"), "bucket").filter(
-        (F.col("a") > F.col("node")) & (F.col("a_root") != F.col("root")))
-    found = found.union(stored(verify(pairs.select("a", F.col("node").alias("b")).distinct()),
-                               "pairs"))
-    groups = components(found)
+        (F.col("a") > F.col("node")) & (F.col("a_root") != F.col("root"))).select(
+        "a", F.col("node").alias("b"))
     many = shared.filter(F.col("n") > SMALL).select("bucket", "node")
     turn = 0
     while True:
@@ -82,14 +97,15 @@ def link_groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         # The leaders follow from the nodes alone, so buckets with the same nodes share them.
         rank = F.xxhash64("node", F.lit(turn))
         leaders = rooted(many.groupBy("bucket", F.pmod(rank, F.lit(LEADERS)).alias("slot")).agg(
-            F.min(F.struct(rank, "node"))["node"].alias("leader")), "leader", "leader_root")
+            F.min(F.struct(rank, "node"))["node"].alias("leader")), groups, "leader", "leader_root")
         main = leaders.groupBy("bucket").agg(F.mode("leader_root").alias("main_root"))
-        strays = rooted(many, "node", "root").join(main, "bucket").filter("root <> main_root")
+        strays = rooted(many, groups, "node", "root").join(main, "bucket").filter(
+            "root <> main_root")
         apart = strays.join(leaders, "bucket").filter("root <> leader_root").select(
-            "node", "leader").distinct()
-        more = stored(verify(apart.select(F.col("node").alias("a"), F.col("leader").alias("b"))),
-                      "pairs")
+            F.col("node").alias("a"), F.col("leader").alias("b"))
+        if turn == 1:
+            apart = apart.union(pairs)
+        more = stored(verify(apart.distinct()), "pairs")
         if more.isEmpty():
             return groups
-        found = found.union(more)
-        groups = components(found)
+        groups = merged(groups, more)

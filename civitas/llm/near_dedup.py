@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.links import link_groups
+from civitas.llm.links import link_groups, shared_buckets
 from civitas.llm.text import gram_hashes, mix, text_slices, word_hashes
 from civitas.session import stored
 
@@ -25,6 +25,9 @@ WORDS = 5
 BANDS, ROWS = 21, 6
 PLACES = BANDS * ROWS
 _HASH_BITS = 44
+# Signatures of similar documents agree in about as many places as the documents do; pairs this much
+# below the wanted similarity (over five standard deviations) aren't compared word by word.
+SLACK = 0.2
 
 
 def shingle_bags(texts: list[str], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,8 @@ def bag_similarity(left: list[str], right: list[str], words: int = WORDS) -> np.
 
 
 def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document with words: its id, a hash of its whole bag, and its band keys."""
+    """Per document with words: its id, a hash of its whole bag, its band keys, and one byte of each
+    place of its signature."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for piece in text_slices(pdf["text"], 1_000_000):
@@ -109,11 +113,12 @@ def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 times = signatures(keys, counts, len(part))[found].view(np.uint64)
                 bands = band_keys(times)
                 yield pd.DataFrame({"node": part["node"].to_numpy()[found],
-                                    "bag": bag.view(np.int64), "bands": list(bands)})
+                                    "bag": bag.view(np.int64), "bands": list(bands),
+                                    "places": [r.tobytes() for r in mix(times).astype(np.uint8)]})
 
     return docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("node"), F.coalesce(text_col, F.lit("")).alias("text")
-    ).mapInPandas(sign, "node long, bag long, bands array<long>")
+    ).mapInPandas(sign, "node long, bag long, bands array<long>, places binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,8 +135,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     bags = stored(bag_table(docs, id_col, text_col), "bags")
     same = bags.groupBy("bag").agg(F.min("node").alias("same_as"))
-    members = bags.join(same, "bag").filter("node = same_as").select(
-        F.explode("bands").alias("bucket"), "node")
+    shared = shared_buckets(bags.join(same, "bag").filter("node = same_as").select(
+        F.explode("bands").alias("bucket"), "node"))
+    texts = stored(docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias(
+        "text")).join(shared.select("node").distinct().hint("merge"), "node").dropDuplicates(
+        ["node"]), "document-texts")
+    places = bags.select("node", "places").dropDuplicates(["node"])
+
+    @F.pandas_udf("double")
+    def agreement(left: pd.Series, right: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (left, right))
+        return pd.Series((x == y).mean(1))
 
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -140,15 +154,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pd.Series(np.concatenate(out))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "document-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = stored(docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias(
-            "text")).join(wanted.hint("merge"), "node").dropDuplicates(["node"]), "document-texts")
-        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
+        close = stored(pairs.join(places.toDF("a", "x"), "a").join(places.toDF("b", "y"), "b").filter(
+            agreement("x", "y") >= min_similarity - SLACK).select("a", "b"), "document-pairs")
+        return close.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
             similar("x", "y") >= min_similarity).select("a", "b")
 
-    groups = link_groups(members, verify)
-    classes = bags.join(same, "bag").join(groups, F.col("same_as") == groups["node"], "left").select(
+    groups = link_groups(shared, verify)
+    classes = bags.select("node", "bag").join(same, "bag").join(groups, F.col("same_as") == groups["node"], "left").select(
         bags["node"].alias("of"), F.coalesce("root", "same_as").alias("class_id")).distinct()
     ids = docs.select(F.col(id_col).alias("id"))
     return ids.join(classes, F.col("id") == F.col("of"), "left").select(
