@@ -100,17 +100,6 @@ def lonlat_to_web_mercator(geometry: Column | str) -> Column:
     return map_points(geometry, fx, fy)
 
 
-def web_mercator_to_lonlat(geometry: Column | str) -> Column:
-    """Inverse of ``lonlat_to_web_mercator``."""
-    def fx(p):
-        return F.degrees(p["x"] / F.lit(EARTH_RADIUS))
-
-    def fy(p):
-        return F.degrees(2 * F.atan(F.exp(p["y"] / F.lit(EARTH_RADIUS))) - F.lit(math.pi / 2))
-
-    return map_points(geometry, fx, fy)
-
-
 def coordinate_arrays(geometry: Column | str) -> tuple[Column, Column]:
     """The x and y coordinates as two nested double arrays (polygon, ring, vertex), the
     compact form handed to the vectorised overlay kernel."""

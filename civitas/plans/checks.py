@@ -84,8 +84,3 @@ def survey_design_summary(persons: DataFrame) -> DataFrame:
                       F.coalesce(F.col("household_weight"), F.lit(0)).cast("long").alias(
                           "household_weight"),
                       F.col("n_replicates").cast("int"))
-
-
-def input_schemas() -> dict[str, list[str]]:
-    """Declared column names of each input table."""
-    return {name: SCHEMAS[name].fieldNames() for name in INPUT_TABLES}

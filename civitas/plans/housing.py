@@ -35,8 +35,6 @@ OWNER_FREE_AND_CLEAR = (0.402, 0.598)
 OWNER_WITH_MORTGAGE = (0.504, 0.496)
 RENTER = (0.514, 0.486)
 
-RACE_GROUPS = ("AAPI", "AIAN", "Black", "Latino", "Other", "Two or More", "White")
-
 RULES = [("du1", "middle_gen"), ("du2", "relative_rule"), ("du3", "grandchild"),
          ("du4", "married_child"), ("du5", "non_relative"), ("du6", "single_adult"),
          ("du7", "older_relative")]

@@ -1,5 +1,5 @@
-"""The county by race combination on hand-built inputs (made-up counts shaped like the
-published cells), checking each step's order: share, filter, share, outer join."""
+"""The county by race combination on hand-built inputs (published figures of a few cells,
+the rest made up), checking each step's order: share, filter, share, outer join."""
 
 from __future__ import annotations
 
