@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitas.sources.tables import SCHEMAS
-
 INPUT_TABLES = ["persons", "county_codes", "census_population", "report_pages", "enrollment",
                 "absenteeism", "district_areas", "broadband_coverage"]
 N_REPLICATES = 80
