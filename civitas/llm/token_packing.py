@@ -12,11 +12,14 @@ documents in it and where each starts, and ``payload`` the packed ids.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ BLOCK_TOKENS = 1 << 16
 # Ids packed or unpacked at a time; a multiple of eight, so that chunks meet at whole bytes.
 CHUNK = 1 << 16
 # Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 BLOCK_SCHEMA = T.StructType([
     T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()),
@@ -62,7 +65,8 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span a space or a line break.
+    """Encodes texts with a tokenizer whose tokens never span a space or a line break, nor a word
+    and the marks after it.
 
     Each word is then encoded alone with the same ids as in its text, so repeated words, most
     of any corpus, are looked up instead of encoded again.
@@ -73,6 +77,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        # Ids that close a word, where the vocabulary tells them apart.
+        self.closes = np.zeros(1 << self.bits, bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            self.closes[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -80,28 +89,68 @@ class WordEncoder:
         self.table = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.table = np.concatenate([self.table, ids.astype(np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _known(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the known words at ``at``, one after another, and the number of each."""
+        starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
+        ends = np.cumsum(sizes)
+        return self.table[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], sizes
+
+    def _encode_new(self, words: list[str]) -> None:
+        """Encode unknown words, those of letters alone many at a time."""
+        alone = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        done, ids, sizes = [], [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for i in range(0, len(letters), 1000):
+            some = letters[i:i + 1000]
+            got = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.closes[got]) + 1
+            # Some letters are taken apart by the tokenizer; their words are encoded alone.
+            if len(ends) != len(some):
+                alone += some
+                continue
+            done += some
+            ids.append(got)
+            sizes.append(np.diff(ends, prepend=0))
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        ids += [np.array(e, np.uint32) for e in each]
+        sizes.append(np.array([len(e) for e in each], np.int64))
+        self._add(done + alone, np.concatenate(ids), np.concatenate(sizes))
+
+    def _learn(self, words: list[str]) -> None:
         if len(self.index) + len(words) > CACHED_WORDS:
             self._clear()
-        new = [w for w in words if w not in self.index]
-        if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            ends = np.cumsum([len(i) for i in ids]) + self.ends[-1]
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.table = np.concatenate([self.table, np.concatenate(
-                [np.asarray(i, np.uint32) for i in ids])])
-            self.ends = np.concatenate([self.ends, ends])
+        whole, marked, parts = set(), [], []
+        for word in words:
+            if word in self.index:
+                continue
+            stem = word.rstrip(".,;:!?#$&*")
+            if stem != word and unicodedata.normalize("NFC", stem).lower().isalpha():
+                marked.append(word)
+                parts += [stem, word[len(stem):]]
+            else:
+                whole.add(word)
+        self._encode_new([w for w in whole.union(parts) if w not in self.index])
+        ids, sizes = self._ids(self._known(parts))
+        self._add(marked, ids, sizes.reshape(-1, 2).sum(1))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in split for w in words})
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-            ends = np.cumsum(sizes)
-            out.append(self.table[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)])
-        return out
+        split = pc.split_pattern(pa.array([t.replace("\n", " ") for t in texts],
+                                          pa.large_string()), " ")
+        coded = pc.list_flatten(split).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        ids, sizes = self._ids(self._known(words)[coded.indices.to_numpy()])
+        last = np.cumsum(pc.list_value_length(split).to_numpy()) - 1
+        return np.split(ids, np.cumsum(sizes)[last[:-1]])
 
 
 _encoders: dict[str, WordEncoder] = {}
