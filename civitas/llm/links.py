@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.session import stored
@@ -13,6 +13,8 @@ from civitas.session import stored
 SMALL = 20
 # Further leaders per round and larger bucket.
 LEADERS = 16
+# Links that one task searches for components.
+LINKS_PER_TASK = 250_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,18 +28,22 @@ def components(links: DataFrame) -> DataFrame:
     def sign(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
+    def edge(u: str, v: str) -> Column:
+        return F.struct(F.col(u).alias("u"), F.col(v).alias("v"))
+
     edges = stored(links.filter("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     state = sign(edges)
     while True:
-        both = edges.union(edges.select("v", "u"))
+        # As many tasks as the links need, so that few links are not dealt out again and again.
+        edges = edges.coalesce(1 + state[0] // LINKS_PER_TASK)
+        both = edges.select(F.explode(F.array(edge("u", "v"), edge("v", "u"))).alias("e")).select("e.*")
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         large = both.filter("v > u").join(least, "u").select(
             F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(
-            F.struct("u", F.col("m").alias("v")),
-            F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        small = large.join(least, "u").select(
+            F.explode(F.array(edge("u", "m"), edge("v", "m"))).alias("e"))
         edges = stored(small.select("e.*").filter("u <> v").distinct(), "links")
         state, before = sign(edges), state
         if state == before:
@@ -73,7 +79,9 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return stored(members.join(sizes, "bucket"), "buckets")
 
 
-def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                sketches: DataFrame | None = None,
+                near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components (``node``, ``root``) of the nodes that share a bucket and pass ``verify``.
 
     ``shared`` comes from :func:`shared_buckets`; ``verify`` gets pairs (``a``, ``b``) and returns
@@ -82,6 +90,9 @@ def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
     components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones the
     nodes outside the bucket's main component with further leaders, new ones each round, until a
     round finds no link.
+
+    With ``sketches`` (``node``, ``sketch``), a node and all leaders of its bucket meet in one row,
+    and only leaders for which ``near`` (sketch, array of leaders' sketches) is true make a pair.
     """
     groups = components(stored(verify(shared.filter("node <> leader").select(
         F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs"))
@@ -97,12 +108,19 @@ def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         # The leaders follow from the nodes alone, so buckets with the same nodes share them.
         rank = F.xxhash64("node", F.lit(turn))
         leaders = rooted(many.groupBy("bucket", F.pmod(rank, F.lit(LEADERS)).alias("slot")).agg(
-            F.min(F.struct(rank, "node"))["node"].alias("leader")), groups, "leader", "leader_root")
-        main = leaders.groupBy("bucket").agg(F.mode("leader_root").alias("main_root"))
+            F.min(F.struct(rank, "node"))["node"].alias("node")), groups, "node", "root")
+        main = leaders.groupBy("bucket").agg(F.mode("root").alias("main_root"))
         strays = rooted(many, groups, "node", "root").join(main, "bucket").filter(
             "root <> main_root")
-        apart = strays.join(leaders, "bucket").filter("root <> leader_root").select(
-            F.col("node").alias("a"), F.col("leader").alias("b"))
+        if sketches is not None:
+            leaders, strays = leaders.join(sketches, "node"), strays.join(sketches, "node")
+        leaders = leaders.groupBy("bucket").agg(F.collect_list(F.struct(
+            *[c for c in leaders.columns if c in ("node", "root", "sketch")])).alias("leaders"))
+        met = strays.join(leaders, "bucket").withColumn("near", F.lit(None) if near is None else near(
+            F.col("sketch"), F.col("leaders.sketch")))
+        apart = met.select(F.col("node").alias("a"), F.explode(F.filter(
+            "leaders", lambda x, i: (x["root"] != F.col("root")) & (
+                F.lit(True) if near is None else F.get("near", i)))["node"]).alias("b"))
         if turn == 1:
             apart = apart.union(pairs)
         more = stored(verify(apart.distinct()), "pairs")

@@ -147,6 +147,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (left, right))
         return pd.Series((x == y).mean(1))
 
+    @F.pandas_udf("array<boolean>")
+    def near(own: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([(np.frombuffer(x, np.uint8) == np.frombuffer(b"".join(y), np.uint8).reshape(
+            -1, PLACES)).mean(1) >= min_similarity - SLACK for x, y in zip(own, others)])
+
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = [bag_similarity(left.iloc[p].tolist(), right.iloc[p].tolist())
@@ -159,8 +164,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return close.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
             similar("x", "y") >= min_similarity).select("a", "b")
 
-    groups = link_groups(shared, verify)
-    classes = bags.select("node", "bag").join(same, "bag").join(groups, F.col("same_as") == groups["node"], "left").select(
+    groups = link_groups(shared, verify, places.toDF("node", "sketch"), near)
+    classes = bags.select("node", "bag").join(same, "bag").join(
+        groups, F.col("same_as") == groups["node"], "left").select(
         bags["node"].alias("of"), F.coalesce("root", "same_as").alias("class_id")).distinct()
     ids = docs.select(F.col(id_col).alias("id"))
     return ids.join(classes, F.col("id") == F.col("of"), "left").select(
