@@ -23,6 +23,8 @@ from civitas.plans import housing, reports
 # county by race cell needs (strictly more) to be estimated.
 REPORT_YEAR = "2022-23"
 MIN_POPULATION = 1000
+# Doubled-up persons in the sample that make a county's own multiplier reliable.
+MIN_PERSONS = 30
 
 # Census population columns and the race group each one feeds.
 POPULATION_GROUPS = [("White", "white"), ("Black", "black"), ("AIAN", "aian"),
@@ -160,6 +162,53 @@ def homeless_estimates(persons: DataFrame, pages: DataFrame, census_population:
     return combine_estimates(s, population, mult, du)
 
 
+def expand_by_county(cells: DataFrame, state: DataFrame, counties: DataFrame,
+                     min_persons: int = MIN_PERSONS) -> DataFrame:
+    """Estimated homeless people with the county's own multiplier where it is reliable.
+
+    ``cells`` (county, race, students, total, is_county), ``state`` (race, mult, mult_se) and
+    ``counties`` (county, race, mult, mult_se, n_persons).  A county multiplier is used when it is
+    finite and rests on at least ``min_persons`` doubled-up persons; missing students estimate 0.
+    """
+    own = counties.select("county", "race", "n_persons", F.struct(
+        F.lit("county").alias("source"), "mult", "mult_se").alias("own"))
+    j = cells.join(own, ["county", "race"], "left").join(F.broadcast(state.select(
+        "race", F.struct(F.lit("state").alias("source"), "mult", "mult_se").alias("whole"))), "race")
+    reliable = (F.abs("own.mult") < F.lit(float("inf"))) & (F.col("n_persons") >= min_persons)
+    j = j.withColumn("m", F.when(F.col("is_county") & reliable, F.col("own")).otherwise(
+        F.col("whole")))
+
+    def estimate(factor: str) -> Column:
+        return F.when(F.col("students").isNull(), F.lit(0.0)).otherwise(product("students", factor))
+
+    return j.select(
+        "county", "race", "students", "total",
+        F.when(F.col("is_county"), F.coalesce("n_persons", F.lit(0))).alias("n_persons"),
+        F.col("m.source").alias("multiplier_source"), "m.mult", "m.mult_se",
+        estimate("m.mult").alias("estimated_total"),
+        estimate("m.mult_se").alias("estimated_total_se")).withColumn(
+        "estimated_prop", share_of_group("estimated_total", ["county"]))
+
+
+def homeless_estimates_county_multipliers(
+        persons: DataFrame, pages: DataFrame, census_population: DataFrame,
+        county_codes: DataFrame, year: str = REPORT_YEAR, sample_year: int = housing.SAMPLE_YEAR,
+        min_persons: int = MIN_PERSONS) -> DataFrame:
+    """The estimate with each county's own multiplier where the sample supports one, and the
+    statewide one elsewhere; the state row always takes the statewide one."""
+    state_name = county_codes.select(F.max("state_name")).scalar()
+    cells = homeless_estimates(persons, pages, census_population, county_codes, year,
+                               sample_year).filter(F.col("total").isNotNull()).select(
+        "county", "race", "students", "total", (F.col("county") != state_name).alias("is_county"))
+    state = housing.student_multipliers(persons).filter(F.col("year") == sample_year).select(
+        F.col("race_comb").alias("race"), "mult", "mult_se")
+    names = county_codes.select("countyfip", clean_name("county_name").alias("county"))
+    counties = housing.doubled_up_persons_by_county(persons).filter(
+        F.col("year") == sample_year).join(names, "countyfip").select(
+        "county", F.col("race_comb").alias("race"), "mult", "mult_se", "n_persons")
+    return expand_by_county(cells, state, counties, min_persons)
+
+
 def homeless_estimates_by_year(persons: DataFrame, pages: DataFrame,
                                census_population: DataFrame, county_codes: DataFrame,
                                sample_year: int = housing.SAMPLE_YEAR) -> DataFrame:

@@ -20,7 +20,9 @@ Plan shape, whatever the data size:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.expressions import and_flag, any_flag, flag, in_set, null_of, ratio
@@ -28,6 +30,8 @@ from civitas.operators import survey
 from civitas.operators.stats import weighted_median, weighted_median_bucketed
 
 NATIONAL_RENT = 1150.0
+# National rents to compare: an even range and the rents of two other samples.
+NATIONAL_RENTS = (*range(1000, 1401, 50), 1086, 1294)
 POOR_LINE = 125
 
 # Tenure-specific share of the housing cost in the poverty threshold: (a, b) in a·r + b.
@@ -98,7 +102,7 @@ def area_median_rent_approx(persons: DataFrame, bucket_width: int = 64) -> DataF
         "geoid", "amgr_approx", F.col("n_units").cast("long").alias("n_units"))
 
 
-def housing_adjustment(amgr: Column, national_rent: float = NATIONAL_RENT) -> Column:
+def housing_adjustment(amgr: Column, national_rent: float | Column = NATIONAL_RENT) -> Column:
     """Housing cost factor from the area rent relative to the national rent; first match wins.
 
     Mortgage codes 3 and 4 take the mortgage factor whatever the tenure code says.
@@ -199,12 +203,15 @@ def classify(persons: DataFrame, national_rent: float = NATIONAL_RENT,
     rents = area_median_rent(persons)
     p = with_adjustment(distinct_persons(persons, whole_rows=with_replicates), rents,
                         national_rent)
-    p = p.withColumns(poverty_columns())
-    p = p.withColumn("poor", poor_flag())
-    p = p.withColumns(relationship_flags())
+    return _with_doubled_up(p.withColumns(relationship_flags())).withColumns(
+        {"race_comb": race_group(), "student_aged": student_aged()})
+
+
+def _with_doubled_up(p: DataFrame) -> DataFrame:
+    """Adjusted poverty, du1-du7 and doubledup from the housing factor and the rule flags."""
+    p = p.withColumns(poverty_columns()).withColumn("poor", poor_flag())
     p = p.withColumns({du: and_flag(F.col("poor"), F.col(rule)) for du, rule in RULES})
-    p = p.withColumn("doubledup", any_flag([F.col(du) for du, _ in RULES]))
-    return p.withColumns({"race_comb": race_group(), "student_aged": student_aged()})
+    return p.withColumn("doubledup", any_flag([F.col(du) for du, _ in RULES]))
 
 
 # ---------------------------------------------------------------------------------------
@@ -368,6 +375,29 @@ def student_multipliers(persons: DataFrame, national_rent: float = NATIONAL_RENT
     return m.select("year", "race_comb", mult.alias("mult"), se.alias("mult_se"))
 
 
+def multiplier_sensitivity(persons: DataFrame, national_rents: Sequence[int] = NATIONAL_RENTS
+                           ) -> DataFrame:
+    """Statewide multipliers under each national rent, and relative to those of the rent in use.
+
+    Persons are read and their living arrangements worked out once; only the poverty test is
+    repeated per rent.  ``relative`` is null where either multiplier is missing or infinite.
+    """
+    p = with_adjustment(distinct_persons(persons), area_median_rent(persons))
+    p = p.withColumns(relationship_flags()).withColumns(
+        {"race_comb": race_group(), "student_aged": student_aged()})
+    p = p.withColumn("national_rent", F.explode(F.array(*[F.lit(int(r)) for r in national_rents])))
+    cl = _with_doubled_up(p.withColumn("adjustment", housing_adjustment(
+        F.col("amgr"), F.col("national_rent"))))
+    keys = ["national_rent", "year", "race_comb"]
+    m = survey.with_design_size(_multiplier_moments(cl, keys), ["national_rent"])
+    mult, se = survey.finish_ratio(m, F.col("n"))
+    out = m.select(*keys, mult.alias("mult"), se.alias("mult_se"))
+    finite = F.when(F.abs("mult") < F.lit(float("inf")), F.col("mult"))
+    in_use = F.max(F.when(F.col("national_rent") == NATIONAL_RENT, finite)).over(
+        Window.partitionBy("year", "race_comb"))
+    return out.withColumn("relative", finite / in_use)
+
+
 def student_multipliers_replicate_se(persons: DataFrame, national_rent: float = NATIONAL_RENT
                                      ) -> DataFrame:
     """Statewide multipliers with replicate-weight standard errors."""
@@ -392,6 +422,16 @@ def county_multiplier_check(persons: DataFrame, national_rent: float = NATIONAL_
         "year", "countyfip", "race_comb", mult.alias("mult"), se.alias("mult_se"))
 
 
+def doubled_up_persons_by_county(persons: DataFrame, national_rent: float = NATIONAL_RENT
+                                 ) -> DataFrame:
+    """Multiplier and number of doubled-up persons in the sample (``n_persons``) per identified
+    county and race group."""
+    cl = classify(persons, national_rent)
+    keys = ["year", "countyfip", "race_comb"]
+    counts = cl.groupBy(*keys).agg(F.count_if(F.col("doubledup") == 1).alias("n_persons"))
+    return county_multiplier_check(persons, national_rent).join(counts, keys)
+
+
 def doubled_up_rule_totals(persons: DataFrame, national_rent: float = NATIONAL_RENT
                            ) -> DataFrame:
     """Weighted people counted under each rule, seven rows per year.

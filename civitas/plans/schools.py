@@ -192,6 +192,30 @@ def _county_counts(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
                     code_label("ethnic", PANEL_ETHNIC_LABELS).alias("ethnic_label"), "count")
 
 
+def grade_progression_by_county(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """Students of each grade next to those of the following grade one year later, per county.
+
+    Rows only exist for a county and year followed by the next calendar year; unresolved county
+    names form one group.
+    """
+    grades = [g for g in GRADE_COLUMNS if not g.startswith("ungr")]
+    per_raw = distinct_enrollment(enrollment).groupBy(
+        F.substring("academic_year", 1, 4).alias("year"), F.col("county").alias("raw_county")).agg(
+        *[F.sum(g).alias(g) for g in grades])
+    names = county_resolution(enrollment, county_codes)
+    sums = per_raw.join(names, "raw_county", "left").groupBy(
+        "year", F.col("resolved_county").alias("county")).agg(*[F.sum(g).alias(g) for g in grades])
+    later = F.lead(F.struct("year", *grades)).over(Window.partitionBy("county").orderBy("year"))
+    both = sums.withColumn("later", later).filter(
+        F.col("later.year").cast("int") == F.col("year").cast("int") + 1)
+    steps = F.explode(F.array(*[F.struct(
+        F.lit(g).alias("grade"), F.col(g).cast("long").alias("students"),
+        F.col(f"later.{up}").cast("long").alias("next_students"))
+        for g, up in zip(grades, grades[1:])]))
+    return both.select("year", "county", steps.alias("s")).select("year", "county", "s.*").withColumn(
+        "ratio", ratio("next_students", "students"))
+
+
 def _county_index(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
     c = _county_counts(enrollment, county_codes).groupBy("year", "county").agg(
         F.sum("count").alias("count"))

@@ -83,6 +83,11 @@ def student_multipliers(spark: SparkSession, root: str) -> DataFrame:
     return housing.student_multipliers(Tables(spark, root).persons)
 
 
+def multiplier_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Statewide multipliers under a range of national rents."""
+    return housing.multiplier_sensitivity(Tables(spark, root).persons)
+
+
 def student_multipliers_replicate_se(spark: SparkSession, root: str) -> DataFrame:
     """Statewide multipliers with replicate-weight standard errors."""
     return housing.student_multipliers_replicate_se(Tables(spark, root).persons)
@@ -204,6 +209,13 @@ def homeless_estimates(spark: SparkSession, root: str) -> DataFrame:
                                         t.county_codes)
 
 
+def homeless_estimates_county_multipliers(spark: SparkSession, root: str) -> DataFrame:
+    """The estimate with each county's own multiplier where the sample supports one."""
+    t = Tables(spark, root)
+    return estimates.homeless_estimates_county_multipliers(
+        t.persons, t.report_pages, t.census_population, t.county_codes)
+
+
 def homeless_estimates_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The county by race estimate for every report year on record."""
     t = Tables(spark, root)
@@ -290,6 +302,12 @@ def county_enrollment_index(spark: SparkSession, root: str) -> DataFrame:
     return schools.county_enrollment_index(t.enrollment, t.county_codes)
 
 
+def grade_progression_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Students of each grade against the following grade one year later, per county."""
+    t = Tables(spark, root)
+    return schools.grade_progression_by_county(t.enrollment, t.county_codes)
+
+
 def county_group_share(spark: SparkSession, root: str) -> DataFrame:
     """Latino share of enrollment per county and year."""
     t = Tables(spark, root)

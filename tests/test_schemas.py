@@ -44,6 +44,14 @@ EXPECTED = {
     "area_median_rent_approx": "geoid string, amgr_approx double, n_units bigint",
     "county_enrollment_index": "year string, county string, count bigint, prop double",
     "county_group_share": "year string, county string, prop_latino double",
+    "grade_progression_by_county": "year string, county string, grade string, students bigint, "
+                                   "next_students bigint, ratio double",
+    "multiplier_sensitivity": "national_rent int, year int, race_comb string, mult double, "
+                              "mult_se double, relative double",
+    "homeless_estimates_county_multipliers": (
+        "county string, race string, students bigint, total bigint, n_persons bigint, "
+        "multiplier_source string, mult double, mult_se double, estimated_total double, "
+        "estimated_total_se double, estimated_prop double"),
     "county_index_with_share": (
         "year string, county string, count bigint, prop double, prop_latino double"
     ),
