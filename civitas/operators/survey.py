@@ -65,7 +65,8 @@ def replicate_moments(df: DataFrame, by: Sequence[str], replicates: str, y: Colu
                       x: Column | None = None) -> DataFrame:
     """Replicate sums in long form: one row per (``by``, ``rep``) with ``r_y = Σ w_rep·y``
     (and ``r_x = Σ w_rep·x``), ``rep`` numbering the entries of the ``replicates`` array
-    from 1.
+    from 1.  Rows without a value add nothing and aren't exploded, so a domain of such rows alone has
+    no replicate sums; the standard errors below take them as zero.
 
     Each row is exploded into its replicate weights and summed by a hash aggregate keyed on
     (domain, replicate): the work per row is one update per replicate, as with one sum column
@@ -73,7 +74,8 @@ def replicate_moments(df: DataFrame, by: Sequence[str], replicates: str, y: Colu
     number of replicates is not baked into the plan.
     """
     cols = [*by, y.alias("_y")] + ([x.alias("_x")] if x is not None else [])
-    long = df.select(*cols, F.posexplode(replicates).alias("_pos", "_rw"))
+    adds = (y != 0) if x is None else ((y != 0) | (x != 0))
+    long = df.filter(adds).select(*cols, F.posexplode(replicates).alias("_pos", "_rw"))
     aggs = [F.sum(F.col("_rw") * F.col("_y")).alias("r_y")]
     if x is not None:
         aggs.append(F.sum(F.col("_rw") * F.col("_x")).alias("r_x"))
@@ -145,7 +147,8 @@ def total_replicate_se(m: DataFrame, reps: DataFrame, by: Sequence[str], scale:
     ``m`` holds the moments and ``reps`` the replicate moments of the same domains; both are
     small (one row per domain, or per domain and replicate).
     """
-    j = reps.join(m.select(*by, "m_y", "m_valid", "m_rows"), list(by))
+    j = m.select(*by, "m_y", "m_valid", "m_rows").join(reps, list(by), "left").withColumn(
+        "r_y", F.coalesce("r_y", F.lit(0)))
     t = F.col("m_y").cast("double")
     dev = j.groupBy(*by).agg(
         F.sum((F.col("r_y") - t) * (F.col("r_y") - t)).alias("_dev"),
@@ -160,7 +163,7 @@ def ratio_replicate_se(m: DataFrame, reps: DataFrame, by: Sequence[str], scale:
     infinite, or the domain holds a null value."""
     inf = F.lit(float("inf"))
     r = ratio("m_y", "m_x")
-    j = reps.join(m.select(*by, "m_y", "m_x", "m_valid", "m_rows"), list(by)).select(
+    j = m.select(*by, "m_y", "m_x", "m_valid", "m_rows").join(reps, list(by), "left").select(
         *by, r.alias("_r"), ratio("r_y", "r_x").alias("_rr"),
         (F.col("m_valid") == F.col("m_rows")).alias("_valid"))
     bad = F.col("_rr").isNull() | (F.abs(F.col("_rr")) == inf)

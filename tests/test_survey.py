@@ -116,3 +116,14 @@ def test_design_object(spark):
     assert rr["a"].ratio == 1.5
     sub = design.total(F.col("y"), ["d"], where=F.col("d") == "a").collect()
     assert len(sub) == 1 and sub[0].total == 15
+
+
+def test_domains_without_any_value_keep_their_replicate_error(spark):
+    df = spark.createDataFrame([("a", 2, 0, 0, [1, 3]), ("b", 2, 1, 1, [1, 3]), ("b", 1, 0, 0, [5, 5])],
+                               "d string, w long, y long, x long, rep array<long>")
+    m = survey.moments(df, ["d"], "w", F.col("y"), F.col("x"))
+    reps = survey.replicate_moments(df, ["d"], "rep", F.col("y"), F.col("x"))
+    total = {r.d: r.se_rep for r in survey.total_replicate_se(m, reps, ["d"], 0.5).collect()}
+    ratio = {r.d: r.se_rep for r in survey.ratio_replicate_se(m, reps, ["d"], 0.5).collect()}
+    assert total == {"a": 0.0, "b": 1.0}
+    assert ratio == {"a": None, "b": 0.0}
