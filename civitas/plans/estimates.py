@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.functions.expressions import product
+from civitas.functions.expressions import product, ratio
 from civitas.functions.text import clean_name, parse_count, strip_suffix, trim_space
 from civitas.operators.stats import share_of_group
 from civitas.plans import housing, reports
@@ -209,6 +209,27 @@ def homeless_estimates_county_multipliers(
     return expand_by_county(cells, state, counties, min_persons)
 
 
+def doubled_up_identification_gap(persons: DataFrame, pages: DataFrame, county_codes: DataFrame,
+                                  year: str = REPORT_YEAR, sample_year: int = housing.SAMPLE_YEAR
+                                  ) -> DataFrame:
+    """Doubled-up schoolchildren estimated from the survey next to those schools reported, by
+    county and race group; a pair that one source lacks has nulls there."""
+    cells = reports.dwelling_counts_from_pages(pages.filter(F.col("year") == year), county_codes)
+    wide = cells.groupBy("county").agg(*[
+        F.max(F.when(F.col("label") == label, parse_count("doubled_up"))).alias(column)
+        for label, column in reports.RACE_LABELS])
+    reported = students_long_from_counts(wide, ["county"]).select(
+        clean_name("county").alias("county"), "race", F.col("students").alias("reported"))
+    estimated = housing.doubled_up_students_by_county(persons, county_codes).filter(
+        F.col("year") == sample_year).select(
+        clean_name("county").alias("county"), F.col("race_comb").alias("race"),
+        F.col("students").alias("estimated"), F.col("students_se").alias("estimated_se"))
+    return reported.join(estimated, ["county", "race"], "full").select(
+        "county", "race", "reported", "estimated", "estimated_se",
+        (F.col("estimated") - F.col("reported")).alias("gap"),
+        ratio("reported", "estimated").alias("reported_share"))
+
+
 def homeless_estimates_by_year(persons: DataFrame, pages: DataFrame,
                                census_population: DataFrame, county_codes: DataFrame,
                                sample_year: int = housing.SAMPLE_YEAR) -> DataFrame:

@@ -216,6 +216,12 @@ def homeless_estimates_county_multipliers(spark: SparkSession, root: str) -> Dat
         t.persons, t.report_pages, t.census_population, t.county_codes)
 
 
+def doubled_up_identification_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Doubled-up schoolchildren estimated from the survey against those schools reported."""
+    t = Tables(spark, root)
+    return estimates.doubled_up_identification_gap(t.persons, t.report_pages, t.county_codes)
+
+
 def homeless_estimates_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The county by race estimate for every report year on record."""
     t = Tables(spark, root)

@@ -65,3 +65,19 @@ def test_rent_in_use_gives_the_published_multipliers(spark):
         assert (same.mult, same.mult_se) == (pytest.approx(r.mult), pytest.approx(r.mult_se))
         assert same.relative == (1.0 if r.mult is not None and r.mult < INF else None)
     assert not base
+
+
+def test_reported_children_next_to_the_estimate(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = {(r.county, r.race): r for r in queries.doubled_up_identification_gap(spark, root).collect()}
+    cells = {(r.county, r.label): r.doubled_up for r in queries.dwelling_counts_from_pages(
+        spark, root).filter("year = '2022-23'").collect()}
+    expected = {k[0]: int(v.replace(",", "")) for k, v in cells.items()
+                if k[1] == "White" and v and v.strip().replace(",", "").isdigit()}
+    assert expected == {c: r.reported for (c, race), r in got.items()
+                        if race == "White" and r.reported is not None}
+    children = {(r.county, r.race_comb): r.students for r in queries.doubled_up_students_by_county(
+        spark, root).collect()}
+    assert children == {k: r.estimated for k, r in got.items() if r.estimated is not None}
+    both = [r for r in got.values() if r.reported is not None and r.estimated is not None]
+    assert both and all(r.gap == r.estimated - r.reported for r in both)

@@ -46,6 +46,9 @@ EXPECTED = {
     "county_group_share": "year string, county string, prop_latino double",
     "grade_progression_by_county": "year string, county string, grade string, students bigint, "
                                    "next_students bigint, ratio double",
+    "doubled_up_identification_gap": (
+        "county string, race string, reported bigint, estimated double, estimated_se double, "
+        "gap double, reported_share double"),
     "multiplier_sensitivity": "national_rent int, year int, race_comb string, mult double, "
                               "mult_se double, relative double",
     "homeless_estimates_county_multipliers": (
