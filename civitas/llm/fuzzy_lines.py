@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitas.llm.links import link_groups, shared_buckets
+from civitas.llm.links import link_groups, near_pairs, shared_buckets
 from civitas.session import stored
 
 # Bit counters share a long, three at a time: sums up to two million words stay apart.
@@ -78,17 +78,20 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = [F.xxhash64("anchor", F.lit(k), F.shiftrightunsigned("simhash", a).bitwiseAND(
         F.lit((1 << (b - a)) - 1).cast("long"))) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def similar(x: Column, y: Column) -> Column:
         # Edits allowed; the distance is only worked out that far.
-        allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - min_similarity) + 1e-9
+        allowed = F.floor(F.greatest(F.length(x), F.length(y)) * (1 - min_similarity) + 1e-9
                           ).cast("int")
-        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").withColumn(
-            "allowed", allowed).filter(
-            (F.abs(F.length("x") - F.length("y")) <= F.col("allowed"))
-            & (F.call_function("levenshtein", "x", "y", "allowed") >= 0)).select("a", "b")
+        return (F.abs(F.length(x) - F.length(y)) <= allowed) & (
+            F.call_function("levenshtein", x, y, allowed) >= 0)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
+            similar(F.col("x"), F.col("y"))).select("a", "b")
 
     groups = link_groups(shared_buckets(marks.select(
-        F.explode(F.array(*keys)).alias("bucket"), "node")), verify)
+        F.explode(F.array(*keys)).alias("bucket"), "node")), verify, texts.toDF("node", "sketch"),
+        lambda left, right: near_pairs(left, right, similar))
     places = lines.select("doc", "line", "node").join(
         groups, "node", "left").select("doc", "line", F.coalesce("root", "node").alias("root"))
     firsts = places.groupBy("root").agg(F.min(F.struct("doc", "line")).alias("kept"),

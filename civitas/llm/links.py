@@ -13,6 +13,10 @@ from civitas.session import stored
 SMALL = 20
 # Further leaders per round and larger bucket.
 LEADERS = 16
+# Further rounds with leaders stop at so few links; the rest is found by comparing all nodes.
+FEW_LINKS = 1000
+# Nodes of a larger bucket that meet as many others in one row.
+BLOCK = 32
 # Links that one task searches for components.
 LINKS_PER_TASK = 250_000
 
@@ -79,20 +83,28 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return stored(members.join(sizes, "bucket"), "buckets")
 
 
-def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                sketches: DataFrame | None = None,
-                near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def near_pairs(left: Column, right: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """The pairs (``a``, ``b``) of a node of each array in different components whose sketches
+    pass ``test``; the arrays hold (``node``, ``root``, ``sketch``)."""
+    return F.flatten(F.transform(left, lambda x: F.transform(F.filter(
+        right, lambda y: (x["root"] != y["root"]) & test(x["sketch"], y["sketch"])),
+        lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b")))))
+
+
+def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], sketches: DataFrame,
+                near: Callable[[Column, Column], Column]) -> DataFrame:
     """Components (``node``, ``root``) of the nodes that share a bucket and pass ``verify``.
 
     ``shared`` comes from :func:`shared_buckets`; ``verify`` gets pairs (``a``, ``b``) and returns
     the true ones.  First every node is compared with the smallest node of its buckets, which joins
     nearly all of a group by few pairs per node.  After that only nodes in different
     components are compared: in buckets of up to ``SMALL`` nodes all of them, in larger ones the
-    nodes outside the bucket's main component with further leaders, new ones each round, until a
-    round finds no link.
+    nodes outside the bucket's main component, first with further leaders, new ones each round, and
+    once that finds few links with all nodes of the bucket.  So every link within a bucket counts.
 
-    With ``sketches`` (``node``, ``sketch``), a node and all leaders of its bucket meet in one row,
-    and only leaders for which ``near`` (sketch, array of leaders' sketches) is true make a pair.
+    In larger buckets many nodes meet in one row, as two arrays of (``node``, ``root``, ``sketch``)
+    with the ``sketch`` from ``sketches`` (``node``, ``sketch``).  ``near`` returns the pairs
+    (``a``, ``b``) between them that are worth a ``verify``, as :func:`near_pairs` does.
     """
     groups = components(stored(verify(shared.filter("node <> leader").select(
         F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs"))
@@ -101,29 +113,39 @@ def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame],
         few.filter("node <> leader"), "bucket").filter(
         (F.col("a") > F.col("node")) & (F.col("a_root") != F.col("root"))).select(
         "a", F.col("node").alias("b"))
-    many = shared.filter(F.col("n") > SMALL).select("bucket", "node")
-    turn = 0
+    many = shared.filter(F.col("n") > SMALL).select("bucket", "node", "n").join(sketches, "node")
+    turn, last = 0, False
     while True:
         turn += 1
-        # The leaders follow from the nodes alone, so buckets with the same nodes share them.
         rank = F.xxhash64("node", F.lit(turn))
-        leaders = rooted(many.groupBy("bucket", F.pmod(rank, F.lit(LEADERS)).alias("slot")).agg(
-            F.min(F.struct(rank, "node"))["node"].alias("node")), groups, "node", "root")
-        main = leaders.groupBy("bucket").agg(F.mode("root").alias("main_root"))
-        strays = rooted(many, groups, "node", "root").join(main, "bucket").filter(
-            "root <> main_root")
-        if sketches is not None:
-            leaders, strays = leaders.join(sketches, "node"), strays.join(sketches, "node")
-        leaders = leaders.groupBy("bucket").agg(F.collect_list(F.struct(
-            *[c for c in leaders.columns if c in ("node", "root", "sketch")])).alias("leaders"))
-        met = strays.join(leaders, "bucket").withColumn("near", F.lit(None) if near is None else near(
-            F.col("sketch"), F.col("leaders.sketch")))
-        apart = met.select(F.col("node").alias("a"), F.explode(F.filter(
-            "leaders", lambda x, i: (x["root"] != F.col("root")) & (
-                F.lit(True) if near is None else F.get("near", i)))["node"]).alias("b"))
+        members = stored(rooted(many, groups, "node", "root"), "bucket-members")
+        main = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size")).groupBy(
+            "bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main_root"),
+                          (F.sum("size") - F.max("size")).alias("strays")).filter("strays > 0")
+        members = members.join(main, "bucket").withColumn("member", F.struct("node", "root", "sketch"))
+        # Blocks by hash: both sides of a large bucket are dealt over many rows.
+        parts = F.ceil(F.col("n") / BLOCK) if last else F.lit(1)
+        strays = members.filter("root <> main_root").groupBy(
+            "bucket", F.pmod(rank, F.ceil(F.col("strays") / BLOCK)).alias("slot")).agg(
+            F.collect_list("member").alias("left"), F.first(parts).alias("parts")).withColumn(
+            "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        if last:
+            others = members.groupBy("bucket", F.pmod(rank, parts).alias("part")).agg(
+                F.collect_list("member").alias("right"))
+        else:
+            # The leaders follow from the nodes alone, so buckets with the same nodes share them.
+            others = members.groupBy("bucket", F.pmod(rank, F.lit(LEADERS)).alias("slot")).agg(
+                F.min_by("member", rank).alias("member")).groupBy("bucket").agg(
+                F.collect_list("member").alias("right")).withColumn("part", F.lit(0).cast("long"))
+        apart = strays.join(others, ["bucket", "part"]).select(
+            F.explode(near("left", "right")).alias("pair")).select(
+            F.greatest("pair.a", "pair.b").alias("a"), F.least("pair.a", "pair.b").alias("b"))
         if turn == 1:
             apart = apart.union(pairs)
         more = stored(verify(apart.distinct()), "pairs")
-        if more.isEmpty():
+        found = more.count()
+        if found:
+            groups = merged(groups, more)
+        if last:
             return groups
-        groups = merged(groups, more)
+        last = found < FEW_LINKS

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.llm.links import link_groups, shared_buckets
@@ -147,10 +147,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (left, right))
         return pd.Series((x == y).mean(1))
 
-    @F.pandas_udf("array<boolean>")
-    def near(own: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([(np.frombuffer(x, np.uint8) == np.frombuffer(b"".join(y), np.uint8).reshape(
-            -1, PLACES)).mean(1) >= min_similarity - SLACK for x, y in zip(own, others)])
+    @F.pandas_udf("array<struct<a: long, b: long>>")
+    def close_nodes(*columns: pd.Series) -> pd.Series:
+        out = []
+        for a, a_root, x, b, b_root, y in zip(*columns):
+            x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (x, y))
+            i, j = np.nonzero(((x[:, None] == y).mean(2) >= min_similarity - SLACK)
+                              & (a_root[:, None] != b_root))
+            out.append([{"a": p, "b": q} for p, q in zip(a[i].tolist(), b[j].tolist())])
+        return pd.Series(out)
+
+    def near(left: str, right: str) -> Column:
+        return close_nodes(*[f"{side}.{part}" for side in (left, right)
+                             for part in ("node", "root", "sketch")])
 
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.llm import exact_dedup, fuzzy_lines, near_dedup, queries, repeated_passages
-from civitas.llm.links import components
+from civitas.llm.links import components, link_groups, near_pairs, shared_buckets
 from tests.llm.data import DOCUMENTS, ODD, documents, prose
 
 
@@ -46,6 +46,23 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_large_buckets_lose_no_link(spark):
+    # One large group and many pairs of neighbours in one bucket.
+    values = {i: 0 for i in range(200)} | {i: 10 * (i // 2) + i % 2 for i in range(200, 800)}
+    nodes = spark.createDataFrame(list(values.items()), "node long, sketch long")
+
+    def alike(x, y):
+        return F.abs(x - y) <= 1
+
+    def verify(pairs):
+        return pairs.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").filter(
+            alike(F.col("x"), F.col("y"))).select("a", "b")
+
+    shared = shared_buckets(nodes.select(F.lit(1).alias("bucket"), "node"))
+    got = link_groups(shared, verify, nodes, lambda x, y: near_pairs(x, y, alike)).collect()
+    assert {r.node: r.root for r in got} == {i: 0 if i < 200 else i - i % 2 for i in values}
+
+
 def edited(text, edits, seed):
     words, rng = text.split(), random.Random(seed)
     for i in rng.sample(range(len(words)), edits):
