@@ -27,6 +27,8 @@ SILENT = ("script", "style", "noscript", "template", "svg", "math", "iframe", "o
 # Elements whose text is page furniture, and those that hold the main text.
 FURNITURE = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"))
 CONTENT = frozenset(("article", "main"))
+# Silent elements whose text runs to the end of the page where the end tag is missing.
+RAW = frozenset("script style noscript template iframe title textarea noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in class, id and role attributes that mark page furniture.
 FURNITURE_WORDS = frozenset(
@@ -36,6 +38,13 @@ FURNITURE_WORDS = frozenset(
     "disqus reply replies respond share sharing social related recommended newsletter subscribe "
     "signup login search pagination pager widget copyright legal disclaimer toolbar "
     "contentinfo complementary".split())
+# Those, and elements, whose own articles are furniture too: comments and teasers.
+TEASER_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored promo comment comments disqus reply replies "
+    "respond related recommended".split())
+TEASERS = FURNITURE - {"form", "fieldset", "header"}
+# First parts of names that tell how a page is laid out, such as "has-sidebar".
+LAYOUT = frozenset("has with without no is".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
                    r"|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S)
@@ -122,11 +131,15 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
 
     Character references are decoded and white space becomes one space.  Markup may be broken or
     cut off: an end tag closes what is open inside its element, and one without a start is ignored.
+
+    What stands in furniture is furniture, but for a main element, and for an article unless it is
+    among comments or teasers: pages often wrap all they hold in a form or a "sidebar" layout.
     """
     blocks: list[tuple[str, int, float, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []
+    # Open elements: tag, whether it holds the main text, and 1 in furniture or 2 among teasers.
+    opened: list[tuple[str, bool, int]] = []
     in_link = False
 
     def close_block() -> None:
@@ -136,7 +149,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             links = len(unescape(" ".join(linked)).split())
             content = any(o[1] for o in opened)
             blocks.append((text, words, min(links / words, 1.0), content,
-                           any(o[2] for o in opened)))
+                           bool(opened and opened[-1][2])))
         parts.clear()
         linked.clear()
 
@@ -164,20 +177,31 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
                     del opened[k:]
                     break
             continue
+        if tag in ("svg", "math") and m[3].endswith("/"):
+            continue
         if tag in ENDS:
             end = ENDS[tag].search(html, at)
-            # An unclosed head ends where the body starts.
-            at = end.end() if end else at if tag == "head" else len(html)
+            at = end.end() if end else len(html) if tag in RAW else at
         elif tag == "a":
             in_link = True
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li") and opened and opened[-1][0] == tag:
                 opened.pop()
-            names = {w for n in NAMES.findall(m[3]) for w in re.split(r"[\W_]+", "".join(n).lower())}
-            heading = tag == "header" and any(o[1] for o in opened)
-            opened.append((tag, tag in CONTENT, not heading and (
-                tag in FURNITURE or tag not in ("html", "body", "article", "main")
-                and not names.isdisjoint(FURNITURE_WORDS))))
+            names = set()
+            for name in " ".join(map("".join, NAMES.findall(m[3]))).lower().split():
+                words = re.split(r"[\W_]+", name)
+                if words[0] not in LAYOUT:
+                    names.update(words)
+            around = opened[-1][2] if opened else 0
+            if tag == "main" or tag == "article" and around == 1:
+                around = 0
+            own = 0
+            if tag in FURNITURE:
+                heading = tag == "header" and any(o[1] for o in opened)
+                own = 0 if heading else 1 + (tag in TEASERS)
+            elif tag not in ("html", "body", "article", "main") and names & FURNITURE_WORDS:
+                own = 1 + bool(names & TEASER_WORDS)
+            opened.append((tag, tag in CONTENT, max(around, own)))
     close_block()
     return blocks
 

@@ -130,3 +130,17 @@ def test_odd_rows_and_empty_tables(spark):
         assert operator(spark.createDataFrame([], DOCUMENTS)).count() == 0
     assert decontamination.find_leaks(documents(spark, ODD), items).count() == 0
     assert decontamination.find_leaks(spark.createDataFrame([], DOCUMENTS), items).count() == 0
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<div class='layout has-sidebar'><article><p>{}</p></article></div>", 1),
+    ("<div class='page has-sidebar'><p>{}</p></div>", 1),
+    ("<div class='page sidebar-right'><article><p>{}</p><aside>{}</aside></article></div>", 1),
+    ("<form><main><p>{}</p></main></form>", 1),
+    ("<p>{}</p><svg class='icon'/><p>{}</p>", 2),
+    ("<p>{}</p><button>more<p>{}</p>", 2),
+    ("<div class='comments-area'><article><p>{}</p></article></div>", 0)])
+def test_wrappers_and_open_elements_lose_no_article(page, expected):
+    text = " ".join(["word"] * 40)
+    got = main_text.main_text(page.replace("{}", text), main_text.block_tree())
+    assert got == " ".join([text] * expected)
