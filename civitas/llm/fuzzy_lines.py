@@ -1,13 +1,15 @@
 """Fuzzy line deduplication: keep one of all lines that are equal up to small edits.
 
 Lines are normalised to lower-case words.  Different lines meet when their SimHash fingerprints
-agree in one of several blocks of bits and their longest word is the same; a pair counts as equal
-when its edit similarity is high enough.  Everything runs as DataFrame expressions.
+agree in one of several blocks of bits and their longest word is the same, or when three of their
+seven sampled words agree, whichever words were edited; a pair counts as equal when its edit
+similarity is high enough.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ from civitas.session import stored
 # Bit counters share a long, three at a time: sums up to two million words stay apart.
 LANES, LANE_BITS = 3, 21
 BITS = LANES * LANE_BITS
+# Words sampled from a line, and how many of them two lines must share to meet.
+SAMPLES, SHARED = 7, 3
+# Lines of fewer words, or of longer ones on average, are taken as pairs of letters: short lines,
+# and scripts without spaces.
+FEWEST_WORDS, LONGEST_MEAN = 5, 15
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -34,9 +41,20 @@ def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> D
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """SimHash of each line (``node``, ``norm``) and its longest word (``anchor``)."""
-    words = lines.select("node", F.explode(F.split("norm", " ")).alias("word")).select(
+    """SimHash of each line (``node``, ``norm``), its longest word (``anchor``) and ``samples``.
+
+    Each sample is the word with the earliest of random times, which longer words tend to have, so
+    two lines agree in a sample with about the share of text in common words.
+    """
+    split = F.split("norm", " ")
+    parts = F.when((F.size(split) < FEWEST_WORDS) | (F.length("norm") > LONGEST_MEAN * F.size(split)),
+                   F.regexp_extract_all("norm", F.lit("(?=(..))"), F.lit(1))).otherwise(split)
+    words = lines.select("node", F.explode(parts).alias("word")).select(
         "node", F.xxhash64("word").alias("h"), F.length("word").alias("n"))
+
+    def time(k: int) -> Column:
+        return -F.log((F.shiftrightunsigned(F.xxhash64("h", F.lit(k)), 11) + 0.5) / (1 << 53)) / F.col("n")
+
     # Every 21st bit of a hash, each at the foot of its own counter.
     feet = F.lit(sum(1 << LANE_BITS * i for i in range(LANES)))
     sums = words.groupBy("node").agg(
@@ -44,7 +62,8 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         F.max(F.shiftleft(F.least("n", F.lit(1 << 14)).cast("long"), 48).bitwiseOR(
             F.shiftrightunsigned("h", 16))).alias("anchor"),
         *[F.try_sum(F.shiftrightunsigned("h", k).bitwiseAND(feet)).alias(f"lane{k}")
-          for k in range(LANE_BITS)])
+          for k in range(LANE_BITS)],
+        *[F.min(time(k)).alias(f"sample{k}") for k in range(SAMPLES)])
 
     def bit(i: int) -> Column:
         count = F.shiftrightunsigned(F.col(f"lane{i % LANE_BITS}"), i - i % LANE_BITS).bitwiseAND(
@@ -52,7 +71,7 @@ def fingerprints(lines: DataFrame) -> DataFrame:
         return F.shiftleft((count * 2 > F.col("words")).cast("long"), i)
 
     return sums.select("node", "anchor", reduce(Column.bitwiseOR, map(bit, range(BITS))).alias(
-        "simhash"))
+        "simhash"), F.array(*[f"sample{k}" for k in range(SAMPLES)]).alias("samples"))
 
 
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,9 +81,9 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (``kept_doc``, ``kept_line``), the first of its group by document id and line.
 
     Two lines are linked when their edit similarity (1 less the edit distance over the longer
-    length) reaches ``min_similarity``, their fingerprints share one of ``max_distance + 1``
-    blocks, as any two at most ``max_distance`` bits apart do, and they share their longest word.
-    Groups are the connected lines.
+    length) reaches ``min_similarity`` and they meet: by ``SHARED`` of their ``SAMPLES`` sampled words,
+    or by their longest word and one of ``max_distance + 1`` blocks of their fingerprints, as any two
+    at most ``max_distance`` bits apart share.  Groups are the connected lines.
 
     Lines with fewer than ``min_words`` words are left alone, so null and empty texts lose
     nothing.  Repeated rows of one document count as one occurrence of each line.
@@ -77,6 +96,8 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     edges = [BITS * k // blocks for k in range(blocks + 1)]
     keys = [F.xxhash64("anchor", F.lit(k), F.shiftrightunsigned("simhash", a).bitwiseAND(
         F.lit((1 << (b - a)) - 1).cast("long"))) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    keys += [F.xxhash64(F.lit(blocks + k), *[F.get("samples", i) for i in chosen])
+             for k, chosen in enumerate(combinations(range(SAMPLES), SHARED))]
 
     def similar(x: Column, y: Column) -> Column:
         # Edits allowed; the distance is only worked out that far.

@@ -118,6 +118,27 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     assert kept[1] == f"{line[2]}!" and kept[3] == "too short" and kept[5] is None
 
 
+def test_edited_lines_are_found_whichever_words_were_edited(spark):
+    # Made-up lines; each is followed by a copy with one wrong letter in some of its words.
+    rng = random.Random(5)
+    pairs, kinds = [], []
+    for words, edits in ((5, 1), (10, 1), (10, 2), (20, 2), (20, 4)):
+        for longest in (False, True):
+            for _ in range(40):
+                line = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 10)))
+                        for _ in range(words)]
+                order = rng.sample(range(words), words)
+                if longest:
+                    order.sort(key=lambda i: -len(line[i]))
+                copy = [w[:-1] + "z" if i in order[:edits] else w for i, w in enumerate(line)]
+                pairs.append("\n".join([" ".join(line), " ".join(copy)]))
+                kinds.append((words, edits, longest))
+    found = Counter(kinds[r.doc_id] for r in fuzzy_lines.duplicate_lines(
+        documents(spark, pairs)).collect() if r.kept_doc == r.doc_id)
+    assert len(found) == 10 and min(found.values()) >= 30, found
+    assert sum(found.values()) >= 0.93 * len(pairs), found
+
+
 def brute_removed(texts, length):
     """Removed spans per text by counting every string."""
     data = [(t or "").encode() for t in texts]
