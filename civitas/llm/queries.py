@@ -51,8 +51,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that repeat an earlier line up to small edits, with the occurrence that stays."""
-    return fuzzy_lines.duplicate_lines(read(spark, root, "documents"))
+    """Lines that repeat an earlier line up to small edits, with the occurrence that stays; short
+    lines and scripts without spaces take part too."""
+    return fuzzy_lines.duplicate_lines(read(spark, root, "documents"), min_words=1)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -139,6 +139,15 @@ def test_edited_lines_are_found_whichever_words_were_edited(spark):
     assert sum(found.values()) >= 0.93 * len(pairs), found
 
 
+def test_short_lines_and_scripts_without_spaces_take_part(spark, scratch_dir):
+    long = "数据清洗是训练语言模型之前最重要的一步工作"
+    documents(spark, [f"Read more\n{long}", "read more!\nshare", f"{long[:-1]}程\n\nRead more"]
+              ).write.parquet(f"{scratch_dir}/short-lines/documents.parquet")
+    got = queries.duplicate_lines(spark, f"{scratch_dir}/short-lines").collect()
+    assert {(r.doc_id, r.line, r.kept_doc, r.kept_line) for r in got} == {
+        (1, 0, 0, 0), (2, 0, 0, 1), (2, 2, 0, 0)}
+
+
 def brute_removed(texts, length):
     """Removed spans per text by counting every string."""
     data = [(t or "").encode() for t in texts]
