@@ -23,9 +23,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Id and text together tell rows apart, so ids may be null or shared by different texts; of
+    repeated rows one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(rows, id_col="_row").select("_row", "class_id").distinct()
+    kept = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(stored(kept.select("_row"), "near-duplicates"), "_row").dropDuplicates(
+        ["_row"]).select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

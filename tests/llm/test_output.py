@@ -80,3 +80,11 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark):
     blocks = corpus_pipeline.run(spark, root)
     assert set(sum((r.doc_ids for r in blocks.select("doc_ids").collect()), [])) == {
         r.doc_id for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
+    a, b, c = (prose(60, s) for s in range(3))
+    docs = documents(spark, [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, b), (4, ""),
+                             (4, ""), (5, "")])
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, a), (2, b), (3, c), (4, ""), (5, "")]
