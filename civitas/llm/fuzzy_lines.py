@@ -99,15 +99,23 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys += [F.xxhash64(F.lit(blocks + k), *[F.get("samples", i) for i in chosen])
              for k, chosen in enumerate(combinations(range(SAMPLES), SHARED))]
 
+    lengths = texts.select("node", F.length("norm").alias("length"))
+
+    def allowed(x: Column, y: Column) -> Column:
+        """Edits between lines of these lengths."""
+        return F.floor(F.greatest(x, y) * (1 - min_similarity) + 1e-9).cast("int")
+
     def similar(x: Column, y: Column) -> Column:
-        # Edits allowed; the distance is only worked out that far.
-        allowed = F.floor(F.greatest(F.length(x), F.length(y)) * (1 - min_similarity) + 1e-9
-                          ).cast("int")
-        return (F.abs(F.length(x) - F.length(y)) <= allowed) & (
-            F.call_function("levenshtein", x, y, allowed) >= 0)
+        # The distance is only worked out as far as it may go.
+        edits = allowed(F.length(x), F.length(y))
+        return (F.abs(F.length(x) - F.length(y)) <= edits) & (
+            F.call_function("levenshtein", x, y, edits) >= 0)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
+        # Lengths alone rule out most pairs, before any text is moved.
+        close = pairs.join(lengths.toDF("a", "m"), "a").join(lengths.toDF("b", "n"), "b").filter(
+            F.abs(F.col("m") - F.col("n")) <= allowed(F.col("m"), F.col("n"))).select("a", "b")
+        return close.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
             similar(F.col("x"), F.col("y"))).select("a", "b")
 
     groups = link_groups(shared_buckets(marks.select(

@@ -78,6 +78,8 @@ def rooted(rows: DataFrame, groups: DataFrame, node: str, root: str) -> DataFram
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The (``bucket``, ``node``) rows of buckets with several nodes, with the bucket's smallest
     node as ``leader`` and its size ``n``."""
+    # Dealt out once, for the sizes and for the join.
+    members = members.repartition("bucket")
     sizes = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     return stored(members.join(sizes, "bucket"), "buckets")
