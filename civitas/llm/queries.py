@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import (decontamination, exact_dedup, fuzzy_lines, main_text, near_dedup,
-                         quality_prior, repeated_passages, source_mixing, token_packing,
-                         toxic_spans)
+from civitas.llm import (decontamination, exact_dedup, filter_audit, fuzzy_lines, license_scan,
+                         main_text, merkle_manifest, near_dedup, quality_prior, repeated_passages,
+                         source_mixing, token_packing, toxic_spans)
 from civitas.session import stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +94,25 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of every document; the newest one, by id, stays."""
     return exact_dedup.exact_groups(read(spark, root, "documents"), keep="largest")
+
+
+def licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices and expressions of every document."""
+    return license_scan.scan_licences(read(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in every order and at every step."""
+    return filter_audit.audit_filters(filter_audit.failure_cells(
+        read(spark, root, "documents"), read(spark, root, "labels")))
+
+
+def tamper_check(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, checked against copies of which every third, by the CRC-32 of its
+    id, has lost its capitals."""
+    def leaf(text: Column) -> Column:
+        return merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.when(changed, exact_dedup.ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    return merkle_manifest.manifest(read(spark, root, "documents"), leaf(F.col("text")), leaf(lowered))
