@@ -15,10 +15,12 @@ Published yearly files change their delimiter (comma, tab, pipe) and their heade
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,35 +58,78 @@ def _header_line(spark: SparkSession, path: str) -> str:
     return spark.read.text(path).first()[0]
 
 
+def file_layout(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """Delimiter and header names, as written, of a file or of a folder with one layout."""
+    line = _header_line(spark, path)
+    sep = sniff_delimiter(line)
+    return sep, next(csv.reader([line], delimiter=sep))
+
+
 def layouts(spark: SparkSession, paths: Sequence[str], aliases: dict[str, str] | None = None
             ) -> dict[tuple[str, tuple[str, ...]], list[str]]:
     """Files grouped by (delimiter, normalised header)."""
     groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
     for path in paths:
-        line = _header_line(spark, path)
-        sep = sniff_delimiter(line)
-        names = tuple(normalize_headers(line.split(sep), aliases))
-        groups.setdefault((sep, names), []).append(path)
+        sep, header = file_layout(spark, path)
+        groups.setdefault((sep, tuple(normalize_headers(header, aliases))), []).append(path)
     return groups
 
 
-def read_layout(spark: SparkSession, paths: Sequence[str], sep: str, names: Sequence[str],
-                schema: T.StructType) -> DataFrame:
-    """Read files of one layout as text and cast to the target schema's types; target
-    columns the layout lacks are null, columns the target does not know are dropped."""
+def read_cells(spark: SparkSession, paths: Sequence[str], sep: str, names: Sequence[str],
+               schema: T.StructType) -> DataFrame:
+    """The cells of files of one layout as text, under the target schema's columns; those the layout
+    lacks are null, columns the target does not know are dropped.
+
+    Quoted cells may hold delimiters, line breaks and doubled quotes.  A record can then run over
+    several lines, so each file is read by one task; large drops should come as several files.
+    """
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = (spark.read.schema(text_schema).option("header", True).option("sep", sep)
+           .option("quote", '"').option("escape", '"').option("multiLine", True)
            .option("mode", "PERMISSIVE").csv(list(paths)))
-    cols = []
-    for field in schema.fields:
-        if field.name in names:
-            c = F.col(field.name)
-            if not isinstance(field.dataType, T.StringType):
-                c = F.trim(c).try_cast(field.dataType)
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*[(F.col(f.name) if f.name in names else F.lit(None).cast("string")).alias(f.name)
+                        for f in schema.fields])
+
+
+def typed_cell(field: T.StructField) -> Column:
+    """A text cell as its column's type; text that does not parse is null."""
+    cell = F.col(field.name)
+    return cell if isinstance(field.dataType, T.StringType) else F.trim(cell).try_cast(field.dataType)
+
+
+def typed(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text cells cast to the schema's types."""
+    return cells.select(*[typed_cell(f).alias(f.name) for f in schema.fields])
+
+
+def stack_drops(spark: SparkSession, drops: Mapping[str, str], schema: T.StructType,
+                aliases: dict[str, str] | None = None, label: str = "year") -> DataFrame:
+    """The text cells of all drops (label to path) under the schema's columns, with each drop's label."""
+    frames = []
+    for name, path in drops.items():
+        sep, header = file_layout(spark, path)
+        cells = read_cells(spark, [path], sep, normalize_headers(header, aliases), schema)
+        frames.append(cells.withColumn(label, F.lit(name)))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def control_totals(cells: DataFrame, schema: T.StructType, by: Sequence[str]) -> DataFrame:
+    """Per group and column of the schema: ``n_rows``, ``n_values`` (cells with text), ``n_failed`` (those
+    that do not parse as the column's type) and ``total``, the sum of an integer column.
+
+    A column under a wrong header has no values, and a wrong type or delimiter shows as failed cells.
+    All columns are summed up in one pass.
+    """
+    def account(field: T.StructField) -> Column:
+        filled, value = F.col(field.name) != "", typed_cell(field)
+        whole = isinstance(field.dataType, (T.ShortType, T.IntegerType, T.LongType))
+        return F.struct(
+            F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(filled).alias("n_values"), F.count_if(filled & value.isNull()).alias("n_failed"),
+            (F.sum(value).cast("long") if whole else F.lit(None).cast("long")).alias("total"))
+
+    return cells.groupBy(*by).agg(F.array(*map(account, schema.fields)).alias("accounts")).select(
+        *by, F.inline("accounts"))
 
 
 def ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
@@ -93,13 +138,9 @@ def ingest(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
 
     ``paths`` are files, or folders holding the files of one drop (all with one layout).
     """
-    per_layout = {key: read_layout(spark, files, key[0], key[1], schema)
+    per_layout = {key: typed(read_cells(spark, files, *key, schema), schema)
                   for key, files in layouts(spark, paths, aliases).items()}
-    frames = list(per_layout.values())
-    stacked = frames[0]
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f)
-    return stacked, per_layout
+    return reduce(DataFrame.unionByName, per_layout.values()), per_layout
 
 
 # Header spellings of the published absenteeism files mapped to the common names.
