@@ -109,6 +109,57 @@ def coordinate_arrays(geometry: Column | str) -> tuple[Column, Column]:
     return xs, ys
 
 
+def ring_edges(ring: Column) -> Column:
+    """The edges of a ring as struct(x1, y1, x2, y2), the closing one included."""
+    rotated = F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 1, 1))
+    return F.zip_with(ring, rotated, lambda p, q: F.struct(
+        p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2")))
+
+
+def meets_window(geometry: Column | str, x0: float, y0: float, x1: float, y1: float) -> Column:
+    """True when a geometry's region, border included and holes excluded, shares a point with the window.
+
+    Either an edge enters the window, or the window lies whole inside or outside; then its corner
+    decides.
+    """
+    def along(start: Column, end: Column, low: float, high: float) -> tuple[Column, Column]:
+        """The part of an edge, as shares of its length, between two limits."""
+        step = F.nullif(end - start, F.lit(0.0))
+        inside = start.between(low, high)
+        a, b = (low - start) / step, (high - start) / step
+        return (F.coalesce(F.least(a, b), F.when(inside, 0.0).otherwise(2.0)),
+                F.coalesce(F.greatest(a, b), F.when(inside, 1.0).otherwise(-1.0)))
+
+    def enters(e: Column) -> Column:
+        (a, b), (c, d) = along(e["x1"], e["x2"], x0, x1), along(e["y1"], e["y2"], y0, y1)
+        return F.greatest(a, c, F.lit(0.0)) <= F.least(b, d, F.lit(1.0))
+
+    def right_of_corner(e: Column) -> Column:
+        x = e["x1"] + (y0 - e["y1"]) * (e["x2"] - e["x1"]) / F.nullif(e["y2"] - e["y1"], F.lit(0.0))
+        return ((e["y1"] > y0) != (e["y2"] > y0)) & (x > x0)
+
+    def polygon_meets(polygon: Column) -> Column:
+        edges = F.flatten(F.transform(polygon, ring_edges))
+        return F.exists(edges, enters) | (F.size(F.filter(edges, right_of_corner)) % 2 == 1)
+
+    return F.coalesce(F.exists(_col(geometry), polygon_meets), F.lit(False))
+
+
+def curve_position(box: Column, bounds: tuple[float, float, float, float], bits: int = 20) -> Column:
+    """Place of a box's centre on a curve that keeps neighbours together (Z-order within ``bounds``)."""
+    def scaled(low: Column, high: Column, start: float, end: float) -> Column:
+        at = ((low + high) / 2 - start) / (end - start) * (1 << bits)
+        return F.greatest(F.lit(0), F.least(F.lit((1 << bits) - 1), F.floor(at))).cast("long")
+
+    x = scaled(box["min_x"], box["max_x"], bounds[0], bounds[2])
+    y = scaled(box["min_y"], box["max_y"], bounds[1], bounds[3])
+    place = F.lit(0).cast("long")
+    for k in range(bits):
+        place = place.bitwiseOR(F.shiftleft(x.bitwiseAND(F.lit(1 << k)), k)).bitwiseOR(
+            F.shiftleft(y.bitwiseAND(F.lit(1 << k)), k + 1))
+    return place
+
+
 # ---------------------------------------------------------------------------------------
 # Ring checks
 # ---------------------------------------------------------------------------------------

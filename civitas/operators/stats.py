@@ -41,6 +41,29 @@ def weighted_median(df: DataFrame, by: Sequence[str], value: str, weight: str,
     return staged.filter(crossing).select(*cols)
 
 
+def weighted_median_interval(df: DataFrame, by: Sequence[str], value: str, weight: str,
+                             z: float = 1.645) -> DataFrame:
+    """Confidence interval (``lower``, ``upper``) of the weighted median per ``by`` group.
+
+    The share of weight below the median has a standard error of its own; the bounds are the values at
+    which the weighted distribution reaches one half less and plus ``z`` times that error (Woodruff's
+    method).  Both are null where that leaves the range of shares, or without weight.
+    """
+    pooled = df.groupBy(*by, value).agg(F.sum(weight).alias("_w"),
+                                        F.sum(F.col(weight) * F.col(weight)).alias("_ww"))
+    whole = Window.partitionBy(*by)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("_w").over(whole)
+    shares = pooled.select(
+        *by, F.col(value).cast("double").alias("_v"),
+        (F.sum("_w").over(upto) / F.nullif(total, F.lit(0))).alias("_share"),
+        (z * 0.5 * F.sqrt(F.sum("_ww").over(whole)) / F.nullif(total, F.lit(0))).alias("_margin"))
+    known = F.col("_margin") < 0.5
+    return shares.groupBy(*by).agg(
+        F.min(F.when(known & (F.col("_share") >= 0.5 - F.col("_margin")), F.col("_v"))).alias("lower"),
+        F.min(F.when(known & (F.col("_share") >= 0.5 + F.col("_margin")), F.col("_v"))).alias("upper"))
+
+
 def weighted_median_bucketed(df: DataFrame, by: Sequence[str], value: str, weight: str,
                              out: str = "median", count_col: str | None = None,
                              bucket_width: int = 64) -> DataFrame:

@@ -73,15 +73,27 @@ def replicate_moments(df: DataFrame, by: Sequence[str], replicates: str, y: Colu
     per replicate, but the stage stays narrow enough for whole-stage code generation and the
     number of replicates is not baked into the plan.
     """
-    cols = [*by, y.alias("_y")] + ([x.alias("_x")] if x is not None else [])
-    adds = (y != 0) if x is None else ((y != 0) | (x != 0))
-    long = df.filter(adds).select(*cols, F.posexplode(replicates).alias("_pos", "_rw"))
+    values = df.select(*by, replicates, y.alias("_y"), *([] if x is None else [x.alias("_x")]))
+    adds = F.col("_y") != 0 if x is None else (F.col("_y") != 0) | (F.col("_x") != 0)
+    # Rows that add nothing give one row without a position.  A filter in front would repeat the whole
+    # expression behind ``y``, which can grow too large to be compiled.
+    long = values.select(*by, *values.columns[len(by) + 1:], F.posexplode_outer(
+        F.when(adds, F.col(replicates))).alias("_pos", "_rw")).filter(F.col("_pos").isNotNull())
     aggs = [F.sum(F.col("_rw") * F.col("_y")).alias("r_y")]
     if x is not None:
         aggs.append(F.sum(F.col("_rw") * F.col("_x")).alias("r_x"))
     return long.groupBy(*by, (F.col("_pos") + 1).alias("rep")).agg(*aggs)
 
 
+def cluster_moments(df: DataFrame, by: Sequence[str], weight: str, y: Column, cluster: str) -> DataFrame:
+    """Moments of a total as from :func:`moments`, but with the clusters (such as households) as the
+    sampled units: ``m_yy`` adds up the squares of their weighted sums."""
+    units = moments(df, [*by, cluster], weight, y)
+    return units.groupBy(*by).agg(
+        F.sum("m_rows").alias("m_rows"), F.sum("m_valid").alias("m_valid"), F.sum("m_y").alias("m_y"),
+        F.sum(F.col("m_y") * F.col("m_y")).alias("m_yy"))
+
+
 def rollup(m: DataFrame, by: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Re-add moments at a coarser key; ``carry`` columns are constant and kept as they are."""
     cols = [c for c in m.columns if c.startswith("m_")]
@@ -180,28 +192,36 @@ class SurveyDesign:
 
     ``n`` is fixed when the design is declared: restricting the design to a subpopulation
     keeps the full design's size, as linearisation requires.  ``replicates`` names an array
-    column of replicate weights and ``scale`` their variance scale.
+    column of replicate weights and ``scale`` their variance scale.  ``cluster`` names the sampled unit
+    where whole groups of rows were drawn, such as households; totals then take it for the source of
+    variance.
     """
 
     def __init__(self, data: DataFrame, weight: str, replicates: str | None = None,
-                 scale: float = 4 / 80):
+                 scale: float = 4 / 80, cluster: str | None = None):
         self.data = data
         self.weight = weight
         self.replicates = replicates
         self.scale = scale
-        self.n = data.select(F.count(F.lit(1))).scalar()
+        self.cluster = cluster
+        self.n = data.select(F.count_distinct(cluster) if cluster else F.count(F.lit(1))).scalar()
 
     def _domain(self, where: Column | None) -> DataFrame:
         return self.data if where is None else self.data.filter(where)
 
     def total(self, y: Column, by: Sequence[str], where: Column | None = None) -> DataFrame:
-        m = moments(self._domain(where), by, self.weight, y)
+        df = self._domain(where)
+        m = (cluster_moments(df, by, self.weight, y, self.cluster) if self.cluster
+             else moments(df, by, self.weight, y))
         exact = _is_integral(self.data, F.col(self.weight) * y)
         total, se = finish_total(m, self.n, exact)
         return m.select(*by, total.alias("total"), se.alias("se"))
 
     def ratio(self, y: Column, x: Column, by: Sequence[str], where: Column | None = None
               ) -> DataFrame:
+        """Ratios with linearization standard errors, rows taken for the sampled units."""
+        if self.cluster:
+            raise ValueError("ratios are estimated from designs without clusters")
         m = moments(self._domain(where), by, self.weight, y, x)
         r, se = finish_ratio(m, self.n)
         return m.select(*by, r.alias("ratio"), se.alias("se"))

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from civitas.functions import geometry as geo
 from civitas.functions.expressions import ratio, strict_sum
 from civitas.operators.spatial import AREA_EPS, overlay_pairs
+from civitas.sources.layers import read_window, write_layer
 
 # Grid cell for the candidate join, in metres.  Coverage areas are small next to districts,
 # so a cell somewhat larger than a typical coverage area keeps most areas in one cell while a
 # district spans a bounded number of cells.
 CELL_SIZE = 20_000.0
 
+# A map window in degrees: west, south, east, north.
+WINDOW = (-116.5, 37.6, -116.0, 38.1)
+
 COVERAGE_COLUMNS = ["feature_id", "provider_id", "tech_code", "max_ad_down", "max_ad_up"]
 
 
@@ -37,6 +41,14 @@ def coverage_reproject(coverage: DataFrame) -> DataFrame:
                     geo.lonlat_to_web_mercator("geometry").alias("geometry"))
 
 
+def coverage_in_window(coverage: DataFrame, path: str, window: tuple[float, ...] = WINDOW) -> DataFrame:
+    """Store the coverage layer at ``path`` with neighbours together, and read the areas that meet a
+    window from it."""
+    write_layer(coverage.dropDuplicates(["feature_id"]), path)
+    return read_window(coverage.sparkSession, path, window).select(
+        "feature_id", "provider_id", "provider_name", "tech_code", "max_ad_down", "max_ad_up")
+
+
 def _pairs(districts: DataFrame, coverage: DataFrame, cell_size: float) -> DataFrame:
     cov = coverage_reproject(coverage)
     return overlay_pairs(districts.select("cd_code", "geometry"), "cd_code",

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 from civitas.functions.expressions import and_flag, any_flag, flag, in_set, null_of, ratio
 from civitas.operators import survey
-from civitas.operators.stats import weighted_median, weighted_median_bucketed
+from civitas.operators.small_area import shrunk, variance_between
+from civitas.operators.stats import (weighted_median, weighted_median_bucketed,
+                                     weighted_median_interval)
+from civitas.session import stored
 
 NATIONAL_RENT = 1150.0
 # National rents to compare: an even range and the rents of two other samples.
@@ -91,6 +94,17 @@ def area_median_rent(persons: DataFrame) -> DataFrame:
         "geoid", "amgr", F.col("n_units").cast("long").alias("n_units"))
 
 
+def area_median_rent_interval(persons: DataFrame) -> DataFrame:
+    """Median rents per area with the bounds of their 90 % confidence interval, null for areas with too
+    few units.
+
+    Columns: geoid, amgr, lower, upper, n_units.
+    """
+    bounds = weighted_median_interval(_standard_rental_heads(persons), ["geoid"], "rentgrs", "hhwt")
+    return area_median_rent(persons).join(bounds, "geoid").select(
+        "geoid", "amgr", "lower", "upper", "n_units")
+
+
 def area_median_rent_approx(persons: DataFrame, bucket_width: int = 64) -> DataFrame:
     """Median rent per area for very large samples, with windows of bounded size.
 
@@ -341,7 +355,10 @@ def doubled_up_students_by_county(persons: DataFrame, county_codes: DataFrame,
 def doubled_up_totals_replicate_se(persons: DataFrame, county_codes: DataFrame,
                                    national_rent: float = NATIONAL_RENT) -> DataFrame:
     """Doubled-up totals with replicate-weight standard errors."""
-    cl = classify(persons, national_rent, with_replicates=True)
+    return _replicate_totals(classify(persons, national_rent, with_replicates=True), county_codes)
+
+
+def _replicate_totals(cl: DataFrame, county_codes: DataFrame) -> DataFrame:
     y = F.col("doubledup")
     m = _finest_moments(cl, y)
     reps = survey.replicate_moments(cl, FINEST, "repwtp", y)
@@ -361,6 +378,30 @@ def doubled_up_totals_replicate_se(persons: DataFrame, county_codes: DataFrame,
     return out
 
 
+def doubled_up_se_comparison(persons: DataFrame, county_codes: DataFrame,
+                             national_rent: float = NATIONAL_RENT) -> DataFrame:
+    """Doubled-up totals with three standard errors, taking persons, households or the survey's
+    replicate weights as the source of variance, and the design effect of households.
+
+    Persons are classified once and stored for the three estimates.
+    """
+    du, keys = F.col("doubledup"), ["year", "county", "race_comb"]
+    cl = stored(classify(persons, national_rent, with_replicates=True).select(
+        *FINEST, "serial", "perwt", "doubledup", F.when(du != 0, F.col("repwtp")).alias("repwtp")),
+        "classified-persons")
+    households = cl.select(F.count_distinct("serial")).scalar()
+    by_person = _county_and_state_rows(_finest_moments(cl, du), county_codes, "count", "se_person",
+                                       lambda m: survey.finish_total(m, F.col("n")))
+    # A household lies in one county, so its squares add up to the state's.
+    by_household = _county_and_state_rows(
+        survey.cluster_moments(cl, FINEST, "perwt", du, "serial"), county_codes, "_count", "se_household",
+        lambda m: survey.finish_total(m, households))
+    by_replicate = _replicate_totals(cl, county_codes).withColumnRenamed("count_se_rep", "se_replicate")
+    effect = F.col("se_household") / F.nullif(F.col("se_person"), F.lit(0.0))
+    return by_person.join(by_household.drop("_count"), keys).join(by_replicate.drop("count"), keys).select(
+        *keys, "count", "se_person", "se_household", "se_replicate", (effect * effect).alias("design_effect"))
+
+
 def _multiplier_moments(cl: DataFrame, keys: list[str]) -> DataFrame:
     y = F.col("doubledup")
     x = F.col("doubledup") * F.col("student_aged")
@@ -422,6 +463,44 @@ def county_multiplier_check(persons: DataFrame, national_rent: float = NATIONAL_
         "year", "countyfip", "race_comb", mult.alias("mult"), se.alias("mult_se"))
 
 
+def county_multipliers_small_area(persons: DataFrame, county_codes: DataFrame,
+                                  national_rent: float = NATIONAL_RENT) -> DataFrame:
+    """A multiplier with standard error for every county and race group whose statewide one is finite.
+
+    The county's share of schoolchildren among its doubled-up people is drawn towards the state's share as
+    far as its sampling error demands; the multiplier is the inverse of that share.  ``n_persons`` counts
+    the doubled-up people in the county's sample.
+    """
+    keys = ["year", "race_comb"]
+    cl = classify(persons, national_rent).withColumn("counted", F.coalesce(
+        (F.col("doubledup") == 1) & (F.col("perwt") > 0), F.lit(False)))
+    m = stored(_multiplier_moments(cl, [*FINEST, "counted"]).withColumn(
+        "m_counted", F.when(F.col("counted"), F.col("m_rows")).otherwise(0)), "multiplier-moments")
+    mult, se = survey.finish_ratio(m, F.col("n"))
+    places = county_codes.select(F.collect_list(F.struct("statefip", "countyfip", "county_name"))).scalar()
+    state = survey.with_design_size(survey.rollup(m, keys)).select(
+        *keys, F.col("m_counted").alias("state_persons"), mult.alias("m"), se.alias("s")).filter(
+        (F.col("m") < float("inf")) & F.col("s").isNotNull()).select(
+        *keys, "state_persons", (1 / F.col("m")).alias("state_share"),
+        F.pow(F.col("s") / (F.col("m") * F.col("m")), 2).alias("state_variance"), F.inline(places))
+    own = survey.rollup(m, FINEST).filter("m_counted > 0").select(
+        *FINEST, F.col("m_counted").alias("n_persons"), (F.col("m_x") / F.col("m_y")).alias("share"))
+    areas = state.join(own, FINEST, "left").withColumn(
+        "variance", F.col("state_variance") * F.col("state_persons") / F.col("n_persons"))
+    sampled = F.when(F.col("share").isNotNull(), F.struct(
+        (F.col("share") - F.col("state_share")).alias("deviation"), "variance"))
+    # One entry per county: the array is as long as the county lookup at most.
+    between = areas.groupBy(*keys).agg(F.collect_list(sampled).alias("areas")).select(
+        *keys, variance_between(F.col("areas")).alias("between"))
+    share, variance = shrunk(*map(F.col, ("share", "variance", "state_share", "state_variance", "between")))
+    return areas.join(between, keys).select(
+        "year", F.col("county_name").alias("county"), "race_comb",
+        F.coalesce("n_persons", F.lit(0)).alias("n_persons"), share.alias("_share"),
+        variance.alias("_variance")).select(
+        "year", "county", "race_comb", "n_persons", ratio(F.lit(1.0), F.col("_share")).alias("mult"),
+        ratio(F.sqrt("_variance"), F.col("_share") * F.col("_share")).alias("mult_se"))
+
+
 def doubled_up_persons_by_county(persons: DataFrame, national_rent: float = NATIONAL_RENT
                                  ) -> DataFrame:
     """Multiplier and number of doubled-up persons in the sample (``n_persons``) per identified

@@ -165,6 +165,49 @@ def school_homeless_rate(pages: DataFrame) -> DataFrame:
                              ratio("homeless", "enrollment")).alias("rate"))
 
 
+def page_counts(pages: DataFrame) -> DataFrame:
+    """Homeless students per label of every usable page, in one array ``counts`` (label, students)."""
+    cells = F.col("race_cells")
+    staged = parsed_pages(pages).filter(F.col("reason").isNull()).select(
+        "page_id", "cds", "level", "year", "fetched_at", data_rows(cells).alias("_rows"),
+        column_by_row(cells, 1).alias("_labels"), column_by_row(cells, 3).alias("_students"))
+    return staged.select("page_id", "cds", "level", "year", "fetched_at", F.transform(
+        "_rows", lambda r: F.struct(
+            F.try_element_at("_labels", r).alias("label"),
+            parse_count(F.try_element_at("_students", r)).alias("students"))).alias("counts"))
+
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """Homeless students per page key and label, from the latest page of each key."""
+    latest = counts.groupBy("cds", "level", "year").agg(F.max_by(
+        F.struct("page_id", "fetched_at", "counts"), F.struct("fetched_at", "page_id")).alias("_p"))
+    return latest.select("cds", "level", "year", "_p.page_id", "_p.fetched_at", F.inline("_p.counts"))
+
+
+def count_revisions(counts: DataFrame) -> DataFrame:
+    """Every count that differs between the first and the latest page of a key (cds, level, year).
+
+    A suppressed or missing count is null, and differs from any number.
+    """
+    order = F.struct("fetched_at", "page_id")
+    ends = counts.groupBy("cds", "level", "year").agg(
+        F.min_by("counts", order).alias("_first"), F.max_by("counts", order).alias("_latest"),
+        F.count(F.lit(1)).alias("n_fetches"))
+    # A page has about ten labels.
+    labels = F.array_distinct(F.transform(F.concat("_first", "_latest"), lambda c: c["label"]))
+
+    def students(page: str) -> Column:
+        return F.try_element_at(F.filter(page, lambda c: c["label"].eqNullSafe(F.col("label"))),
+                                F.lit(1))["students"]
+
+    both = ends.withColumn("label", F.explode(labels)).select(
+        "cds", "level", "year", "label", students("_first").alias("first_students"),
+        students("_latest").alias("latest_students"), "n_fetches")
+    return both.filter(~F.col("first_students").eqNullSafe(F.col("latest_students"))).select(
+        "cds", "level", "year", "label", "first_students", "latest_students",
+        (F.col("latest_students") - F.col("first_students")).alias("change"), "n_fetches")
+
+
 def report_manifest(pages: DataFrame) -> DataFrame:
     """Expected state and county pages per year against what has landed."""
     parsed = parsed_pages(pages.filter(F.col("level").isin("county", "state")))

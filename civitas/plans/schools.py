@@ -280,6 +280,10 @@ def school_cds(county: Column | str, district: Column | str, school: Column | st
     return F.concat(padded(county, 2), padded(district, 5), padded(school, 7))
 
 
+# Values kept per level of a quantile sketch; ranks are then right to about 0.4 %.
+SKETCH_SIZE = 800
+
+
 def absenteeism_panel(absenteeism: DataFrame) -> DataFrame:
     """School-level rows, repeats once, with the 14-digit key and 'GRK' recoded to 'GRKN'."""
     s = absenteeism.filter(F.col("aggregate_level") == "S").dropDuplicates(ABSENTEEISM_KEYS)
@@ -299,6 +303,38 @@ def _pooled_rate(df: DataFrame, by: list[str], extra: list[Column] = ()) -> Data
     return agg.withColumn("rate", ratio(F.col("chronic"), F.col("eligible")))
 
 
+def absence_rate_summaries(absenteeism: DataFrame) -> DataFrame:
+    """One summary per year and category of the schools' absence rates: their number ``n_rates`` and a
+    quantile ``sketch``, a few kilobytes for any number of schools."""
+    rates = absenteeism_panel(absenteeism).filter(F.col("chronic").isNotNull() & (F.col("eligible") > 0))
+    return rates.groupBy("academic_year", "reporting_category").agg(
+        F.count(F.lit(1)).alias("n_rates"),
+        F.kll_sketch_agg_double(F.col("chronic") / F.col("eligible"), SKETCH_SIZE).alias("sketch"))
+
+
+def extend_summaries(absenteeism: DataFrame, path: str) -> DataFrame:
+    """Store the summaries of the given files' years below ``path``, and return those of all years.
+
+    Years that were stored before are replaced; the others' files aren't needed again.
+    """
+    summaries = absence_rate_summaries(absenteeism)
+    summaries.write.partitionBy("academic_year").option("partitionOverwriteMode", "dynamic").mode(
+        "overwrite").parquet(path)
+    return absenteeism.sparkSession.read.schema(summaries.schema).parquet(path)
+
+
+def absence_rate_quantiles(summaries: DataFrame) -> DataFrame:
+    """Quantiles of school absence rates per category, for each year and over all years (``all``), from
+    stored summaries alone."""
+    merged = summaries.groupBy("reporting_category").agg(
+        F.sum("n_rates").alias("n_rates"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    columns = ["academic_year", "reporting_category", "n_rates", "sketch"]
+    every = summaries.select(columns).union(merged.withColumn("academic_year", F.lit("all")).select(columns))
+    return every.select(*columns[:3], *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p}")
+        for p in (10, 25, 50, 75, 90)])
+
+
 def absenteeism_by_race(absenteeism: DataFrame) -> DataFrame:
     """Pooled chronic absenteeism rate per year and race category."""
     p = absenteeism_panel(absenteeism).filter(F.col("reporting_category").isin(RACE_CATEGORIES))

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitas import jobs
+from civitas.operators import replication
 from civitas.plans import broadband, checks, estimates, housing, reports, schools
+from civitas.session import shared_folder
 from civitas.sources.tables import Tables, table_path
 
 
@@ -20,6 +23,11 @@ def area_median_rent(spark: SparkSession, root: str) -> DataFrame:
     return housing.area_median_rent(Tables(spark, root).persons)
 
 
+def area_median_rent_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Area median rents with a 90 % confidence interval."""
+    return housing.area_median_rent_interval(Tables(spark, root).persons)
+
+
 def area_median_rent_approx(spark: SparkSession, root: str) -> DataFrame:
     """Median rent per area with bounded window sizes, for very large areas."""
     return housing.area_median_rent_approx(Tables(spark, root).persons)
@@ -73,6 +81,17 @@ def doubled_up_totals_replicate_se(spark: SparkSession, root: str) -> DataFrame:
     return housing.doubled_up_totals_replicate_se(t.persons, t.county_codes)
 
 
+def doubled_up_se_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Standard errors of the doubled-up totals by persons, households and replicate weights."""
+    t = Tables(spark, root)
+    return housing.doubled_up_se_comparison(t.persons, t.county_codes)
+
+
+def household_replicate_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Replicate factors per household, by successive differences."""
+    return replication.household_factors(Tables(spark, root).persons)
+
+
 def doubled_up_totals_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Weighted doubled-up totals per sub-county area, with SE."""
     return housing.doubled_up_totals_by_area(Tables(spark, root).persons)
@@ -98,6 +117,12 @@ def county_multiplier_check(spark: SparkSession, root: str) -> DataFrame:
     return housing.county_multiplier_check(Tables(spark, root).persons)
 
 
+def county_multipliers_small_area(spark: SparkSession, root: str) -> DataFrame:
+    """A usable multiplier for every county and race group, drawn towards the statewide one."""
+    t = Tables(spark, root)
+    return housing.county_multipliers_small_area(t.persons, t.county_codes)
+
+
 def adjusted_poverty_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Share of people below the adjusted poverty line per county, with SE."""
     return housing.adjusted_poverty_rate_by_county(Tables(spark, root).persons)
@@ -459,3 +484,20 @@ def report_pages_stream(spark: SparkSession, root: str) -> DataFrame:
     """Latest usable figures per page key, built incrementally as pages land."""
     from civitas.streaming import panels
     return panels.latest_pages_from_table(spark, root)
+
+
+def school_absence_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of school absence rates per category, per year and over all years."""
+    return schools.absence_rate_quantiles(schools.extend_summaries(
+        Tables(spark, root).absenteeism, shared_folder(spark, "absence-rate-summaries")))
+
+
+def coverage_in_window(spark: SparkSession, root: str) -> DataFrame:
+    """The coverage areas that meet a map window, from a layer stored by neighbourhood."""
+    return broadband.coverage_in_window(Tables(spark, root).broadband_coverage,
+                                        shared_folder(spark, "coverage-layer"))
+
+
+def homeless_count_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts revised since their page was first fetched; the latest ones are published."""
+    return jobs.release_homeless_counts(spark, root, shared_folder(spark, "releases"))
