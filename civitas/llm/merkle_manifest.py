@@ -13,9 +13,10 @@ above it; nothing has to be passed down again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitas.operators.positions import numbered
 from civitas.session import stored
 
 FANOUT = 8
@@ -39,26 +40,6 @@ def row_digest(*values: Column) -> Column:
     return digest(*map(field, values))
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows with their place (from 0) in their ``part``, in the given order, and the part's
-    ``count``.
-
-    Rows are dealt out by ranges of part and order, so a part of any size spreads over tasks; only
-    one count per task and part is summed up.
-    """
-    placed = stored(rows.repartitionByRange("part", *order).sortWithinPartitions("part", *order).select(
-        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_at")),
-        "ordered-rows")
-    part = Window.partitionBy("part")
-    shifts = placed.groupBy("part", "_task").agg(
-        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows")).select(
-        "part", "_task", F.sum("_rows").over(part).alias("count"),
-        (F.sum("_rows").over(part.orderBy("_task").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_rows") - F.col("_first")).alias("_shift"))
-    return placed.join(shifts, ["part", "_task"]).withColumn(
-        "place", F.col("_at") + F.col("_shift")).drop("_task", "_at", "_shift")
-
-
 def subtree(leaves: Column, count: Column, fanout: int, levels: int) -> Column:
     """The levels of a block's subtree, leaves first; a level is left out once the whole part, of
     ``count`` leaves, has a single node."""
@@ -122,7 +103,7 @@ def manifest(rows: DataFrame, leaf: Column, claim: Column, part_col: str = "lang
         # Tells repeated rows apart, so that they spread over tasks as well.
         "copy", F.monotonically_increasing_id()), "leaves")
     size = fanout ** levels
-    blocks = numbered(leaves, "id", "leaf", "copy").groupBy(
+    blocks = numbered(leaves, ["id", "leaf", "copy"], ["part"]).groupBy(
         "part", F.floor(F.col("place") / size).alias("place"), F.col("count").alias("leaves")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("place").alias("at"), "id", "leaf", "claim"))
                      ).alias("members"))
@@ -136,7 +117,7 @@ def manifest(rows: DataFrame, leaf: Column, claim: Column, part_col: str = "lang
         F.element_at("levels", -1), 1).alias("digest")), fanout)
     subroots = nodes.filter("place = 0").select(
         F.lit("").alias("part"), F.col("part").alias("of"), F.col("digest").alias("subroot"))
-    tops = stored(numbered(subroots, "of"), "subroots")
+    tops = stored(numbered(subroots, ["of"], ["part"]), "subroots")
     roots = tops.join(exchange(tops.select("part", "place", "count", F.col("subroot").alias("digest")),
                                fanout), ["part", "place"]).select(
         F.col("of").alias("part"), "subroot", F.col("digest").alias("root"),
@@ -160,7 +141,8 @@ def manifest(rows: DataFrame, leaf: Column, claim: Column, part_col: str = "lang
                ).alias("proof_sha256"),
         F.aggregate(p["path"], p["claim"], lambda node, s: digest(s["left"], node, s["right"])
                     ).alias("folded_root")))
-    return blocks.join(nodes.select("part", "place", "siblings"), ["part", "place"]).join(
-        roots, "part").select("subroot", "root", F.inline(proofs)).select(
+    # Roots meet the small nodes first: large blocks are never dealt out by part alone.
+    above = nodes.select("part", "place", "siblings").join(roots, "part")
+    return blocks.join(above, ["part", "place"]).select("subroot", "root", F.inline(proofs)).select(
         id_col, "leaf", "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
