@@ -100,15 +100,6 @@ def lonlat_to_web_mercator(geometry: Column | str) -> Column:
     return map_points(geometry, fx, fy)
 
 
-def coordinate_arrays(geometry: Column | str) -> tuple[Column, Column]:
-    """The x and y coordinates as two nested double arrays (polygon, ring, vertex), the
-    compact form handed to the vectorised overlay kernel."""
-    g = _col(geometry)
-    xs = F.transform(g, lambda poly: F.transform(poly, lambda r: F.transform(r, lambda p: p["x"])))
-    ys = F.transform(g, lambda poly: F.transform(poly, lambda r: F.transform(r, lambda p: p["y"])))
-    return xs, ys
-
-
 def ring_edges(ring: Column) -> Column:
     """The edges of a ring as struct(x1, y1, x2, y2), the closing one included."""
     rotated = F.concat(F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))), F.slice(ring, 1, 1))
@@ -116,6 +107,12 @@ def ring_edges(ring: Column) -> Column:
         p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2")))
 
 
+def edge_coordinates(geometry: Column | str) -> Column:
+    """The edges of all rings as one flat array: x1, y1, x2, y2 of each edge in turn."""
+    edges = F.flatten(F.transform(F.flatten(_col(geometry)), ring_edges))
+    return F.flatten(F.transform(edges, lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"])))
+
+
 def meets_window(geometry: Column | str, x0: float, y0: float, x1: float, y1: float) -> Column:
     """True when a geometry's region, border included and holes excluded, shares a point with the window.
 

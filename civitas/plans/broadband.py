@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civitas.functions import geometry as geo
 from civitas.functions.expressions import ratio, strict_sum
-from civitas.operators.spatial import AREA_EPS, overlay_pairs
+from civitas.operators.spatial import AREA_EPS, overlay_pairs, union_overlay
 from civitas.sources.layers import read_window, write_layer
 
 # Grid cell for the candidate join, in metres.  Coverage areas are small next to districts,
@@ -21,6 +21,9 @@ from civitas.sources.layers import read_window, write_layer
 # district spans a bounded number of cells.
 CELL_SIZE = 20_000.0
 
+# Advertised speeds, in Mbps, from which a place counts as served.
+SERVED_DOWN, SERVED_UP = 25.0, 3.0
+
 # A map window in degrees: west, south, east, north.
 WINDOW = (-116.5, 37.6, -116.0, 38.1)
 
@@ -80,6 +83,22 @@ def district_coverage_overlay(districts: DataFrame, coverage: DataFrame,
         "cd_code", "feature_id", "overlap_area", "max_ad_down", "max_ad_up")
 
 
+def district_served_area(districts: DataFrame, coverage: DataFrame, min_down: float = SERVED_DOWN,
+                         min_up: float = SERVED_UP, cell_size: float = CELL_SIZE) -> DataFrame:
+    """Area and share of every district where some provider advertises at least the given speeds (Mbps).
+
+    Overlapping coverage counts once; districts without any have a served area of 0.
+    """
+    fast = coverage_reproject(coverage.filter(
+        (F.col("max_ad_down") >= min_down) & (F.col("max_ad_up") >= min_up)))
+    served = union_overlay(districts.select("cd_code", "geometry"), "cd_code",
+                           fast.select("feature_id", "geometry"), "feature_id", cell_size)
+    area = F.col("covered_area")
+    out = district_area(districts).select("cd_code", "area").join(served, "cd_code", "left").select(
+        "cd_code", "area", F.when(area >= 1, F.least(area, "area")).otherwise(0.0).alias("served_area"))
+    return out.withColumn("served_share", F.when(F.col("area") != 0, F.col("served_area") / F.col("area")))
+
+
 def district_broadband(districts: DataFrame, coverage: DataFrame,
                        cell_size: float = CELL_SIZE) -> DataFrame:
     """Area-weighted advertised speeds per district, joined back to the district layer."""

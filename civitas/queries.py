@@ -435,6 +435,12 @@ def district_coverage_overlay(spark: SparkSession, root: str) -> DataFrame:
     return broadband.district_coverage_overlay(t.district_areas, t.broadband_coverage)
 
 
+def district_served_area(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each district's area where some provider advertises broadband speed."""
+    t = Tables(spark, root)
+    return broadband.district_served_area(t.district_areas, t.broadband_coverage)
+
+
 def district_broadband(spark: SparkSession, root: str) -> DataFrame:
     """Area-weighted advertised speeds per district."""
     t = Tables(spark, root)

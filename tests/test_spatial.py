@@ -1,23 +1,32 @@
-"""Overlay kernel and grid join against independent computations."""
+"""Cutting, measuring and overlaying shapes against independent computations."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
 from civitas.functions.geometry import geometry_area, lonlat_to_web_mercator
-from civitas.operators.spatial import candidate_pairs, overlay_pairs, pair_overlap
+from civitas.operators import spatial
+from civitas.operators.spatial import overlay_pairs, union_overlay
 from civitas.sources.tables import GEOMETRY
 
 
 def _g(*polys):
-    """Nested coordinate arrays from polygons given as lists of rings of (x, y)."""
-    xs = [[[p[0] for p in ring] for ring in poly] for poly in polys]
-    ys = [[[p[1] for p in ring] for ring in poly] for poly in polys]
-    return xs, ys
+    """Edges (x1, y1, x2, y2) of polygons given as lists of rings of (x, y)."""
+    return np.array([(*ring[k], *ring[(k + 1) % len(ring)]) for poly in polys for ring in poly
+                     for k in range(len(ring))], float)
+
+
+def pair_overlap(a, b, size=1000.0):
+    """(intersects, overlap area) over all cells that two shapes share."""
+    cells = {(x, y): (e, left) for x, y, e, left, _ in spatial.cut(a, size)}
+    found = [spatial.overlap(cells[x, y], (e, left), size) for x, y, e, left, _ in spatial.cut(b, size)
+             if (x, y) in cells]
+    return any(f[0] for f in found), sum(f[1] for f in found)
 
 
 def _square(x0, y0, x1, y1, clockwise=False):
@@ -26,7 +35,7 @@ def _square(x0, y0, x1, y1, clockwise=False):
 
 
 def _both(a, b):
-    return pair_overlap(*a, *b), pair_overlap(*b, *a)
+    return [pair_overlap(*pair, size) for pair in ((a, b), (b, a)) for size in (1000.0, 1.0, 0.7)]
 
 
 @pytest.mark.parametrize("a,b,expected", [
@@ -95,8 +104,8 @@ def test_random_convex_pairs_match_clipping():
         a = _convex(rng, rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(1, 6), rng.randint(3, 9))
         b = _convex(rng, rng.uniform(-5, 5), rng.uniform(-5, 5), rng.uniform(1, 6), rng.randint(3, 9))
         expected = _area(_clip(a, b)) if len(_clip(a, b)) >= 3 else 0.0
-        got = pair_overlap(*_g([a]), *_g([b[::-1]]))[1]
-        assert got == pytest.approx(expected, rel=1e-9, abs=1e-9)
+        got = [pair_overlap(_g([a]), _g([b[::-1]]), size)[1] for size in (100.0, 2.5)]
+        assert got == pytest.approx([expected] * 2, rel=1e-9, abs=1e-9)
 
 
 def test_far_from_origin_keeps_precision():
@@ -104,7 +113,9 @@ def test_far_from_origin_keeps_precision():
     x0, y0 = -13_200_000.123, 4_300_000.456
     a = _g([_square(x0, y0, x0 + 1000, y0 + 1000)])
     b = _g([_square(x0 + 1000, y0, x0 + 2000, y0 + 700)])
-    assert pair_overlap(*a, *b) == (True, 0.0)
+    for size in (20_000.0, 300.0):
+        met, area = pair_overlap(a, b, size)
+        assert met and area <= spatial.AREA_EPS
 
 
 def test_overlay_of_a_tiling_conserves_area(spark):
@@ -130,24 +141,63 @@ def test_overlay_of_a_tiling_conserves_area(spark):
             assert got[fid] == pytest.approx(a, rel=1e-9)
 
 
-def test_candidate_pairs_are_unique_and_complete(spark):
+def _frame(spark, shapes, name="id"):
+    return spark.createDataFrame(
+        [(k, [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in poly] for poly in g])
+         for k, g in shapes.items()], f"{name} long, geometry {GEOMETRY.simpleString()}")
+
+
+def test_pairs_are_complete_and_carry_no_whole_shape(spark):
     rng = random.Random(11)
-    rows = []
-    for k in range(60):
-        x, y, s = rng.uniform(0, 100), rng.uniform(0, 100), rng.uniform(0.5, 30)
-        rows.append(Row(id=k, geometry=[[[{"x": x, "y": y}, {"x": x + s, "y": y},
-                                          {"x": x + s, "y": y + s}, {"x": x, "y": y + s}]]]))
-    df = spark.createDataFrame(rows, f"id long, geometry {GEOMETRY.simpleString()}")
-    other = df.withColumnRenamed("id", "id2")
-    got = candidate_pairs(df, "id", other, "id2", 7.0).collect()
-    pairs = [(r.id, r.id2) for r in got]
-    assert len(pairs) == len(set(pairs))
-    boxes = {r.id: (r.geometry[0][0][0]["x"], r.geometry[0][0][0]["y"],
-                    r.geometry[0][0][2]["x"], r.geometry[0][0][2]["y"]) for r in rows}
-    brute = {(i, j) for i in boxes for j in boxes
-             if boxes[i][0] <= boxes[j][2] and boxes[j][0] <= boxes[i][2]
-             and boxes[i][1] <= boxes[j][3] and boxes[j][1] <= boxes[i][3]}
-    assert set(pairs) == brute
+    boxes = {k: (x, y, x + s, y + s) for k in range(60) for x, y, s in [
+        (rng.uniform(0, 100), rng.uniform(0, 100), rng.uniform(0.5, 30))]}
+    df = _frame(spark, {k: [[_square(*b)]] for k, b in boxes.items()})
+    got = overlay_pairs(df, "id", df.withColumnRenamed("id", "id2"), "id2", 7.0).filter("intersects").collect()
+    assert {(r.id, r.id2): round(r.overlap_area, 6) for r in got} == {
+        (i, j): round(w * h, 6) for i, a in boxes.items() for j, b in boxes.items()
+        if (w := min(a[2], b[2]) - max(a[0], b[0])) >= 0 and (h := min(a[3], b[3]) - max(a[1], b[1])) >= 0}
+    pieces = spatial.grid_pieces(df, "id", 7.0).collect()
+    assert max(len(r.edges) for r in pieces) <= 16 and len(pieces) > len(boxes)
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_union_counts_ground_once(spark, monkeypatch, crowd):
+    """Squares on whole coordinates, counted field by field; crowded cells are quartered."""
+    monkeypatch.setattr(spatial, "CROWD", crowd)
+    rng = random.Random(5)
+    boxes = [(x, y, x + rng.randint(0, 9), y + rng.randint(1, 9)) for x, y in
+             ((rng.randint(-5, 30), rng.randint(-5, 30)) for _ in range(25))]
+    boxes += boxes[:5] + [(0, 0, 20, 20), (3, 3, 5, 5)]
+    zones = {1: [[_square(-10, -10, 12, 40)]], 2: [[_square(12, 0, 30, 18), _square(14, 2, 20, 9)]],
+             3: [[_square(900, 900, 901, 901)]]}
+
+    def inside(zone, x, y):
+        if zone == 1:
+            return x < 12
+        return zone == 2 and 12 <= x < 30 and 0 <= y < 18 and not (14 <= x < 20 and 2 <= y < 9)
+
+    fields = {(x, y) for b in boxes for x in range(b[0], b[2]) for y in range(b[1], b[3])}
+    expected = {z: sum(inside(z, *f) for f in fields) for z in zones}
+    covers = _frame(spark, {k: [[_square(*b, clockwise=k % 2)]] for k, b in enumerate(boxes)}, "cover")
+    got = {r.id: r.covered_area for r in union_overlay(
+        _frame(spark, zones), "id", covers, "cover", 16.0).collect()}
+    for zone, area in expected.items():
+        assert got.get(zone, 0.0) == pytest.approx(area, abs=1e-6)
+
+
+def test_union_of_slanted_shapes_by_inclusion_and_exclusion():
+    rng = random.Random(8)
+    whole = (np.empty((0, 4)), np.array([[0.0, 50.0]]))
+    for _ in range(60):
+        a, b, c = ((_g([_convex(rng, rng.uniform(15, 30), rng.uniform(15, 30), rng.uniform(5, 14), 6)]),
+                    np.empty((0, 2))) for _ in range(3))
+
+        def area(*shapes):
+            return spatial.covered_area(shapes[0], list(shapes[1:]), 50.0)
+
+        assert area(whole, a, b) == pytest.approx(area(whole, a) + area(whole, b) - area(a, b), rel=1e-9)
+        assert area(c, a, b, a) == pytest.approx(area(c, b, a), rel=1e-9)
+        assert area(c, a, b) <= min(area(c, a) + area(c, b), area(whole, c)) + 1e-9
 
 
 def test_reprojection_of_known_point(spark):
@@ -160,15 +210,14 @@ def test_reprojection_of_known_point(spark):
 
 
 def test_blocked_kernel_matches_unblocked(monkeypatch):
-    from civitas.operators import spatial
     rng = random.Random(13)
     pairs = []
     for _ in range(40):
         a = _convex(rng, 0, 0, rng.uniform(1, 5), 60)
         b = _convex(rng, rng.uniform(-3, 3), rng.uniform(-3, 3), rng.uniform(1, 5), 45)
         pairs.append((_g([a]), _g([b])))
-    whole = [pair_overlap(*a, *b) for a, b in pairs]
+    whole = [pair_overlap(a, b) for a, b in pairs]
     monkeypatch.setattr(spatial, "BLOCK", 97)
-    blocked = [pair_overlap(*a, *b) for a, b in pairs]
+    blocked = [pair_overlap(a, b) for a, b in pairs]
     for (i1, a1), (i2, a2) in zip(whole, blocked):
         assert i1 == i2 and a1 == pytest.approx(a2, rel=1e-12, abs=1e-12)
