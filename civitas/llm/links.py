@@ -94,7 +94,8 @@ def near_pairs(left: Column, right: Column, test: Callable[[Column, Column], Col
 
 
 def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], sketches: DataFrame,
-                near: Callable[[Column, Column], Column]) -> DataFrame:
+                near: Callable[[Column, Column], Column],
+                search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components (``node``, ``root``) of the nodes that share a bucket and pass ``verify``.
 
     ``shared`` comes from :func:`shared_buckets`; ``verify`` gets pairs (``a``, ``b``) and returns
@@ -107,6 +108,10 @@ def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], ske
     In larger buckets many nodes meet in one row, as two arrays of (``node``, ``root``, ``sketch``)
     with the ``sketch`` from ``sketches`` (``node``, ``sketch``).  ``near`` returns the pairs
     (``a``, ``b``) between them that are worth a ``verify``, as :func:`near_pairs` does.
+
+    ``search`` can take over from the comparison with all nodes: it gets the members of the buckets with
+    nodes outside their main component (``node``, ``root`` and whether it is a ``stray`` somewhere) and
+    returns all pairs between components that may be links.
     """
     groups = components(stored(verify(shared.filter("node <> leader").select(
         F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "pairs"))
@@ -125,6 +130,10 @@ def link_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], ske
             "bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main_root"),
                           (F.sum("size") - F.max("size")).alias("strays")).filter("strays > 0")
         members = members.join(main, "bucket").withColumn("member", F.struct("node", "root", "sketch"))
+        if last and search:
+            more = stored(verify(search(members.groupBy("node", "root").agg(
+                F.max(F.col("root") != F.col("main_root")).alias("stray")))), "pairs")
+            return merged(groups, more) if more.count() else groups
         # Blocks by hash: both sides of a large bucket are dealt over many rows.
         parts = F.ceil(F.col("n") / BLOCK) if last else F.lit(1)
         strays = members.filter("root <> main_root").groupBy(

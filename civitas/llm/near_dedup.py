@@ -121,6 +121,51 @@ def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).mapInPandas(sign, "node long, bag long, bands array<long>, places binary")
 
 
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """Every shingle of each text (``node``, ``text``): ``node``, its number of shingles ``size``, and
+    ``shingle``, with a hash of its own for each time that the text repeats it."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for piece in text_slices(pdf["text"], 1_000_000):
+                part = pdf.iloc[piece]
+                keys, counts = shingle_bags(part["text"].tolist())
+                doc = (keys >> np.uint64(_HASH_BITS)).astype(np.int64)
+                at = np.repeat(np.arange(len(keys)), counts)
+                copy = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield pd.DataFrame({
+                    "node": part["node"].to_numpy()[doc[at]],
+                    "size": np.bincount(doc, counts, len(part)).astype(np.int64)[doc[at]],
+                    "shingle": mix(mix(keys[at] << np.uint64(64 - _HASH_BITS))
+                                   + copy.astype(np.uint64)).view(np.int64)})
+
+    return texts.select("node", "text").mapInPandas(split, "node long, size long, shingle long")
+
+
+def rare_shingle_pairs(texts: DataFrame, nodes: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of a stray node and one of another component that may reach the similarity.
+
+    The shingles of each text are ordered from the rarest among these texts to the most common.  Similar texts
+    share one of their first shingles, and enough can follow it in both; texts whose own edits come first
+    never meet.  No pair of similar texts is lost.  ``nodes`` has ``node``, ``root`` and ``stray``.
+    """
+    sets = stored(shingle_sets(texts.join(nodes.select("node").hint("merge"), "node")), "shingles")
+    common = sets.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Shingles of one text alone come first and can't be shared; only their number matters.
+    ordered = sets.join(common, "shingle").groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    place = F.col("size") - F.size("shared") + F.col("at")
+    left = F.col("size") - place
+    first = ordered.select("node", "size", "shared", F.posexplode("shared").alias("at", "s")).select(
+        "node", "size", F.col("s.shingle").alias("shingle"), left.alias("left")).filter(
+        F.col("left") >= F.ceil(F.col("size") * min_similarity - 1e-9))
+    first = stored(first.join(nodes, "node"), "rare-shingles")
+    a, b = first.filter("stray").alias("a"), first.alias("b")
+    wanted = min_similarity / (1 + min_similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root"))
+                  & (F.least("a.left", "b.left") >= wanted)).select(
+        F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_similarity: float = 0.8) -> DataFrame:
     """One row per document: its id, ``class_id``, the smallest id of its group, and ``kept``,
@@ -147,19 +192,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (left, right))
         return pd.Series((x == y).mean(1))
 
-    @F.pandas_udf("array<struct<a: long, b: long>>")
-    def close_nodes(*columns: pd.Series) -> pd.Series:
+    @F.pandas_udf("struct<a: array<long>, b: array<long>>")
+    def close_nodes(*columns: pd.Series) -> pd.DataFrame:
         out = []
         for a, a_root, x, b, b_root, y in zip(*columns):
             x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, PLACES) for s in (x, y))
             i, j = np.nonzero(((x[:, None] == y).mean(2) >= min_similarity - SLACK)
                               & (a_root[:, None] != b_root))
-            out.append([{"a": p, "b": q} for p, q in zip(a[i].tolist(), b[j].tolist())])
-        return pd.Series(out)
+            out.append((a[i], b[j]))
+        return pd.DataFrame(out, columns=["a", "b"])
 
     def near(left: str, right: str) -> Column:
-        return close_nodes(*[f"{side}.{part}" for side in (left, right)
-                             for part in ("node", "root", "sketch")])
+        found = close_nodes(*[f"{side}.{part}" for side in (left, right)
+                              for part in ("node", "root", "sketch")])
+        return F.arrays_zip(found["a"], found["b"])
 
     @F.pandas_udf("double")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -173,7 +219,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return close.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").filter(
             similar("x", "y") >= min_similarity).select("a", "b")
 
-    groups = link_groups(shared, verify, places.toDF("node", "sketch"), near)
+    groups = link_groups(shared, verify, places.toDF("node", "sketch"), near,
+                         lambda nodes: rare_shingle_pairs(texts, nodes, min_similarity))
     classes = bags.select("node", "bag").join(same, "bag").join(
         groups, F.col("same_as") == groups["node"], "left").select(
         bags["node"].alias("of"), F.coalesce("root", "same_as").alias("class_id")).distinct()

@@ -105,6 +105,33 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.03 and max(map(abs, errors)) < 0.15
 
 
+def test_texts_of_one_template_meet_only_where_they_may_be_similar(spark):
+    """Copies of one text with many edits of their own: most are 60 to 80 % alike, a few similar."""
+    rng = random.Random(2)
+    base = prose(150, 4).split()
+    texts = []
+    for i in range(300):
+        edits = rng.choice((1, 4, 5, 6, 7)) if i % 4 else 1
+        words = base[:]
+        for k in rng.sample(range(150), edits):
+            words[k] = f"own{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    similar = {(i, j) for i in range(300) for j, s in enumerate(near_dedup.bag_similarity(
+        [texts[i]] * i, texts[:i])) if s >= 0.8}
+    nodes = docs.select("node", F.col("node").alias("root"), F.lit(True).alias("stray"))
+    met = {(r.a, r.b) for r in near_dedup.rare_shingle_pairs(docs, nodes, 0.8).collect()}
+    assert similar <= met and len(met) < 300 * 299 / 2 * 0.75
+    groups = nodes.select("node", F.when(F.col("node").isin(list({k for p in similar for k in p})), -1).otherwise(
+        F.col("node")).alias("root"))
+    left = near_dedup.rare_shingle_pairs(docs, groups.withColumn("stray", F.col("root") >= 0), 0.8).count()
+    assert left < len(texts)
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert all(got[i] == got[j] for i, j in similar)
+    assert len(set(got.values())) == 300 - len(similar and {k for p in similar for k in p}) + len(
+        {got[i] for i, _ in similar})
+
+
 def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     line = [prose(40, s) for s in range(4)]
     docs = documents(spark, [
