@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from civitas.llm.text import gram_hashes, text_slices, word_hashes
 
 # Test items searched for at once; more items take further blocks, each over all documents.
+# Fewest words of an item whose copy can be told from chance.
+MIN_WORDS = 5
 BLOCK_ITEMS = 20_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -147,19 +149,21 @@ def count_grams(docs: DataFrame, text_col: str, grams: dict[int, np.ndarray]) ->
 
 def leak_finder(docs: DataFrame, items: DataFrame, text_col: str = "text",
                 item_id_col: str = "item_id", item_text_col: str = "text",
-                max_edits: float = 0.2, block_items: int = BLOCK_ITEMS) -> Column:
+                max_edits: float = 0.2, min_words: int = MIN_WORDS,
+                block_items: int = BLOCK_ITEMS) -> Column:
     """A column for ``docs``: the test items found in each text, as an array of ``item_id`` and
     ``score`` (1 for a whole and unedited copy).
 
     Every copy in which at most ``max_edits`` of the item's words are replaced, dropped or added
     in between is found.  The items are sent to the executors in blocks of bounded size.
 
-    Null and empty texts contain nothing; items without words, or with a null text, are found
-    nowhere; repeated items are each reported.
+    Items of fewer than ``min_words`` words, such as a mere "Yes", stand in many texts by chance and are
+    found nowhere.  Null and empty texts contain nothing; repeated items are each reported.
     """
     kind = dict(items.dtypes)[item_id_col]
     found = F.array().cast(f"array<struct<item_id {kind}, score double>>".replace(" ", ":", 0))
-    rows = items.select(item_id_col, F.coalesce(item_text_col, F.lit(""))).toLocalIterator()
+    rows = (r for r in items.select(item_id_col, F.coalesce(item_text_col, F.lit(""))).toLocalIterator()
+            if len(word_hashes([r[1]])[0]) >= min_words)
     while block := [row for _, row in zip(range(block_items), rows)]:
         found = F.concat(found, _block_finder(docs, text_col, kind, block, max_edits))
     return found

@@ -1,9 +1,10 @@
 """Main text of web pages: flat text blocks, classified by a decision tree.
 
 A page becomes a flat list of text blocks.  Each block is described by its word count, the
-share of its words inside links, the same of the blocks before and after it, and whether its
-surroundings are marked up as article or as page furniture.  A decision tree learned from the
-small labelled table below tells content from the rest.
+share of its words inside links, the text and the links of the blocks next to it, and whether its
+surroundings are marked up as article or plainly as page furniture.  A decision tree learned from the
+small labelled table below tells content from the rest: a short block counts as a heading next to long
+text, and as part of a menu next to links.
 """
 
 from __future__ import annotations
@@ -43,56 +44,65 @@ TEASER_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo comment comments disqus reply replies "
     "respond related recommended".split())
 TEASERS = FURNITURE - {"form", "fieldset", "header"}
+# Parts of names that say nothing about what an element holds.  A name marks furniture only if its other
+# parts all do: "site-footer" does, "sidebar-right", "legal-text" and "post-header" don't.
+NEUTRAL = frozenset(
+    "site main page global top bottom primary secondary wrapper container inner box list links bar area "
+    "section block item items buttons".split())
 # First parts of names that tell how a page is laid out, such as "has-sidebar".
 LAYOUT = frozenset("has with without no is".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+# A quote opens a value only after an equals sign; what a tag has matched is never tried again.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)"
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
                    r"|<[!?/a-zA-Z][^>]*(?:>|\Z)", re.S)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NAMING = frozenset(("class", "id", "role"))
 ENDS = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in SILENT}
 
-# Labelled blocks: 1 if in page furniture, 1 if in an article element, words, share of linked words,
-# the same for the block before and for the block after, and the label: 1 for main text.
+# Labelled blocks: 1 if in page furniture, 1 if in an article element, words, share of linked words, words
+# outside links of the longer neighbour, the larger share of linked words of the neighbours, and the label: 1
+# for main text.
 LABELLED_BLOCKS = """
-0 1    6 0.00    1 1.00   80 0.00   1
-0 1   80 0.00    6 0.00   60 0.00   1
-0 1   12 0.00   80 0.00   45 0.05   1
-0 1    1 0.00   30 0.00   22 0.00   1
-0 1   45 0.05   12 0.00   18 0.00   1
-0 1    4 1.00   45 0.00   50 0.00   1
-0 1   18 0.00   45 0.05    8 0.10   1
-0 1    3 0.00   60 0.00    0 0.00   1
-0 1    2 0.00    4 0.00    2 0.00   1
-0 1    5 0.60    3 1.00    4 1.00   1
-0 1   25 0.00    9 0.00   25 0.00   1
-0 1    7 0.00    0 0.00    3 0.00   1
-1 0    1 1.00    0 0.00    1 1.00   0
-1 0    1 1.00    1 1.00    9 0.00   0
-1 0    9 0.00    1 1.00    7 0.00   0
-1 0   25 0.00   40 0.00    0 0.00   0
-1 0   14 0.10   30 0.00    0 0.00   0
-1 0   60 0.00   12 0.00   35 0.00   0
-1 0   90 0.00   70 0.00   80 0.00   0
-1 0   35 0.00   60 0.00   25 0.00   0
-1 0  120 0.02    0 0.00    0 0.00   0
-1 1   30 0.00    5 0.00   12 0.00   0
-1 1   10 0.50   70 0.00    6 1.00   0
-1 1   80 0.00   60 0.00   45 0.00   0
-0 0    3 1.00    2 1.00    4 1.00   0
-0 0    2 1.00    0 0.00    3 1.00   0
-0 0    5 0.80    4 1.00   12 0.00   0
-0 0    4 0.00    3 1.00    2 1.00   0
-0 0    6 0.00    4 1.00    0 0.00   0
-0 0   12 0.60   40 0.00    5 0.90   0
-0 0   20 0.70    3 1.00    8 0.80   0
-0 0    5 0.00    2 0.00    3 1.00   0
-0 0   60 0.00    8 0.00   70 0.00   1
-0 0   35 0.05   60 0.00   25 0.00   1
-0 0   25 0.00   35 0.05   90 0.10   1
-0 0   90 0.10   25 0.00    4 1.00   1
-0 0   15 0.00   60 0.00   40 0.00   1
-0 0   18 0.00   30 0.00    3 1.00   1
-0 0  120 0.02    0 0.00    0 0.00   1
+0 1    6 0.00   80 0.00   1
+0 1   80 0.00   60 0.00   1
+0 1    1 0.00   30 0.00   1
+0 1    5 0.00    2 0.00   1
+0 1    7 0.00    0 1.00   1
+0 1    3 1.00   60 0.00   1
+0 1    4 1.00   45 0.10   1
+0 1    5 0.60    9 0.20   1
+0 1   25 0.30    9 1.00   1
+0 1    2 1.00   45 1.00   0
+0 1    1 1.00    0 1.00   0
+0 1    4 0.90    2 1.00   0
+0 1    8 0.80   30 0.90   0
+1 0    1 1.00    0 1.00   0
+1 0    9 0.00    7 1.00   0
+1 0   25 0.00   40 0.00   0
+1 0   60 0.00   35 0.00   0
+1 0  120 0.02    0 0.00   0
+1 1   30 0.00   12 0.00   0
+1 1   80 0.00   60 0.00   0
+1 1   10 0.50   70 1.00   0
+0 0    3 1.00    0 1.00   0
+0 0    2 1.00   60 1.00   0
+0 0    5 0.80   12 1.00   0
+0 0   12 0.60   40 0.90   0
+0 0   20 0.70    8 1.00   0
+0 0    4 0.00    2 1.00   0
+0 0    6 0.00    4 0.00   0
+0 0    5 0.00    0 0.00   0
+0 0    7 0.00   60 0.00   1
+0 0    3 0.00   40 0.00   1
+0 0    1 0.00   30 0.00   1
+0 0    4 0.00   25 1.00   1
+0 0    3 1.00   60 0.00   1
+0 0   13 0.00    0 0.00   1
+0 0   15 0.00    3 1.00   1
+0 0   60 0.00   70 0.00   1
+0 0   25 0.05   90 0.10   1
+0 0  120 0.02    0 0.00   1
 """
 
 
@@ -181,17 +191,23 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             continue
         if tag in ENDS:
             end = ENDS[tag].search(html, at)
-            at = end.end() if end else len(html) if tag in RAW else at
+            # Without an end tag, others hide only the text up to the next tag.
+            at = end.end() if end else len(html) if tag in RAW else html.find("<", at)
+            if at < 0:
+                break
         elif tag == "a":
             in_link = True
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li") and opened and opened[-1][0] == tag:
                 opened.pop()
-            names = set()
-            for name in " ".join(map("".join, NAMES.findall(m[3]))).lower().split():
-                words = re.split(r"[\W_]+", name)
-                if words[0] not in LAYOUT:
-                    names.update(words)
+            furniture = teaser = False
+            named = [v for name, *v in ATTRIBUTE.findall(m[3]) if name.lower() in NAMING]
+            for name in " ".join(map("".join, named)).lower().split():
+                words = set(re.split(r"[\W_]+", name)) - {""}
+                if words and re.split(r"[\W_]+", name)[0] not in LAYOUT:
+                    told = words - NEUTRAL
+                    teaser = teaser or bool(words & TEASER_WORDS)
+                    furniture = furniture or teaser or bool(told) and told <= FURNITURE_WORDS
             around = opened[-1][2] if opened else 0
             if tag == "main" or tag == "article" and around == 1:
                 around = 0
@@ -199,8 +215,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             if tag in FURNITURE:
                 heading = tag == "header" and any(o[1] for o in opened)
                 own = 0 if heading else 1 + (tag in TEASERS)
-            elif tag not in ("html", "body", "article", "main") and names & FURNITURE_WORDS:
-                own = 1 + bool(names & TEASER_WORDS)
+            elif tag not in ("html", "body", "article", "main") and furniture:
+                own = 1 + teaser
             opened.append((tag, tag in CONTENT, max(around, own)))
     close_block()
     return blocks
@@ -210,8 +226,13 @@ def main_text(html: str, tree: tuple | int) -> str:
     """The text of the blocks the tree takes for content, joined by one space."""
     blocks = text_blocks(html)
     shape = [(0, 0.0), *((b[1], b[2]) for b in blocks), (0, 0.0)]
-    return " ".join(b[0] for k, b in enumerate(blocks) if classify(
-        tree, (b[4], b[3], *shape[k + 1], *shape[k], *shape[k + 2])))
+    kept = []
+    for k, (text, words, links, content, furniture) in enumerate(blocks):
+        beside = shape[k], shape[k + 2]
+        if classify(tree, (furniture, content, words, links, max(n * (1 - share) for n, share in beside),
+                           max(share for _, share in beside))):
+            kept.append(text)
+    return " ".join(kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -71,7 +71,8 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  rows: int = TRAINING_ROWS) -> LogisticModel:
     """Fit the document classifier on at most ``rows`` labelled documents, chosen by a hash.
 
-    Only their feature vectors reach the driver.
+    Only their feature vectors reach the driver.  The chosen labels are few, so they go to the texts, not the
+    texts to them.  Without any documents the model knows nothing and rates all texts alike.
     """
     wanted = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y")).orderBy(
@@ -82,7 +83,9 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             yield pd.DataFrame({"y": pdf["y"], "x": list(matrix(pdf["text"]))})
 
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        wanted, "id").mapInPandas(measure, "y double, x array<double>").toPandas()
+        F.broadcast(wanted), "id").mapInPandas(measure, "y double, x array<double>").toPandas()
+    if sample.empty and docs.isEmpty():
+        return LogisticModel(matrix(pd.Series(["", ""])), np.array([0.0, 1.0]))
     if sample["y"].nunique() < 2:
         raise ValueError("the labelled documents need both classes")
     return LogisticModel(np.stack(sample["x"]), sample["y"].to_numpy())

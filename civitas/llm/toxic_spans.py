@@ -207,13 +207,18 @@ def toxic_spans(text: str, tagged: np.ndarray) -> list[tuple[int, int]]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic",
                  rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` labelled documents, a third of them toxic, chosen by a hash."""
+    """Fit on at most ``rows`` labelled documents, a third of them toxic, chosen by a hash.
+
+    Without any documents the model knows no toxic words.
+    """
     known = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y"))
     chosen = [known.filter(F.col("y") == y).orderBy(F.xxhash64("id")).limit(n)
               for y, n in ((1, rows // 3), (0, rows - rows // 3))]
     sample = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t")
                          ).join(chosen[0].union(chosen[1]), "id").orderBy("id").toPandas()
+    if sample.empty and docs.isEmpty():
+        return ToxicityModel(["clean words", "other words"], np.array([0, 1]))
     if sample["y"].nunique() < 2:
         raise ValueError("the labelled documents need both classes")
     return ToxicityModel(sample["t"].tolist(), sample["y"].to_numpy())

@@ -144,3 +144,37 @@ def test_wrappers_and_open_elements_lose_no_article(page, expected):
     text = " ".join(["word"] * 40)
     got = main_text.main_text(page.replace("{}", text), main_text.block_tree())
     assert got == " ".join([text] * expected)
+
+
+@pytest.mark.parametrize("page", [
+    "<p>{}</p><p title=it's>{}</p><p>{} it's</p>", "<p data-id='menu'>{}</p>",
+    "<div class='page sidebar-right'>{}</div>", "<div class='legal-text'>{}</div>",
+    "<article><div class='post-header'><h1>{}</h1></div><p>{}</p></article>"])
+def test_marks_alone_lose_no_text(page):
+    text = " ".join(["word"] * 40)
+    got = main_text.main_text(page.replace("{}", text), main_text.block_tree())
+    assert got.count("word") == 40 * page.count("{}")
+
+
+def test_figures_of_the_neighbours_decide_on_short_blocks():
+    text = " ".join(["word"] * 40)
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>All news</a></ul>"
+    share = "<ul><li><a href=a>Share this</a><li><a href=b>Related story</a></ul>"
+    tree = main_text.block_tree()
+    for page in ("{menu}<h1>A title</h1><p>{text}</p><p>Short one.</p><p>{text}</p>{menu}",
+                 "<article><h1>A title</h1><p>{text}</p><p>Short one.</p><p>{text}</p>{share}</article>"):
+        got = main_text.main_text(page.format(menu=menu, share=share, text=text), tree)
+        assert got == f"A title {text} Short one. {text}"
+
+
+def test_short_items_are_no_leaks(spark):
+    items = spark.createDataFrame([(1, "Yes"), (2, "one two three four five six")], "item_id long, text string")
+    docs = documents(spark, ["yes we can", "Yes", "so one two three four five six"])
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(2, 2)]
+
+
+def test_models_without_documents(spark):
+    labels = spark.createDataFrame([(1, 0, 1), (2, 1, 0)], "doc_id long, quality int, toxic int")
+    empty = spark.createDataFrame([], DOCUMENTS)
+    assert quality_prior.quality_posteriors(empty, quality_prior.fit_evidence(empty, labels)).count() == 0
+    assert toxic_spans.score_toxicity(empty, toxic_spans.fit_toxicity(empty, labels)).count() == 0
