@@ -153,11 +153,11 @@ def rare_shingle_pairs(texts: DataFrame, nodes: DataFrame, min_similarity: float
     # Shingles of one text alone come first and can't be shared; only their number matters.
     ordered = sets.join(common, "shingle").groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    place = F.col("size") - F.size("shared") + F.col("at")
-    left = F.col("size") - place
-    first = ordered.select("node", "size", "shared", F.posexplode("shared").alias("at", "s")).select(
-        "node", "size", F.col("s.shingle").alias("shingle"), left.alias("left")).filter(
-        F.col("left") >= F.ceil(F.col("size") * min_similarity - 1e-9))
+    needed = F.ceil(F.col("size") * min_similarity - 1e-9)
+    leading = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+    first = ordered.select("node", "size", F.size("shared").alias("n"), F.posexplode(
+        F.slice("shared", F.lit(1), leading)).alias("at", "s")).select(
+        "node", "size", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("at")).alias("left"))
     first = stored(first.join(nodes, "node"), "rare-shingles")
     a, b = first.filter("stray").alias("a"), first.alias("b")
     wanted = min_similarity / (1 + min_similarity) * (F.col("a.size") + F.col("b.size")) - 1e-9
