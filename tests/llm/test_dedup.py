@@ -162,7 +162,7 @@ def test_edited_lines_are_found_whichever_words_were_edited(spark):
                 kinds.append((words, edits, longest))
     found = Counter(kinds[r.doc_id] for r in fuzzy_lines.duplicate_lines(
         documents(spark, pairs)).collect() if r.kept_doc == r.doc_id)
-    assert len(found) == 10 and min(found.values()) >= 30, found
+    assert len(found) == 10 and min(found.values()) >= 36, found
     assert sum(found.values()) >= 0.93 * len(pairs), found
 
 
@@ -175,6 +175,17 @@ def test_short_lines_and_scripts_without_spaces_take_part(spark, scratch_dir):
         (1, 0, 0, 0), (2, 0, 0, 1), (2, 2, 0, 0)}
 
 
+def test_numbers_vowel_signs_and_long_lines_count(spark):
+    # Made-up lines; the long one has 20,000 words, of which a copy changes every tenth.
+    long = prose(20_000, 7).split()
+    docs = documents(spark, [
+        "Total population 1990: 5\nकि की कु कू के कै", "Total population 2020: 731,204\nका को कौ कं कः कृ",
+        "1990 2020", "1990, 2020", " ".join(long),
+        " ".join("other" if i % 10 == 0 else w for i, w in enumerate(long))])
+    got = fuzzy_lines.duplicate_lines(docs, min_words=1).collect()
+    assert {(r.doc_id, r.line, r.kept_doc, r.kept_line) for r in got} == {(3, 0, 2, 0), (5, 0, 4, 0)}
+
+
 def brute_removed(texts, length):
     """Removed spans per text by counting every string."""
     data = [(t or "").encode() for t in texts]
