@@ -8,12 +8,14 @@ coverage areas each count in full), not by the district's area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions import geometry as geo
 from civitas.functions.expressions import ratio, strict_sum
+from civitas.operators.regression import clustered_regression
 from civitas.operators.spatial import AREA_EPS, overlay_pairs, union_overlay
+from civitas.session import stored
 from civitas.sources.layers import read_window, write_layer
 
 # Grid cell for the candidate join, in metres.  Coverage areas are small next to districts,
@@ -29,6 +31,9 @@ WINDOW = (-116.5, 37.6, -116.0, 38.1)
 
 COVERAGE_COLUMNS = ["feature_id", "provider_id", "tech_code", "max_ad_down", "max_ad_up"]
 
+# Ethnic code of Latino students in the enrollment files.
+LATINO = 5
+
 
 def district_area(districts: DataFrame) -> DataFrame:
     """Planar area of each district net of holes, with polygon and hole counts."""
@@ -169,3 +174,32 @@ def district_broadband_absence(districts: DataFrame, coverage: DataFrame,
         "cd_code", "academic_year", F.col("rate").alias("absence_rate"))
     return bb.join(ab, "cd_code").select("cd_code", "academic_year", "avg_dn", "avg_up",
                                          "absence_rate")
+
+
+def district_absence_model(districts: DataFrame, coverage: DataFrame, absenteeism: DataFrame,
+                           enrollment: DataFrame, cell_size: float = CELL_SIZE) -> DataFrame:
+    """How a district's chronic absenteeism goes with its download speed (per 100 Mbps) and its Latino
+    share, each school year with a level of its own.
+
+    Districts count by their students; the years of one district aren't taken as independent.
+    """
+    from civitas.plans.schools import absenteeism_by_district, distinct_enrollment
+    keys = ["cd_code", "academic_year"]
+    speeds = district_broadband(districts, coverage, cell_size).filter("avg_dn IS NOT NULL").select(
+        "cd_code", (F.col("avg_dn") / 100).alias("speed"))
+    students = distinct_enrollment(enrollment).groupBy(
+        F.substring("cds_code", 1, 7).alias("cd_code"), "academic_year").agg(
+        F.sum("enr_total").alias("n"), F.sum(F.when(F.col("ethnic") == LATINO, F.col("enr_total"))).alias("n_latino"))
+    shares = students.filter("n > 0").select(*keys, (F.coalesce("n_latino", F.lit(0)) / F.col("n")).alias("latino"))
+    rates = absenteeism_by_district(absenteeism).filter("eligible > 0").select(
+        *keys, F.col("eligible").cast("double").alias("weight"), (F.col("chronic") / F.col("eligible")).alias("y"))
+
+    def term(name: Column, x: Column) -> Column:
+        return F.struct(name.alias("term"), x.alias("x"))
+
+    observations = rates.join(shares, keys).join(speeds, "cd_code").select(
+        "cd_code", "weight", "y", F.array(
+            term(F.lit("speed"), F.col("speed")), term(F.lit("latino"), F.col("latino")),
+            term(F.col("academic_year"), F.lit(1.0))).alias("terms"))
+    # The overlay behind the speeds is worked out once for all passes.
+    return clustered_regression(stored(observations, "district-years"), "cd_code")

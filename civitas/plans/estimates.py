@@ -11,13 +11,14 @@ the single classification pass over persons and the single parse of the pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.expressions import product, ratio
 from civitas.functions.text import clean_name, parse_count, strip_suffix, trim_space
 from civitas.operators.stats import share_of_group
 from civitas.plans import housing, reports
+from civitas.session import stored
 
 # Report year of the student counts behind the published estimate, and the population a
 # county by race cell needs (strictly more) to be estimated.
@@ -303,3 +304,37 @@ def homeless_estimates_moe(estimates: DataFrame) -> DataFrame:
         "doubledup", moe("doubledup_se").alias("doubledup_moe"),
         lower(du, "doubledup_se").alias("doubledup_lower"),
         (du + moe("doubledup_se")).alias("doubledup_upper"))
+
+
+def doubled_up_totals_all_counties(persons: DataFrame, census_population: DataFrame,
+                                   county_codes: DataFrame) -> DataFrame:
+    """Doubled-up people by race group for every county, so that counties add up to the state.
+
+    Counties that the sample identifies have their own total; the others share the people of unidentified
+    counties by the race group's population.  A county without population figures has nulls.
+    """
+    cells = stored(housing.doubled_up_cells(persons), "doubled-up-cells")
+    place, race = ["year", "statefip", "countyfip"], ["year", "race_comb"]
+    population = population_long(census_population, county_codes).select(
+        F.col("county").alias("_name"), F.col("race").alias("race_comb"), "total")
+    groups = F.array(*[F.lit(g) for g, _ in POPULATION_GROUPS], F.lit("AAPI"))
+    sampled_years = cells.select(F.collect_set("year")).scalar()
+    counties = county_codes.select(
+        "statefip", "countyfip", F.col("county_name").alias("county"), clean_name("county_name").alias("_name"),
+        F.explode(sampled_years).alias("year")).withColumn("race_comb", F.explode(groups))
+    known = cells.select(*place, F.lit(True).alias("known")).distinct()
+    rest = cells.filter("countyfip = 0").groupBy(*race).agg(
+        F.sum("count").alias("rest"), F.max("count_se").alias("rest_se"))
+    rows = counties.join(known, place, "left").join(population, ["_name", "race_comb"], "left").join(
+        cells, [*place, "race_comb"], "left").join(rest, race, "left")
+    unknown = F.col("known").isNull()
+    shared = F.sum(F.when(unknown, F.col("total"))).over(Window.partitionBy(*race))
+    share = F.col("total") / F.nullif(shared, F.lit(0))
+
+    def value(own: str, others: str) -> Column:
+        return F.when(unknown, F.coalesce(others, F.lit(0.0)) * F.col("share")).otherwise(
+            F.coalesce(own, F.lit(0.0))).alias(own)
+
+    return rows.withColumn("share", share).select(
+        "year", "county", "race_comb", F.when(unknown, "allocated").otherwise("survey").alias("source"),
+        value("count", "rest"), value("count_se", "rest_se"))

@@ -340,6 +340,14 @@ def doubled_up_totals(persons: DataFrame, county_codes: DataFrame,
     return _county_and_state_rows(m, county_codes, "count", "count_se", finish)
 
 
+def doubled_up_cells(persons: DataFrame, national_rent: float = NATIONAL_RENT) -> DataFrame:
+    """Weighted doubled-up people with SE per county code and race group in the sample, zeros and
+    unidentified counties (code 0) included."""
+    m = survey.with_design_size(_finest_moments(classify(persons, national_rent), F.col("doubledup")))
+    count, se = survey.finish_total(m, F.col("n"))
+    return m.select(*FINEST, count.alias("count"), se.alias("count_se"))
+
+
 def doubled_up_students_by_county(persons: DataFrame, county_codes: DataFrame,
                                   national_rent: float = NATIONAL_RENT) -> DataFrame:
     """Weighted doubled-up school-age children by county and race group, plus state rows."""

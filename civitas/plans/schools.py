@@ -440,3 +440,72 @@ def county_year_profile(enrollment: DataFrame, absenteeism: DataFrame, pages: Da
     out = out.join(names, "county_number")
     return out.select("county_number", "academic_year", "county_name", "enrollment",
                       "latino_share", "absence_rate", F.col("homeless").cast("long"))
+
+
+def school_segregation_by_county(enrollment: DataFrame, county_codes: DataFrame) -> DataFrame:
+    """How unevenly ethnic groups are spread over a county's schools each year, from 0 (all schools mirror
+    the county) to 1 (no school is mixed), and how much of it lies between and within districts.
+
+    A place with n students, n_g of them in group g, has diversity E with n·E = n·ln n - Σ n_g·ln n_g, so
+    the weighted diversity of all schools or districts is a plain sum.
+    """
+    county = ["year", "county"]
+    cells = enrollment_panel(enrollment, county_codes).groupBy(
+        *county, F.substring("cds_code", 1, 7).alias("district"), "cds_code", "ethnic").agg(
+        F.sum("enr_total").alias("n"))
+
+    def spread(n: Column) -> Column:
+        return F.when(n > 0, n * F.log(n)).otherwise(0.0)
+
+    def diversity(level: str, place: list[str]) -> DataFrame:
+        places = cells.groupBy(*county, *place, "ethnic").agg(F.sum("n").alias("n")).groupBy(
+            *county, *place).agg(F.sum("n").alias("n"), F.sum(spread(F.col("n"))).alias("groups"))
+        return places.groupBy(*county).agg(
+            F.lit(level).alias("level"), F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("places"),
+            F.sum(spread(F.col("n")) - F.col("groups")).alias("diversity"))
+
+    levels = diversity("county", []).union(diversity("district", ["district"])).union(
+        diversity("school", ["cds_code"]))
+
+    def of(level: str, column: str) -> Column:
+        return F.max(F.when(F.col("level") == level, F.col(column)))
+
+    def share(part: Column) -> Column:
+        return F.when(F.col("total") > 0, F.when(F.abs(part) > 1e-9 * F.col("total"), part / F.col("total")).otherwise(0.0))
+
+    by_county = levels.groupBy(*county).agg(
+        F.coalesce(of("county", "n"), F.lit(0)).alias("students"), of("school", "places").alias("n_schools"),
+        *[of(level, "diversity").alias(name) for level, name in (
+            ("county", "total"), ("district", "districts"), ("school", "schools"))])
+    total, districts, schools = map(F.col, ("total", "districts", "schools"))
+    return by_county.select(
+        *county, "students", "n_schools", share(total - schools).alias("segregation"),
+        share(total - districts).alias("between_districts"), share(districts - schools).alias("within_districts"))
+
+
+def school_register(enrollment: DataFrame, absenteeism: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every school in the enrollment, absenteeism or homeless report files, with its names and the number
+    of years in each, to show which schools can be joined."""
+    from civitas.plans.reports import school_homeless_rate
+
+    def listed(rows: DataFrame, source: str, year: str, name: Column) -> DataFrame:
+        return rows.select("cds_code", F.lit(source).alias("source"), F.col(year).alias("year"),
+                           name.cast("string").alias("name")).distinct()
+
+    rows = listed(enrollment, "enrollment", "academic_year", F.col("school")).union(
+        listed(absenteeism_panel(absenteeism), "absenteeism", "academic_year", F.col("school_name"))).union(
+        listed(school_homeless_rate(pages).withColumnRenamed("cds", "cds_code"), "page", "year", F.lit(None)))
+
+    def years(source: str) -> Column:
+        return F.size(F.collect_set(F.when(F.col("source") == source, F.col("year")))).alias(f"{source}_years")
+
+    # Few spellings are left per school, so names are normalised after the grouping.
+    schools = rows.filter("cds_code IS NOT NULL").groupBy("cds_code").agg(
+        F.collect_set("name").alias("spellings"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        *map(years, ("enrollment", "absenteeism", "page")))
+    names = schools.select("cds_code", F.explode("spellings").alias("name")).select(
+        "cds_code", trim_space(nfc("name")).alias("name")).filter("name <> ''").groupBy("cds_code").agg(
+        F.array_join(F.array_sort(F.collect_set("name")), " | ").alias("names"))
+    return schools.join(names, "cds_code", "left").select(
+        "cds_code", F.coalesce("names", F.lit("")).alias("names"), "first_year", "last_year",
+        "enrollment_years", "absenteeism_years", "page_years")

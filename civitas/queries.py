@@ -69,6 +69,12 @@ def doubled_up_totals(spark: SparkSession, root: str) -> DataFrame:
     return housing.doubled_up_totals(t.persons, t.county_codes)
 
 
+def doubled_up_totals_all_counties(spark: SparkSession, root: str) -> DataFrame:
+    """Doubled-up people by race group for every county, adding up to the state."""
+    t = Tables(spark, root)
+    return estimates.doubled_up_totals_all_counties(t.persons, t.census_population, t.county_codes)
+
+
 def doubled_up_students_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Weighted doubled-up school-age children by county and race group, with SE."""
     t = Tables(spark, root)
@@ -351,6 +357,18 @@ def county_index_with_share(spark: SparkSession, root: str) -> DataFrame:
     return schools.county_index_with_share(t.enrollment, t.county_codes)
 
 
+def school_segregation_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Ethnic segregation between a county's schools per year, between and within districts."""
+    t = Tables(spark, root)
+    return schools.school_segregation_by_county(t.enrollment, t.county_codes)
+
+
+def school_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every school with its names and its years in each of the three school sources."""
+    t = Tables(spark, root)
+    return schools.school_register(t.enrollment, t.absenteeism, t.report_pages)
+
+
 def enrollment_total_check(spark: SparkSession, root: str) -> DataFrame:
     """Enrollment rows with inconsistent totals, repeats and unknown counties per year."""
     t = Tables(spark, root)
@@ -472,6 +490,13 @@ def district_broadband_absence(spark: SparkSession, root: str) -> DataFrame:
                                                 t.absenteeism)
 
 
+def district_absence_model(spark: SparkSession, root: str) -> DataFrame:
+    """Regression of district absenteeism on broadband speed, Latino share and year."""
+    t = Tables(spark, root)
+    return broadband.district_absence_model(t.district_areas, t.broadband_coverage, t.absenteeism,
+                                            t.enrollment)
+
+
 # -- incremental builds (need spark.checkpoint.dir) -------------------------------------
 
 def absenteeism_panel_stream(spark: SparkSession, root: str) -> DataFrame:

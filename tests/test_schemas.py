@@ -8,6 +8,20 @@ from civitas import queries
 from tests.conftest import scale_dir
 
 EXPECTED = {
+    "doubled_up_totals_all_counties": (
+        "year int, county string, race_comb string, source string, count double, count_se double"
+    ),
+    "district_absence_model": (
+        "term string, coefficient double, std_error double, n_obs bigint, n_districts bigint"
+    ),
+    "school_register": (
+        "cds_code string, names string, first_year string, last_year string, enrollment_years int, "
+        "absenteeism_years int, page_years int"
+    ),
+    "school_segregation_by_county": (
+        "year string, county string, students bigint, n_schools bigint, segregation double, "
+        "between_districts double, within_districts double"
+    ),
     "absenteeism_by_county": (
         "academic_year string, county_name string, chronic bigint, eligible bigint, "
         "rate double"
