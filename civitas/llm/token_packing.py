@@ -15,6 +15,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,8 @@ BLOCK_SCHEMA = T.StructType([
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """The ids as consecutive ``bits``-wide little-endian fields."""
+    if bits == 16:
+        return ids.astype("<u2").tobytes()
     out = []
     for at in range(0, len(ids), CHUNK):
         fields = ids[at:at + CHUNK].astype(np.uint32)[:, None] >> np.arange(bits, dtype=np.uint32)
@@ -52,6 +55,8 @@ def pack(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a packed block; only the bytes that hold them are touched."""
+    if bits == 16:
+        return np.frombuffer(payload, "<u2", stop - start, 2 * start).astype("<u4")
     out = [np.empty(0, np.uint32)]
     for a in range(start, stop, CHUNK):
         b = min(a + CHUNK, stop)
@@ -95,7 +100,8 @@ class WordEncoder:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def _known(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        """Places of the words in the index, -1 for unknown ones."""
+        return np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
 
     def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the known words at ``at``, one after another, and the number of each."""
@@ -126,12 +132,8 @@ class WordEncoder:
         self._add(done + alone, np.concatenate(ids), np.concatenate(sizes))
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.index) + len(words) > CACHED_WORDS:
-            self._clear()
         whole, marked, parts = set(), [], []
         for word in words:
-            if word in self.index:
-                continue
             stem = word.rstrip(".,;:!?#$&*")
             if stem != word and unicodedata.normalize("NFC", stem).lower().isalpha():
                 marked.append(word)
@@ -147,8 +149,15 @@ class WordEncoder:
                                           pa.large_string()), " ")
         coded = pc.list_flatten(split).dictionary_encode()
         words = coded.dictionary.to_pylist()
-        self._learn(words)
-        ids, sizes = self._ids(self._known(words)[coded.indices.to_numpy()])
+        if len(self.index) + len(words) > CACHED_WORDS:
+            self._clear()
+        at = self._known(words)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unknown = [words[i] for i in new]
+            self._learn(unknown)
+            at[new] = self._known(unknown)
+        ids, sizes = self._ids(at[coded.indices.to_numpy()])
         last = np.cumsum(pc.list_value_length(split).to_numpy()) - 1
         return np.split(ids, np.cumsum(sizes)[last[:-1]])
 
