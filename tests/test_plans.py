@@ -44,6 +44,13 @@ def test_survey_estimates_stay_on_the_jvm(spark, root):
         assert "EvalPython" not in plan, name
 
 
+@pytest.mark.parametrize("name", ["doubled_up_totals_replicate_se", "student_multipliers_replicate_se"])
+def test_replicate_weights_are_summed_where_they_are_read(spark, root, name):
+    plan = _plan(getattr(queries, name)(spark, root))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("repwtp" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", ["homeless_estimates", "district_broadband", "enrollment_panel",
                                   "county_year_profile", "doubled_up_totals"])
 def test_no_cartesian_or_nested_loop_joins(spark, root, name):
