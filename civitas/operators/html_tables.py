@@ -8,8 +8,10 @@ second Python pass and no shuffle is needed to reshape a page.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ PARSED = T.StructType([
 ])
 
 
+# Characters of HTML whose cells are held in Python at a time; a longer page is parsed alone.
+SLICE_CHARS = 250_000
+
+
 class _TableCells(HTMLParser):
     """Collects the cells of every table that carries an id attribute.
 
@@ -115,19 +121,24 @@ def parse_html_tables(html: str | None) -> dict | None:
     return parser.finish()
 
 
-def _parse_batch(html: pd.Series) -> pd.DataFrame:
-    parsed = [parse_html_tables(h) if isinstance(h, str) else None for h in html]
-    return pd.DataFrame({
-        "table_ids": [p["table_ids"] if p else None for p in parsed],
-        "cells": [p["cells"] if p else None for p in parsed],
-    })
+def _parse_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The parse of each page, handed back in slices: cells take many times the room of their HTML,
+    so the memory needed must not depend on how many pages come in one batch."""
+    for html in batches:
+        ends = np.cumsum([len(h) if isinstance(h, str) else 0 for h in html])
+        for _, pages in html.groupby(ends // SLICE_CHARS):
+            parsed = [parse_html_tables(h) if isinstance(h, str) else None for h in pages]
+            yield pd.DataFrame({
+                "table_ids": [p["table_ids"] if p else None for p in parsed],
+                "cells": [p["cells"] if p else None for p in parsed],
+            })
 
 
 # Column function: the parsed tables of each page (``table_ids`` and ``cells``).  The parse
 # is pure; it is declared non-deterministic so that the optimizer evaluates it exactly once
 # per page instead of copying it below a repartition to evaluate a filter inferred from its
 # output, which would parse every page twice.
-html_tables = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+html_tables = F.pandas_udf(_parse_batches, PARSED).asNondeterministic()
 
 
 def table_cells(cells: Column, table_id: str) -> Column:

@@ -6,8 +6,10 @@ import datetime as dt
 import html
 import re
 
+import pandas as pd
 import pytest
 
+from civitas.operators import html_tables
 from civitas.plans import reports
 from civitas.sources.tables import REPORT_PAGES, read_table
 from tests.conftest import scale_dir
@@ -36,6 +38,19 @@ def test_cells_match_independent_extraction(spark):
     assert got_set == sorted(expected)
 
 
+def test_a_batch_of_pages_is_parsed_in_small_slices(spark):
+    # Made-up pages of 100,000 characters each, with missing ones between them.
+    pages = [f'<table id="t{i}"><tr><td>{i}</td></tr></table>'.ljust(100_000) if i % 3 else None
+             for i in range(30)]
+    slices = list(html_tables.html_tables.func(iter([pd.Series(pages), pd.Series([None, None])])))
+    cells = [c and c[0]["text"] for part in slices for c in part["cells"]]
+    assert cells == [str(i) if i % 3 else None for i in range(30)] + [None, None]
+    assert max(part["cells"].notna().sum() for part in slices) <= 3
+    ids = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").select(
+        "i", html_tables.html_tables("html")["table_ids"].alias("ids")).collect()
+    assert {r.i: r.ids for r in ids} == {i: [f"t{i}"] if i % 3 else None for i in range(30)}
+
+
 def _page(pid, cds, level, year, fetched, status, body):
     return (pid, f"https://example.test/{pid}", cds, level, year,
             dt.datetime(2024, 1, 1) + dt.timedelta(days=fetched), status, body)
