@@ -39,6 +39,15 @@ def test_stored_tokens_equal_the_tokenizer(spark):
     assert sorted(got) == expected
 
 
+def test_words_in_capitals_are_encoded_once():
+    encoder = token_packing.WordEncoder(queries.tokenizer_path())
+    texts = ["The THE the", "thE \u00c9t\u00c9", "H\u0331 h\u0331 J\u030c E\u0301", "<|ENDOFTEXT|> <|endoftext|> \u0130I"]
+    got = encoder.encode(texts[:1])[0]
+    assert len(encoder.index) == 1 and len(set(got.tolist())) == 1
+    assert [i.tolist() for i in encoder.encode(texts)] == [
+        encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_mix_covers_every_document_within_the_repetition_limit(spark):
     docs = documents(spark, [(i, prose(20, i)) for i in range(1200)],
                      source=lambda i: "big" if i < 1000 else "small" if i < 1150 else None)
