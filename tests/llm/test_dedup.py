@@ -217,6 +217,14 @@ def test_repeated_passages_match_brute_force(spark, frequent):
         got, key=lambda r: r.doc_id)] == brute_removed(texts, 60)
 
 
+@pytest.mark.parametrize("frequent", [2000, 2])
+def test_a_common_passage_takes_few_ranges_per_document(spark, frequent):
+    common = prose(40, 99)
+    docs = documents(spark, [f"{prose(5, i)} {common} {prose(5, 50 + i)}" for i in range(20)])
+    found = repeated_passages.texts_with_repeats(docs, length=60, seed=20, frequent=frequent).collect()
+    assert len(found) == 20 and max(len(r.found) for r in found) < 15
+
+
 def test_repeated_passages_of_stored_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = queries.read(spark, root, "documents").filter("n_chars < 6000")
